@@ -1,0 +1,20 @@
+"""Size checks that guard broadcasts and driver-side reads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup table that may be broadcast to every task (word + 10 floats is ~100 bytes a row).
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def has_at_most(df: DataFrame, limit: int) -> bool:
+    """True when `df` has at most `limit` rows; reads at most limit + 1 rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark `df` for broadcast only after proving it small; otherwise leave the
+    join strategy (sort-merge, with adaptive skew splitting) to Spark."""
+    return F.broadcast(df) if has_at_most(df, limit) else df
