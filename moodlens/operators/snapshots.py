@@ -50,7 +50,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_snapshot(df: DataFrame, root: str, version: int | None = None, fmt: str = "parquet") -> str:
+def write_snapshot(df: DataFrame, root: str, version: int | None = None, fmt: str = "parquet",
+                   partition_by: list[str] | None = None) -> str:
     """Write `df` as a new complete version under `root`; returns its folder.
 
     With an explicit `version` (e.g. a stream's batch id) a version that is
@@ -63,7 +64,10 @@ def write_snapshot(df: DataFrame, root: str, version: int | None = None, fmt: st
     if version in versions:
         return versions[version]
     path = f"{root.rstrip('/')}/v={version}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(fmt).save(path)
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 
