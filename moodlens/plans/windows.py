@@ -107,3 +107,12 @@ SELECT make_timestamp((epoch_us(k.arrived_at) // 10000000) * 10000000) AS window
 FROM kept k LEFT JOIN sums s USING (line_id, pos)
 GROUP BY 1
 """
+
+# The same with the per-window cap: the first 1,001 lines of each window by (line_id, position).
+CAPPED_WINDOW_SENTIMENT_SQL = SENTIMENT_BY_WINDOW_SQL.replace(
+    """), kept AS (
+  SELECT line_id, arrived_at, pos, parts[pos + 1] AS line FROM lines WHERE length(parts[pos + 1]) > 5""",
+    """), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY epoch_us(arrived_at) // 10000000 ORDER BY line_id, pos) AS rn FROM lines
+), kept AS (
+  SELECT line_id, arrived_at, pos, parts[pos + 1] AS line FROM ranked WHERE rn <= 1001 AND length(parts[pos + 1]) > 5""")
