@@ -146,13 +146,13 @@ def utf8_bytes(c: Column | str) -> Column:
 def utf8_prefix(c: Column | str, max_bytes: int) -> Column:
     """Longest prefix of whole characters that fits in `max_bytes` UTF-8 bytes.
 
-    The byte cut is decoded back to text; a partial final character decodes to
-    at most three replacement characters, so the answer is the longest of the
-    original's prefixes of d, d-1, d-2 or d-3 characters (d = decoded length)
-    that still fits the byte limit.
+    The byte cut is viewed as text without validation (a cast, not a
+    decode), so a partial final character still counts as one character; the
+    answer is then the longest of the original's prefixes of d, d-1, d-2 or
+    d-3 characters (d = characters in the cut) that fits the byte limit.
     """
     c = _col(c)
-    d = F.length(F.decode(F.substring(F.encode(c, "UTF-8"), 1, max_bytes), "UTF-8"))
+    d = F.length(F.substring(F.encode(c, "UTF-8"), 1, max_bytes).cast("string"))
     options = []
     for back in range(4):
         prefix = F.substring(c, F.lit(1), F.greatest(d - back, F.lit(0)))
