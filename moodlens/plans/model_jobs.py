@@ -100,7 +100,13 @@ def _evaluate(spark: SparkSession, data_dir: str, run: ForestRun) -> DataFrame:
     rows = _evaluation_rows(spark, data_dir).withColumn("key", F.struct("file_name", "pos"))
     vecs = _features_for(spark, data_dir, rows, "key", vectors, keep=["label"])
     voted = fr.vote_or_null(model, vecs.withColumnRenamed("label", "truth"), "vector")
-    return voted.select(F.col("truth").alias("label"), F.col("label").alias("predicted"))
+    return voted.select(F.col("key.file_name").alias("file_name"), F.col("key.pos").alias("pos"),
+                        F.col("truth").alias("label"), F.col("label").alias("predicted"))
+
+
+def pair_labels_predictions(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> DataFrame:
+    """Each evaluation row's true class beside its own prediction, paired by position (never by text)."""
+    return _evaluate(spark, data_dir, ForestRun(spark, data_dir, seed))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> DataFrame:

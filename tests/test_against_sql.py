@@ -2,7 +2,7 @@
 
 import pytest
 
-from moodlens.plans import archive, cells, corpus, feed_jobs, records, tokens, vector_jobs, windows
+from moodlens.plans import archive, cells, corpus, feed_jobs, records, steps, tokens, vector_jobs, windows
 
 from tests.oracle import assert_same
 
@@ -51,7 +51,8 @@ CASES = [
     (feed_jobs.scan_status_json, feed_jobs.SCAN_STATUS_JSON_SQL),
     (windows.sentiment_by_window, windows.SENTIMENT_BY_WINDOW_SQL),
     (windows.capped_window_sentiment, windows.CAPPED_WINDOW_SENTIMENT_SQL),
-]
+] + [(getattr(steps, n[:-4].lower()), getattr(steps, n)) for n in sorted(dir(steps))
+     if n.endswith("_SQL") and not n.startswith("_")]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
