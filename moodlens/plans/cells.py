@@ -84,9 +84,10 @@ def range_plan(keys: DataFrame, part: int) -> tuple[DataFrame, DataFrame]:
     indexed = dense_index(keys.select("key").distinct(), ["key"], "idx")
     total = indexed.count()
     step = max(1, total // part)
-    keyed = indexed.select("key", (F.col("idx") / F.lit(step)).cast("int").alias("range_no"))
+    range_no = F.expr(f"idx div {int(step)}").cast("int")
+    keyed = indexed.select("key", range_no.alias("range_no"))
     starts = indexed.where(F.pmod(F.col("idx"), F.lit(step)) == 0).select(
-        (F.col("idx") / F.lit(step)).cast("int").alias("range_no"), F.col("key").alias("start_key"))
+        range_no.alias("range_no"), F.col("key").alias("start_key"))
     # At most ~2 * part starts: the stop of each range is the next range's start.
     nxt = starts.select((F.col("range_no") - 1).alias("range_no"), F.col("start_key").alias("stop_key"))
     ranges = starts.join(nxt, "range_no", "left").select("range_no", "start_key", "stop_key")

@@ -144,3 +144,19 @@ def read_rounds(spark: SparkSession, state_dir: str) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], ROWS_SCHEMA)
     return spark.read.schema(ROWS_SCHEMA).parquet(*[versions[v] for v in sorted(versions)])
+
+
+def _collect_history_sql() -> str:
+    from moodlens.plans.sql_parts import CANONICAL_STATUSES, CLEANSE, HISTORY_TEXT, TOPIC_KOVRA
+    return f"""WITH {CANONICAL_STATUSES},
+sel AS (SELECT id_str, text FROM (SELECT id_str, lang, {HISTORY_TEXT} AS text FROM canon)
+        WHERE text IS NOT NULL AND text <> '' AND lang IN ('en') AND regexp_matches(id_str, '^[0-9]+$')
+          AND {TOPIC_KOVRA.format(text='text')}),
+r AS (SELECT id_str, {CLEANSE.format(text='text')} AS text,
+             row_number() OVER (ORDER BY length(ltrim(id_str, '0')) DESC, ltrim(id_str, '0') DESC) AS rank FROM sel)
+SELECT id_str, text, ((rank - 1) // 1000 + 1)::INT AS shard, ((rank - 1) % 1000)::INT AS line FROM r WHERE rank <= 10000
+"""
+
+
+# DuckDB statement of collect_history (and of the resumed collection) with default parameters.
+COLLECT_HISTORY_SQL = _collect_history_sql()

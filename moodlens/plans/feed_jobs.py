@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.sources.feed import parse_statuses, quarantine
+from moodlens.plans.sql_parts import FEED_STATUSES
 from moodlens.sources.tables import read_table
 
 
@@ -28,18 +29,6 @@ def scan_status_json_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy(F.coalesce("reject", F.lit("status")).alias("kind")).agg(F.count("*").alias("rows"))
 
 
-SCAN_STATUS_JSON_SQL = r"""
-WITH parsed AS (SELECT line_id, arrived_at, try(value::JSON) AS j FROM feed_lines)
-SELECT line_id, arrived_at, j ->> '$.id_str' AS id_str,
-  CASE WHEN regexp_matches(j ->> '$.created_at', '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$')
-       THEN try_strptime(substr(j ->> '$.created_at', 5), '%b %d %H:%M:%S +0000 %Y') END AS created_at,
-  CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN j ->> '$.lang' END AS lang,
-  TRY_CAST(json_extract(j, '$.user.id') AS BIGINT) AS user_id,
-  CASE WHEN json_type(j, '$.user.screen_name') = 'VARCHAR' THEN j ->> '$.user.screen_name' END AS screen_name,
-  CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN j ->> '$.text' END AS text,
-  CASE WHEN json_type(j, '$.extended_tweet.full_text') = 'VARCHAR' THEN j ->> '$.extended_tweet.full_text' END AS full_text,
-  CASE WHEN json_type(j, '$.retweeted_status.full_text') = 'VARCHAR' THEN j ->> '$.retweeted_status.full_text' END AS retweeted_text
-FROM parsed
-WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id_str') = 'VARCHAR'
-  AND (json_type(j, '$.text') = 'VARCHAR' OR json_type(j, '$.extended_tweet.full_text') = 'VARCHAR')
+SCAN_STATUS_JSON_SQL = f"""WITH {FEED_STATUSES}
+SELECT line_id, arrived_at, id_str, created_at, lang, user_id, screen_name, text, full_text, retweeted_text FROM fs
 """

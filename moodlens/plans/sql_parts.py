@@ -53,3 +53,39 @@ words AS (
   FROM {source} src LEFT JOIN sums USING ({keys})
   WHERE src.{text} IS NOT NULL
 )"""
+
+
+# Topic lines of the feed: statuses parsed strictly, post text, whole-word topic match, line-feed split.
+FEED_TOPIC_LINES = r"""
+WITH parsed AS (SELECT line_id, arrived_at, try(value::JSON) AS j FROM feed_lines),
+st AS (SELECT line_id, arrived_at, CASE WHEN json_type(j, '$.extended_tweet.full_text') = 'VARCHAR'
+              THEN j ->> '$.extended_tweet.full_text' ELSE j ->> '$.text' END AS post_text FROM parsed
+       WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id_str') = 'VARCHAR'
+         AND (json_type(j, '$.text') = 'VARCHAR' OR json_type(j, '$.extended_tweet.full_text') = 'VARCHAR')),
+topic AS (SELECT * FROM st WHERE regexp_matches(post_text, '(?i)(^|[^\p{L}\p{N}_])(kovra)([^\p{L}\p{N}_]|$)')),
+lines AS (SELECT line_id, arrived_at, unnest(generate_series(0, len(ps) - 1))::INT AS pos, ps
+          FROM (SELECT line_id, arrived_at, string_split(post_text, chr(10)) AS ps FROM topic)),
+tl AS (SELECT line_id, arrived_at, pos, ps[pos + 1] AS text,
+             make_timestamp((epoch_us(arrived_at) // 10000000) * 10000000) AS window_start FROM lines)
+"""
+
+# Statuses of the feed with every declared field and the post text.
+FEED_STATUSES = r"""
+parsed AS (SELECT line_id, arrived_at, try(value::JSON) AS j FROM feed_lines),
+fs AS (
+  SELECT line_id, arrived_at, j ->> '$.id_str' AS id_str,
+    CASE WHEN regexp_matches(j ->> '$.created_at', '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$')
+         THEN try_strptime(substr(j ->> '$.created_at', 5), '%b %d %H:%M:%S +0000 %Y') END AS created_at,
+    CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN j ->> '$.lang' END AS lang,
+    TRY_CAST(json_extract(j, '$.user.id') AS BIGINT) AS user_id,
+    CASE WHEN json_type(j, '$.user.screen_name') = 'VARCHAR' THEN j ->> '$.user.screen_name' END AS screen_name,
+    CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN j ->> '$.text' END AS text,
+    CASE WHEN json_type(j, '$.extended_tweet.full_text') = 'VARCHAR' THEN j ->> '$.extended_tweet.full_text' END AS full_text,
+    CASE WHEN json_type(j, '$.retweeted_status.full_text') = 'VARCHAR' THEN j ->> '$.retweeted_status.full_text' END AS retweeted_text,
+    CASE WHEN json_type(j, '$.extended_tweet.full_text') = 'VARCHAR' THEN j ->> '$.extended_tweet.full_text' ELSE j ->> '$.text' END AS post_text
+  FROM parsed
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id_str') = 'VARCHAR'
+    AND (json_type(j, '$.text') = 'VARCHAR' OR json_type(j, '$.extended_tweet.full_text') = 'VARCHAR')
+)"""
+
+TOPIC_KOVRA_POST = r"regexp_matches(post_text, '(?i)(^|[^\p{L}\p{N}_])(kovra)([^\p{L}\p{N}_]|$)')"

@@ -25,7 +25,7 @@ from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.cells import CELL_SCHEMA, current_cells
 from moodlens.plans.collect import newest, shard_columns, selection
 from moodlens.plans.corpus import numbered_corpus_lines
-from moodlens.plans.sql_parts import CANONICAL_STATUSES, CLEANSE, HISTORY_TEXT
+from moodlens.plans.sql_parts import CANONICAL_STATUSES, CLEANSE, FEED_TOPIC_LINES, HISTORY_TEXT
 from moodlens.plans.windows import first_lines_per_window
 from moodlens.session import run_dir
 from moodlens.sources.records import decode_training_cells, eval_results
@@ -170,19 +170,9 @@ def filter_min_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.where(F.length("text") > 5).select("line_id", "pos", "text")
 
 
-_FEED_TOPIC_LINES = r"""
-WITH parsed AS (SELECT line_id, arrived_at, try(value::JSON) AS j FROM feed_lines),
-st AS (SELECT line_id, arrived_at, CASE WHEN json_type(j, '$.extended_tweet.full_text') = 'VARCHAR'
-              THEN j ->> '$.extended_tweet.full_text' ELSE j ->> '$.text' END AS post_text FROM parsed
-       WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id_str') = 'VARCHAR'
-         AND (json_type(j, '$.text') = 'VARCHAR' OR json_type(j, '$.extended_tweet.full_text') = 'VARCHAR')),
-topic AS (SELECT * FROM st WHERE regexp_matches(post_text, '(?i)(^|[^\p{L}\p{N}_])(kovra)([^\p{L}\p{N}_]|$)')),
-lines AS (SELECT line_id, arrived_at, unnest(generate_series(0, len(ps) - 1))::INT AS pos, ps
-          FROM (SELECT line_id, arrived_at, string_split(post_text, chr(10)) AS ps FROM topic)),
-tl AS (SELECT line_id, arrived_at, pos, ps[pos + 1] AS text FROM lines)
-"""
 
-FILTER_MIN_LENGTH_SQL = _FEED_TOPIC_LINES + "SELECT line_id, pos, text FROM tl WHERE length(text) > 5\n"
+
+FILTER_MIN_LENGTH_SQL = FEED_TOPIC_LINES + "SELECT line_id, pos, text FROM tl WHERE length(text) > 5\n"
 
 
 def limit_per_window(spark: SparkSession, data_dir: str, cap: int = 1001) -> DataFrame:
@@ -191,7 +181,7 @@ def limit_per_window(spark: SparkSession, data_dir: str, cap: int = 1001) -> Dat
     return first_lines_per_window(lines, cap).select("window_start", "line_id", "pos")
 
 
-LIMIT_PER_WINDOW_SQL = _FEED_TOPIC_LINES + """
+LIMIT_PER_WINDOW_SQL = FEED_TOPIC_LINES + """
 SELECT make_timestamp((epoch_us(arrived_at) // 10000000) * 10000000) AS window_start, line_id, pos FROM (
   SELECT *, row_number() OVER (PARTITION BY epoch_us(arrived_at) // 10000000 ORDER BY line_id, pos) AS rn FROM tl)
 WHERE rn <= 1001

@@ -116,3 +116,6 @@ CAPPED_WINDOW_SENTIMENT_SQL = SENTIMENT_BY_WINDOW_SQL.replace(
   SELECT *, row_number() OVER (PARTITION BY epoch_us(arrived_at) // 10000000 ORDER BY line_id, pos) AS rn FROM lines
 ), kept AS (
   SELECT line_id, arrived_at, pos, parts[pos + 1] AS line FROM ranked WHERE rn <= 1001 AND length(parts[pos + 1]) > 5""")
+
+# The newest window's row of the tally.
+LIVE_TALLY_SNAPSHOT_SQL = "SELECT * FROM (" + SENTIMENT_BY_WINDOW_SQL + ") ORDER BY window_start DESC LIMIT 1\n"

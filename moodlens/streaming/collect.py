@@ -62,3 +62,16 @@ def collect_stream(spark: SparkSession, data_dir: str, terms: Sequence[str] = DE
     posts = posts.select("line_id", "id_str", cleanse(F.col("post_text")).alias("text"))
     run_stream(posts, ShardCollector(f"{out}/output", nums_line, nums_file), f"{out}/checkpoint", interval)
     return read_all_batches(spark, f"{out}/output/rows", ROWS_SCHEMA).drop("batch_id")
+
+
+def _collect_stream_sql() -> str:
+    from moodlens.plans.sql_parts import CLEANSE, FEED_STATUSES, TOPIC_KOVRA_POST
+    return f"""WITH {FEED_STATUSES},
+kept AS (SELECT line_id, id_str, {CLEANSE.format(text='post_text')} AS text,
+                row_number() OVER (ORDER BY line_id) AS n FROM fs WHERE {TOPIC_KOVRA_POST} AND lang IN ('en'))
+SELECT line_id, id_str, text, ((n - 1) // 1000 + 1)::INT AS shard, ((n - 1) % 1000)::INT AS line FROM kept WHERE n <= 10000
+"""
+
+
+# DuckDB statement of collect_stream with default parameters, once the whole feed is read.
+COLLECT_STREAM_SQL = _collect_stream_sql()

@@ -262,3 +262,40 @@ def stream_dedupe_feed(spark: SparkSession, data_dir: str, delay: str = "1 hour"
     return newest.groupBy("id_str").agg(
         F.min("g.line_id").alias("line_id"), F.min_by("g.arrived_at", "g.line_id").alias("arrived_at"),
         F.sum("g.deliveries").cast("bigint").alias("deliveries"))
+
+
+# DuckDB statements of what the live jobs hold once the whole feed is read (default topic).
+def _kept_scored() -> str:
+    from moodlens.plans.sql_parts import FEED_TOPIC_LINES, lexicon_scores
+    return FEED_TOPIC_LINES + ", kept AS (SELECT * FROM tl WHERE length(text) > 5)," + \
+        lexicon_scores("kept", "line_id, pos", "text")
+
+
+def _feed_statuses() -> str:
+    from moodlens.plans.sql_parts import FEED_STATUSES
+    return FEED_STATUSES
+
+
+STREAM_LEXICON_LABELS_SQL = _kept_scored() + """
+SELECT line_id, pos, window_start, text, hits, sum_milli, label FROM scores
+"""
+
+LIVE_SCORED_SNAPSHOT_SQL = _kept_scored() + """
+SELECT window_start, line_id, pos, text, label FROM scores WHERE window_start = (SELECT max(window_start) FROM scores)
+"""
+
+STREAM_STATUS_TEXT_SQL = f"WITH {_feed_statuses()}" + r"""
+SELECT line_id, arrived_at, id_str, created_at, lang, post_text AS text FROM fs
+WHERE regexp_matches(post_text, '(?i)(^|[^\p{L}\p{N}_])(kovra)([^\p{L}\p{N}_]|$)')
+"""
+
+STREAM_TUMBLING_WINDOW_SQL = """
+SELECT make_timestamp((epoch_us(arrived_at) // 10000000) * 10000000) AS window_start,
+       make_timestamp((epoch_us(arrived_at) // 10000000) * 10000000 + 10000000) AS window_end, count(*)::BIGINT AS lines
+FROM feed_lines GROUP BY 1, 2
+"""
+
+STREAM_DEDUPE_FEED_SQL = f"WITH {_feed_statuses()}" + """
+SELECT id_str, min(line_id) AS line_id, arg_min(arrived_at, line_id) AS arrived_at, count(*)::BIGINT AS deliveries
+FROM fs GROUP BY 1
+"""

@@ -2,7 +2,9 @@
 
 import pytest
 
-from moodlens.plans import archive, cells, corpus, feed_jobs, records, steps, tokens, vector_jobs, windows
+from moodlens.plans import archive, cells, collect, corpus, feed_jobs, records, steps, tokens, vector_jobs, windows
+from moodlens.streaming import collect as stream_collect
+from moodlens.streaming import live
 
 from tests.oracle import assert_same
 
@@ -51,6 +53,16 @@ CASES = [
     (feed_jobs.scan_status_json, feed_jobs.SCAN_STATUS_JSON_SQL),
     (windows.sentiment_by_window, windows.SENTIMENT_BY_WINDOW_SQL),
     (windows.capped_window_sentiment, windows.CAPPED_WINDOW_SENTIMENT_SQL),
+    (collect.collect_history, collect.COLLECT_HISTORY_SQL),
+    (collect.collect_history_resume, collect.COLLECT_HISTORY_SQL),
+    (stream_collect.collect_stream, stream_collect.COLLECT_STREAM_SQL),
+    (live.live_window_sentiment, windows.SENTIMENT_BY_WINDOW_SQL),
+    (live.live_scored_snapshot, live.LIVE_SCORED_SNAPSHOT_SQL),
+    (live.live_tally_snapshot, windows.LIVE_TALLY_SNAPSHOT_SQL),
+    (live.stream_lexicon_labels, live.STREAM_LEXICON_LABELS_SQL),
+    (live.stream_status_text, live.STREAM_STATUS_TEXT_SQL),
+    (live.stream_tumbling_window, live.STREAM_TUMBLING_WINDOW_SQL),
+    (live.stream_dedupe_feed, live.STREAM_DEDUPE_FEED_SQL),
 ] + [(getattr(steps, n[:-4].lower()), getattr(steps, n)) for n in sorted(dir(steps))
      if n.endswith("_SQL") and not n.startswith("_")]
 
