@@ -13,13 +13,16 @@ DEFAULT_SEED = 11
 
 
 def fit_word2vec(sentences: DataFrame, tokens: str = "tokens", seed: int = DEFAULT_SEED,
-                 num_partitions: int = 1, max_sentence_length: int = 1000) -> Word2VecModel:
+                 num_partitions: int | None = None, max_sentence_length: int = 1000) -> Word2VecModel:
     """Fit vectors on an array<string> column.
 
-    `num_partitions` parallelises the fit (1 reproduces the reference's single
-    partition); the vocabulary is the words seen at least min_count times.
+    `num_partitions` parallelises the fit (None: the session's default
+    parallelism; 1 trains in a single task, as the original trainer did). The
+    vocabulary is the words seen at least min_count times.
     """
     s = WORD2VEC_SETTINGS
+    if num_partitions is None:
+        num_partitions = max(1, sentences.sparkSession.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=s["vector_size"], minCount=s["min_count"], windowSize=s["window"],
                    stepSize=s["step_size"], maxIter=s["max_iter"], seed=seed, numPartitions=num_partitions,
                    maxSentenceLength=max_sentence_length, inputCol=tokens, outputCol="_doc")

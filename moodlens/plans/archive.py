@@ -111,10 +111,11 @@ def limit_recent(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFram
     taken per partition first, so only `n` rows per partition reach the final
     ranking.
     """
-    ids = (_statuses(spark, data_dir).select("id_str").where(is_digits(F.col("id_str"))).distinct()
-           .withColumn("_k", numeric_order(F.col("id_str"))))
-    top = ids.orderBy(F.col("_k").desc()).limit(n)
-    return top.select("id_str", F.row_number().over(Window.orderBy(F.col("_k").desc())).cast("int").alias("rank"))
+    from moodlens.plans.collect import newest
+    ids = _statuses(spark, data_dir).select("id_str").where(is_digits(F.col("id_str"))).distinct()
+    key = numeric_order(F.col("id_str"))
+    top = newest(ids.select("id_str", key["n"].alias("n"), key["d"].alias("d")), n)
+    return top.select("id_str", F.col("rank").cast("int").alias("rank"))
 
 
 LIMIT_RECENT_SQL = """

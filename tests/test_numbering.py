@@ -35,3 +35,11 @@ def test_key_ranges_cover_every_key_once(spark):
         for k in keyed.collect():
             inside = [r for r in rs if r.start_key <= k.key and (r.stop_key is None or k.key < r.stop_key)]
             assert [r.range_no for r in inside] == [k.range_no]
+
+
+def test_large_quota_path_equals_top_n(spark, sf001, monkeypatch):
+    from moodlens.plans import archive, collect
+    small = sorted(tuple(r) for r in archive.limit_recent(spark, sf001, n=500).collect())
+    monkeypatch.setattr(collect, "TOP_N_SINGLE_TASK", 10)
+    large = sorted(tuple(r) for r in archive.limit_recent(spark, sf001, n=500).collect())
+    assert small == large and len(small) == 500
