@@ -66,8 +66,9 @@ def lexicon_from_tables(lexicon_df: DataFrame, modifiers_df: DataFrame,
 
 
 def load_lexicon(spark: SparkSession, data_dir: str, inline_limit: int = INLINE_LIMIT) -> Lexicon:
-    return lexicon_from_tables(read_table(spark, data_dir, "polarity_lexicon"),
-                               read_table(spark, data_dir, "modifier_words"), inline_limit)
+    from moodlens.operators.reference import remember
+    return remember(spark, ("lexicon", data_dir, inline_limit), lambda: lexicon_from_tables(
+        read_table(spark, data_dir, "polarity_lexicon"), read_table(spark, data_dir, "modifier_words"), inline_limit))
 
 
 def _lookup(keys: list[str], values: list[int], word: Column) -> tuple[Column, Column]:

@@ -1,0 +1,27 @@
+"""Per-session memo of facts read from small reference tables.
+
+The lexicon, modifier and stop-word tables and the word-vector table's shape
+are read once per session and data folder instead of once per job: each read
+is a small driver-side job, and on a busy session they add up. The memo is
+keyed by the session's application id, so a new session always reads afresh.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+_MEMO: dict[tuple, Any] = {}
+
+
+def remember(spark: SparkSession, key: tuple, compute: Callable[[], Any]) -> Any:
+    full = (spark.sparkContext.applicationId, *key)
+    if full not in _MEMO:
+        _MEMO[full] = compute()
+    return _MEMO[full]
+
+
+def store(spark: SparkSession, key: tuple, value: Any) -> None:
+    _MEMO[(spark.sparkContext.applicationId, *key)] = value

@@ -50,8 +50,18 @@ def validate_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame, int | No
 
 
 def vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored word vectors as (word, vector array<double>)."""
-    return read_table(spark, data_dir, "word_vecs").select("word", as_doubles(F.col("vector")).alias("vector"))
+    """The stored word vectors as (word, vector array<double>), marked for broadcast when proven small."""
+    from moodlens.operators.reference import remember
+    from moodlens.operators.sizing import has_at_most, BROADCAST_ROW_LIMIT
+    table = read_table(spark, data_dir, "word_vecs").select("word", as_doubles(F.col("vector")).alias("vector"))
+    small = remember(spark, ("word_vecs_small", data_dir), lambda: has_at_most(table, BROADCAST_ROW_LIMIT))
+    return F.broadcast(table) if small else table
+
+
+def table_dim(spark: SparkSession, data_dir: str) -> int | None:
+    """The expected vector size of the stored word vectors (memoized per session)."""
+    from moodlens.operators.reference import remember
+    return remember(spark, ("word_vecs_dim", data_dir), lambda: expected_dim(read_table(spark, data_dir, "word_vecs")))
 
 
 def token_occurrences(docs: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
@@ -60,8 +70,16 @@ def token_occurrences(docs: DataFrame, key: str, tokens: str = "tokens") -> Data
 
 
 def join_vectors(occurrences: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Occurrences that have a vector, with it; unknown tokens drop out, repeats stay."""
-    return occurrences.join(bounded_broadcast(vectors.select("word", "vector")), "word", "inner")
+    """Occurrences that have a vector, with it; unknown tokens drop out, repeats stay.
+
+    `vectors` comes from vector_table or checked_vectors, which decide on a broadcast.
+    """
+    return occurrences.join(vectors.select("word", "vector"), "word", "inner")
+
+
+def checked_vectors(vectors: DataFrame) -> DataFrame:
+    """A vector table marked for broadcast when it is proven small (one bounded count)."""
+    return bounded_broadcast(vectors.select("word", "vector"))
 
 
 def document_vectors_of(docs: DataFrame, key: str, vectors: DataFrame, dim: int, shift: float = 1.0,
@@ -70,11 +88,12 @@ def document_vectors_of(docs: DataFrame, key: str, vectors: DataFrame, dim: int,
 
     Rows with no tokens or NULL tokens keep their key via an outer explode;
     the group-by on the key reuses the docs' partitioning when they were just
-    grouped by that key.
+    grouped by that key. `vectors` comes from vector_table or checked_vectors,
+    which decide on a broadcast.
     """
     keep = keep or []
     occ = docs.select(key, *keep, F.explode_outer(tokens).alias("word"))
-    lookup = bounded_broadcast(vectors.select("word", F.col("vector").alias("_vec")))
+    lookup = vectors.select("word", F.col("vector").alias("_vec"))
     joined = occ.join(lookup, "word", "left")
     sums = [F.sum(F.col("_vec")[i] + F.lit(shift)).alias(f"_d{i}") for i in range(dim)]
     agg = joined.groupBy(key, *keep).agg(F.count("_vec").cast("int").alias("known"), *sums)

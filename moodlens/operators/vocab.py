@@ -19,4 +19,6 @@ def stop_words_from(df: DataFrame, limit: int = STOP_WORD_LIMIT) -> list[str]:
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return stop_words_from(read_table(spark, data_dir, "stop_words"))
+    from moodlens.operators.reference import remember
+    return remember(spark, ("stop_words", data_dir),
+                    lambda: stop_words_from(read_table(spark, data_dir, "stop_words")))

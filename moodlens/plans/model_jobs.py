@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from moodlens.functions.classes import class_name
 from moodlens.functions.text import split_lines, tokenize, trim_unicode, utf8_prefix
 from moodlens.operators import forest as fr
-from moodlens.operators.vectors import document_vectors_of, expected_dim, vector_table
+from moodlens.operators.vectors import checked_vectors, document_vectors_of, expected_dim, vector_table
 from moodlens.operators.vocab import load_stop_words
 from moodlens.operators.word2vec import DEFAULT_SEED as W2V_SEED
 from moodlens.operators.word2vec import WORD2VEC_SETTINGS, fit_word2vec, read_saved_vectors, save_word2vec
+from moodlens.operators.reference import remember, store
 from moodlens.plans.records import REQUEST_BYTE_LIMIT, labelled_features, scan_eval_json
 from moodlens.session import run_dir
 from moodlens.sources.tables import read_table
@@ -46,12 +47,23 @@ class ForestRun:
         self.path = bundle_dir or run_dir(spark, "forest")
         fr.save_bundle(spark, self.model, vector_table(spark, data_dir), self.path,
                        {**fr.FOREST_SETTINGS, "seed": seed, "word2vec": WORD2VEC_SETTINGS})
+        store(spark, ("forest", data_dir, seed), self.path)
+
+
+def trained_bundle(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> str:
+    """The session's saved forest bundle for this data folder and seed, trained on first use.
+
+    Prediction jobs load this bundle once instead of retraining; the training
+    jobs (train_forest, train_and_evaluate, forest_roundtrip) always fit anew
+    and register their bundle here.
+    """
+    return remember(spark, ("forest", data_dir, seed), lambda: ForestRun(spark, data_dir, seed).path)
 
 
 def _features_for(spark: SparkSession, data_dir: str, docs: DataFrame, key: str, vectors: DataFrame,
-                  text: str = "text", keep: list[str] | None = None) -> DataFrame:
+                  text: str = "text", keep: list[str] | None = None, dim: int | None = None) -> DataFrame:
     stops = load_stop_words(spark, data_dir)
-    dim = expected_dim(vectors)
+    dim = dim if dim is not None else expected_dim(vectors)
     toks = docs.select(key, *(keep or []), tokenize(F.col(text), stops).alias("tokens"))
     return document_vectors_of(toks, key, vectors, dim, keep=keep)
 
@@ -77,16 +89,15 @@ def forest_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None
 
 def describe_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split and leaf of the trained forest, from the saved model."""
-    run = ForestRun(spark, data_dir)
-    return spark.read.parquet(f"{run.path}/trees")
+    return spark.read.parquet(f"{trained_bundle(spark, data_dir)}/trees")
 
 
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority-vote classes of the archive's document vectors; NULL vectors give NULL votes and label."""
     from moodlens.plans.vector_jobs import document_vectors
-    run = ForestRun(spark, data_dir)
+    model, _, _ = fr.load_bundle(spark, trained_bundle(spark, data_dir))
     docs = document_vectors(spark, data_dir)
-    return fr.vote_or_null(run.model, docs, "vector").select("id_str", "votes", "label")
+    return fr.vote_or_null(model, docs, "vector").select("id_str", "votes", "label")
 
 
 def _evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +105,10 @@ def _evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("file_name", "pos", "label", "text"))
 
 
-def _evaluate(spark: SparkSession, data_dir: str, run: ForestRun) -> DataFrame:
+def _evaluate(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
     """Evaluation rows with `predicted` from the reloaded bundle (NULL when no token has a vector)."""
-    model, vectors, _ = fr.load_bundle(spark, run.path)
+    model, vectors, _ = fr.load_bundle(spark, bundle_path)
+    vectors = checked_vectors(vectors)
     rows = _evaluation_rows(spark, data_dir).withColumn("key", F.struct("file_name", "pos"))
     vecs = _features_for(spark, data_dir, rows, "key", vectors, keep=["label"])
     voted = fr.vote_or_null(model, vecs.withColumnRenamed("label", "truth"), "vector")
@@ -106,13 +118,13 @@ def _evaluate(spark: SparkSession, data_dir: str, run: ForestRun) -> DataFrame:
 
 def pair_labels_predictions(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> DataFrame:
     """Each evaluation row's true class beside its own prediction, paired by position (never by text)."""
-    return _evaluate(spark, data_dir, ForestRun(spark, data_dir, seed))
+    return _evaluate(spark, data_dir, trained_bundle(spark, data_dir, seed))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> DataFrame:
     """Train and save the forest, reload it, and report its error rate on the evaluation files."""
     run = ForestRun(spark, data_dir, seed)
-    ev = _evaluate(spark, data_dir, run)
+    ev = _evaluate(spark, data_dir, run.path)
     n_train = run.features.count()
     return ev.agg(
         F.lit(n_train).cast("bigint").alias("n_train"), F.count("*").alias("n_eval"),
@@ -123,15 +135,15 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, seed: int = fr.DEFAUL
 
 def confusion_matrix(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> DataFrame:
     """Evaluation rows per (true class, predicted class) pair."""
-    run = ForestRun(spark, data_dir, seed)
-    return _evaluate(spark, data_dir, run).groupBy("label", "predicted").agg(F.count("*").alias("rows"))
+    ev = _evaluate(spark, data_dir, trained_bundle(spark, data_dir, seed))
+    return ev.groupBy("label", "predicted").agg(F.count("*").alias("rows"))
 
 
 def classify_texts(spark: SparkSession, data_dir: str, docs: DataFrame, key: str, text: str,
                    bundle_path: str, keep: list[str] | None = None) -> DataFrame:
     """Classify free texts with a saved bundle: key, *keep, label, name (NULL without a known token)."""
     model, vectors, _ = fr.load_bundle(spark, bundle_path)
-    vecs = _features_for(spark, data_dir, docs, key, vectors, text=text, keep=keep)
+    vecs = _features_for(spark, data_dir, docs, key, checked_vectors(vectors), text=text, keep=keep)
     voted = fr.vote_or_null(model, vecs, "vector")
     return voted.select(key, *(keep or []), "label", class_name(F.col("label")).alias("name"))
 
@@ -139,7 +151,7 @@ def classify_texts(spark: SparkSession, data_dir: str, docs: DataFrame, key: str
 def predict_text(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Classify typed requests (cut to 1,000 UTF-8 bytes) as neutral, positive or negative."""
     if bundle_path is None:
-        bundle_path = ForestRun(spark, data_dir).path
+        bundle_path = trained_bundle(spark, data_dir)
     req = read_table(spark, data_dir, "predict_requests").select(
         "request_id", utf8_prefix(F.col("input_txt"), REQUEST_BYTE_LIMIT).alias("text"))
     return classify_texts(spark, data_dir, req, "request_id", "text", bundle_path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.text import is_blank, tokenize, utf8_bytes, utf8_prefix
 from moodlens.operators.lexicon import load_lexicon, with_scores
-from moodlens.operators.vectors import document_vectors_of, expected_dim, vector_table
+from moodlens.operators.vectors import document_vectors_of, table_dim, vector_table
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.archive import tokens_sql
 from moodlens.plans.cells import key_in_range, range_plan
@@ -141,7 +141,7 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     records = decode_training_cells(spark, data_dir)
     stops = load_stop_words(spark, data_dir)
     vectors = vector_table(spark, data_dir)
-    dim = expected_dim(vectors)
+    dim = table_dim(spark, data_dir)
     docs = records.select("row_key", "label", tokenize(F.col("text"), stops).alias("tokens"))
     vecs = document_vectors_of(docs, "row_key", vectors, dim, keep=["label"])
     return vecs.where(F.col("vector").isNotNull()).select(

@@ -71,9 +71,9 @@ def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors_and_dim(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    from moodlens.operators.vectors import table_dim
     vectors = vector_table(spark, data_dir)
-    from moodlens.operators.vectors import expected_dim
-    dim = expected_dim(vectors)
+    dim = table_dim(spark, data_dir)
     if dim is None:
         raise ValueError("the word-vector table is empty")
     return vectors, dim

@@ -11,7 +11,7 @@ from moodlens.functions.text import tokenize
 from moodlens.functions.topic import DEFAULT_TERMS
 from moodlens.operators import forest as fr
 from moodlens.operators.lines import kept_topic_lines
-from moodlens.operators.vectors import document_vectors_of, expected_dim
+from moodlens.operators.vectors import checked_vectors, document_vectors_of, expected_dim
 from moodlens.operators.vocab import load_stop_words
 from moodlens.session import run_dir
 from moodlens.streaming.live import run_stream, table_stream
@@ -25,8 +25,8 @@ class ForestLabeller:
 
     def __init__(self, spark: SparkSession, bundle_path: str, stop_words: list[str], root: str):
         self.model, vectors, _ = fr.load_bundle(spark, bundle_path)
-        self.vectors = vectors.cache()
-        self.dim = expected_dim(self.vectors)
+        self.dim = expected_dim(vectors)
+        self.vectors = checked_vectors(vectors.cache())
         self.stops = stop_words
         self.root = root
 
@@ -43,8 +43,8 @@ def stream_model_labels(spark: SparkSession, data_dir: str, bundle_path: str | N
                         terms: Sequence[str] = DEFAULT_TERMS, out_dir: str | None = None) -> DataFrame:
     """Label each kept live topic line with the forest (class passed through, NULL without a known token)."""
     if bundle_path is None:
-        from moodlens.plans.model_jobs import ForestRun
-        bundle_path = ForestRun(spark, data_dir).path
+        from moodlens.plans.model_jobs import trained_bundle
+        bundle_path = trained_bundle(spark, data_dir)
     out = out_dir or run_dir(spark, "stream_model_labels")
     lines = kept_topic_lines(table_stream(spark, data_dir), terms)
     handler = ForestLabeller(spark, bundle_path, load_stop_words(spark, data_dir), f"{out}/rows")
