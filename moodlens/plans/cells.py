@@ -148,7 +148,7 @@ def build_training_set(spark: SparkSession, data_dir: str, table_dir: str | None
     Every record is written in one distributed write (a new snapshot of the
     training table); empty records are dropped rather than stored empty.
     """
-    records = training_records(read_table(spark, data_dir, "tweet_cells"), load_lexicon(spark, data_dir))
+    records = training_records(read_table(spark, data_dir, "tweet_cells"), load_lexicon(spark, data_dir)).persist()
     root = table_dir or run_dir(spark, "trainset")
     cells = records.select(F.col("id").alias("row_key"), F.lit("trainset").alias("family"),
                            F.lit("json").alias("qualifier"), F.col("json").alias("value"))

@@ -70,8 +70,8 @@ def run_to_files(df: DataFrame, out: str, checkpoint: str, interval: str | None
 class LiveTally:
     """foreachBatch handler of the live sentiment job.
 
-    Per batch it writes (all as version <batch_id>): the window counts of the
-    batch (`deltas`), the merged tally (`tally` = previous tally + deltas),
+    Per batch it writes (all as version <batch_id>): the merged tally
+    (`tally` = the previous version plus this batch's window counts),
     the latest window's row (`tally_snapshot`, plus the three counts as text
     lines positive, negative, neutral) and the latest window's scored lines
     (`scored_snapshot`).
@@ -87,7 +87,6 @@ class LiveTally:
         spark = batch.sparkSession
         lines = batch.select("window_start", "line_id", "pos", "text", "label").cache()
         delta = lines.groupBy("window_start").agg(*tally_columns(F.col("label")))
-        write_batch(delta, self.path("deltas"), batch_id)
         prev = read_previous(spark, self.path("tally"), batch_id, TALLY_SCHEMA)
         tally = (prev.unionByName(delta).groupBy("window_start")
                  .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("positive", "negative", "neutral")]))
