@@ -4,7 +4,7 @@ All rules are built-in Spark expressions (regexes, array higher-order
 functions), so they run inside the JVM on whole columns, batch or streaming,
 with no Python in the row path.
 
-The patterns below must match the original collector's and trainer's rules
+The patterns below are the collector's and the tokenizer's rules,
 character for character; they are written in a form that both Java regexes
 (Spark) and RE2 (DuckDB, used by the tests) accept.
 """
@@ -108,7 +108,7 @@ def model_text(c: Column | str) -> Column:
 def tokenize(c: Column | str, stop_words: Iterable[str]) -> Column:
     """The model's tokens: order and repeats kept, stop words and 1-character tokens dropped.
 
-    `stop_words` is a bounded reference list; with more than a handful of
+    `stop_words` is a bounded lookup list; with more than a handful of
     entries Spark turns the membership test into a hash-set lookup.
     """
     stops = sorted(set(stop_words))
@@ -148,7 +148,7 @@ def utf8_prefix(c: Column | str, max_bytes: int) -> Column:
 
     The byte cut is viewed as text without validation (a cast, not a
     decode), so a partial final character still counts as one character; the
-    answer is then the longest of the original's prefixes of d, d-1, d-2 or
+    answer is then the longest of the text's prefixes of d, d-1, d-2 or
     d-3 characters (d = characters in the cut) that fits the byte limit.
     """
     c = _col(c)

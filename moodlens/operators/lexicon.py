@@ -11,7 +11,7 @@ summation order can never flip a neutral text; the score is sum / hits / 1e6
 Two forms compute the same thing:
   * inline: the (bounded) lexicon becomes literal arrays inside a per-row
     higher-order expression -- no shuffle at all, the right choice for the
-    small reference lexicons and the only choice ahead of a streaming window;
+    small lookup lexicons and the only choice ahead of a streaming window;
   * join: words are exploded and hash-joined to the lexicon tables, for
     lexicons too large to inline.
 """
@@ -66,7 +66,7 @@ def lexicon_from_tables(lexicon_df: DataFrame, modifiers_df: DataFrame,
 
 
 def load_lexicon(spark: SparkSession, data_dir: str, inline_limit: int = INLINE_LIMIT) -> Lexicon:
-    from moodlens.operators.reference import remember
+    from moodlens.operators.memo import remember
     return remember(spark, ("lexicon", data_dir, inline_limit), lambda: lexicon_from_tables(
         read_table(spark, data_dir, "polarity_lexicon"), read_table(spark, data_dir, "modifier_words"), inline_limit))
 

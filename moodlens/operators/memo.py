@@ -1,4 +1,4 @@
-"""Per-session memo of facts read from small reference tables.
+"""Per-session memo of facts read from small lookup tables.
 
 The lexicon, modifier and stop-word tables and the word-vector table's shape
 are read once per session and data folder instead of once per job: each read

@@ -51,7 +51,7 @@ def validate_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame, int | No
 
 def vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word vectors as (word, vector array<double>), marked for broadcast when proven small."""
-    from moodlens.operators.reference import remember
+    from moodlens.operators.memo import remember
     from moodlens.operators.sizing import has_at_most, BROADCAST_ROW_LIMIT
     table = read_table(spark, data_dir, "word_vecs").select("word", as_doubles(F.col("vector")).alias("vector"))
     small = remember(spark, ("word_vecs_small", data_dir), lambda: has_at_most(table, BROADCAST_ROW_LIMIT))
@@ -60,7 +60,7 @@ def vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_dim(spark: SparkSession, data_dir: str) -> int | None:
     """The expected vector size of the stored word vectors (memoized per session)."""
-    from moodlens.operators.reference import remember
+    from moodlens.operators.memo import remember
     return remember(spark, ("word_vecs_dim", data_dir), lambda: expected_dim(read_table(spark, data_dir, "word_vecs")))
 
 

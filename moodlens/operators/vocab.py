@@ -1,4 +1,4 @@
-"""Reference word lists: stop words for the model tokenizer."""
+"""Lookup word lists: stop words for the model tokenizer."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.sources.tables import read_table
 
-# A stop-word list beyond this size is not a reference list; refuse to inline it.
+# A stop-word list beyond this size is not a lookup list; refuse to inline it.
 STOP_WORD_LIMIT = 10_000
 
 
@@ -19,6 +19,6 @@ def stop_words_from(df: DataFrame, limit: int = STOP_WORD_LIMIT) -> list[str]:
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    from moodlens.operators.reference import remember
+    from moodlens.operators.memo import remember
     return remember(spark, ("stop_words", data_dir),
                     lambda: stop_words_from(read_table(spark, data_dir, "stop_words")))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Settings of the reference vectors: size 10, minimum count 5, window 5, rate 0.025, one iteration.
+# Word-vector settings: size 10, minimum count 5, window 5, learning rate 0.025, one iteration.
 WORD2VEC_SETTINGS = {"vector_size": 10, "min_count": 5, "window": 5, "step_size": 0.025, "max_iter": 1}
 DEFAULT_SEED = 11
 
@@ -17,7 +17,7 @@ def fit_word2vec(sentences: DataFrame, tokens: str = "tokens", seed: int = DEFAU
     """Fit vectors on an array<string> column.
 
     `num_partitions` parallelises the fit (None: the session's default
-    parallelism; 1 trains in a single task, as the original trainer did). The
+    parallelism; 1 trains in a single task). The
     vocabulary is the words seen at least min_count times.
     """
     s = WORD2VEC_SETTINGS

@@ -2,7 +2,7 @@
 
 Each public function takes (spark, data_dir) plus keyword parameters and
 returns a DataFrame; nothing is collected to the driver except the small,
-size-checked reference tables (lexicon, modifiers, stop words).
+size-checked lookup tables (lexicon, modifiers, stop words).
 """
 
 from __future__ import annotations

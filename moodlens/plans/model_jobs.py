@@ -12,7 +12,7 @@ from moodlens.operators.vectors import checked_vectors, document_vectors_of, exp
 from moodlens.operators.vocab import load_stop_words
 from moodlens.operators.word2vec import DEFAULT_SEED as W2V_SEED
 from moodlens.operators.word2vec import WORD2VEC_SETTINGS, fit_word2vec, read_saved_vectors, save_word2vec
-from moodlens.operators.reference import remember, store
+from moodlens.operators.memo import remember, store
 from moodlens.plans.records import REQUEST_BYTE_LIMIT, labelled_features, scan_eval_json
 from moodlens.session import run_dir
 from moodlens.sources.tables import read_table

@@ -118,11 +118,11 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact occurrences of every archive token: the reference for approx_top_tokens."""
+    """Exact occurrences of every archive token: the exact answer approx_top_tokens is checked against."""
     return _archive_tokens(spark, data_dir).groupBy("token").agg(F.count("*").alias("n"))
 
 
 def daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(day, score) of statuses with a hit: the reference for approx_polarity_quantiles."""
+    """(day, score) of statuses with a hit: the exact input approx_polarity_quantiles is checked against."""
     scored = scored_statuses(spark, data_dir, ["created_at"]).where((F.col("hits") > 0) & F.col("created_at").isNotNull())
     return scored.select(F.to_date("created_at").alias("day"), "score")

@@ -96,7 +96,7 @@ class LiveTally:
         write_batch(latest, self.path("tally_snapshot"), batch_id)
         write_batch(latest.select(F.explode(F.array(
             F.col("positive").cast("string"), F.col("negative").cast("string"), F.col("neutral").cast("string")))
-            .alias("value")).coalesce(1), self.path("tally_lines"), batch_id)
+            .alias("value")).coalesce(1), self.path("tally_lines"), batch_id, fmt="text")
         prev_scored = read_previous(spark, self.path("scored_snapshot"), batch_id, SCORED_SCHEMA)
         scored = (prev_scored.unionByName(lines)
                   .join(latest.select("window_start"), "window_start", "left_semi"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from moodlens.operators.snapshots import complete_versions, latest_version, write_snapshot
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    return write_snapshot(df, root, version=batch_id)
+def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
+    return write_snapshot(df, root, version=batch_id, fmt=fmt)
 
 
 def read_all_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
