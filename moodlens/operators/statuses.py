@@ -67,3 +67,24 @@ def id_below(id_str: Column, last_id: str | None) -> Column:
     bound = str(last_id).lstrip("0") or "0"
     key = numeric_order(id_str)
     return (key["n"] < len(bound)) | ((key["n"] == len(bound)) & (key["d"] < F.lit(bound)))
+
+
+# Candidate ids up to this many are broadcast to pick their copies out of the archive.
+CANDIDATE_ID_LIMIT = 1_000_000
+
+
+def canonical_matching(statuses: DataFrame, may_match: Column, columns: Sequence[str]) -> DataFrame:
+    """Canonical statuses restricted to ids having at least one copy that satisfies `may_match`.
+
+    The canonical copy of a status is one of its copies, so a status whose
+    canonical copy passes a row filter has some copy passing it. When the ids
+    of such copies are proven few, every copy of just those ids is picked out
+    by a broadcast semi-join (a map-side filter, no shuffle of the archive)
+    and only they are deduplicated; otherwise the whole archive is. Callers
+    apply their filter again to the canonical rows.
+    """
+    from moodlens.operators.sizing import has_at_most
+    ids = statuses.where(F.col("id_str").isNotNull() & may_match).select("id_str").distinct()
+    if has_at_most(ids, CANDIDATE_ID_LIMIT):
+        statuses = statuses.join(F.broadcast(ids), "id_str", "left_semi")
+    return canonical_statuses(statuses, columns)

@@ -18,8 +18,8 @@ from moodlens.functions.text import cleanse, letters_only, split_lines, tokenize
 from moodlens.functions.timefmt import DEFAULT_FORMAT, cutoff_slots, format_time
 from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS, before_date, holds_term, lang_in
 from moodlens.operators.lexicon import load_lexicon, with_scores
-from moodlens.operators.statuses import (canonical_statuses, history_text, id_below, is_digits, non_empty,
-                                         numeric_order, stream_text)
+from moodlens.operators.statuses import (canonical_matching, canonical_statuses, history_text, id_below, is_digits,
+                                         non_empty, numeric_order, stream_text)
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.sql_parts import CANONICAL_STATUSES, CLEANSE, HISTORY_TEXT, TOPIC_KOVRA, lexicon_scores
 from moodlens.sources.tables import read_table
@@ -66,12 +66,16 @@ def selected_posts(statuses: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
     Returns id_str, created_at, lang, text (history text); ids that are not
     all digits are dropped only when `last_id` is given.
     """
-    canon = canonical_statuses(statuses, ["created_at", "lang", "full_text", "retweeted_status"])
+    def condition(text, lang, created_at, id_str):
+        cond = (non_empty(text) & holds_term(text, terms) & lang_in(lang, languages) & before_date(created_at, until))
+        if last_id is not None:
+            cond = cond & is_digits(id_str) & id_below(id_str, last_id)
+        return cond
+
+    raw = condition(history_text(), F.col("lang"), F.col("created_at"), F.col("id_str"))
+    canon = canonical_matching(statuses, raw, ["created_at", "lang", "full_text", "retweeted_status"])
     df = canon.select("id_str", "created_at", "lang", history_text().alias("text"))
-    cond = (non_empty(F.col("text")) & holds_term(F.col("text"), terms) & lang_in(F.col("lang"), languages)
-            & before_date(F.col("created_at"), until))
-    if last_id is not None:
-        cond = cond & is_digits(F.col("id_str")) & id_below(F.col("id_str"), last_id)
+    cond = condition(F.col("text"), F.col("lang"), F.col("created_at"), F.col("id_str"))
     return df.where(cond)
 
 
