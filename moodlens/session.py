@@ -12,7 +12,10 @@ def build_session(master: str = "local[*]", app: str = "moodlens", shuffle_parti
     """Create (or reuse) a session with the settings the jobs assume.
 
     Time zone is pinned to UTC, adaptive execution is on (coalescing and skew
-    splitting), and the web UI stays off.
+    splitting), file splits and post-shuffle partitions aim at 128 MB, and the
+    web UI stays off. On a cluster, set `shuffle_partitions` to about the
+    shuffled bytes / 128 MB of the largest job; adaptive execution coalesces
+    the partitions that turn out small.
     """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.session.timeZone", "UTC")
@@ -20,6 +23,8 @@ def build_session(master: str = "local[*]", app: str = "moodlens", shuffle_parti
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.files.maxPartitionBytes", "128m")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in (extra or {}).items():

@@ -121,17 +121,26 @@ def read_tally(spark: SparkSession, out_root: str) -> DataFrame:
     return read_newest(spark, f"{out_root.rstrip('/')}/tally", TALLY_SCHEMA)
 
 
-def _live(spark: SparkSession, data_dir: str, out_dir: str | None, interval: str | None) -> str:
+def _live(spark: SparkSession, data_dir: str, out_dir: str | None, interval: str | None,
+          source: str | None = None) -> str:
     out = out_dir or run_dir(spark, "live_sentiment")
-    run_live_tally(spark, table_stream(spark, data_dir), load_lexicon(spark, data_dir), f"{out}/output",
-                   f"{out}/checkpoint", interval)
+    stream = feed_stream(spark, source) if source else table_stream(spark, data_dir)
+    run_live_tally(spark, stream, load_lexicon(spark, data_dir), f"{out}/output", f"{out}/checkpoint", interval)
     return out
 
 
 def live_window_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          interval: str | None = None) -> DataFrame:
-    """Run the live tally over the feed and return the per-window class counts."""
-    out = _live(spark, data_dir, out_dir, interval)
+                          interval: str | None = None, source: str | None = None) -> DataFrame:
+    """Run the live tally over the feed and return the per-window class counts.
+
+    Without `interval` the feed read so far is processed and the query stops;
+    with one (e.g. "10 seconds") the query keeps running and the returned
+    table is the tally as of the call (read it again later for newer counts).
+    `source` names a landing folder of feed files to read instead of the
+    `feed_lines` table of `data_dir`; `out_dir` keeps checkpoint and outputs,
+    so a second call with the same folder resumes.
+    """
+    out = _live(spark, data_dir, out_dir, interval, source)
     return read_tally(spark, f"{out}/output")
 
 
