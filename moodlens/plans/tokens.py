@@ -13,6 +13,7 @@ from moodlens.operators.lexicon import load_lexicon, with_scores
 from moodlens.operators.statuses import canonical_statuses, history_text, non_empty
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.archive import _HISTORY_CANON, scored_statuses, tokens_sql
+from moodlens.session import run_dir
 from moodlens.sources.tables import read_table
 
 
@@ -90,31 +91,47 @@ QUANTILES = [("q10", 0.10), ("q25", 0.25), ("q50", 0.50), ("q75", 0.75), ("q90",
 RANK_TOLERANCE = 0.01
 
 
-def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_polarity_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Daily quantiles (10, 25, 50, 75, 90 %) of lexicon scores among statuses with a hit.
 
-    Lexicon scores take few distinct values, so the scores are first reduced
-    to a histogram of (day, score) counts by a partially aggregated shuffle;
-    cumulative counts over each day's distinct scores then give every value's
-    rank exactly. For each quantile the value whose share of scores at or
-    below it lies within (q - 1%, q + 1%) and closest to q is kept; ties make
-    that band empty on some days, and then the closest value is reported.
+    The (day, score) pairs are written once to the shared folder and read
+    twice. Pass one takes percentile_approx per day (a mergeable summary of
+    bounded size, rank error 1 / accuracy). Scores tie heavily, so the order
+    statistic it returns can have far more scores at or below it than q * n;
+    pass two counts, per day, the scores below and at each candidate and finds
+    the next lower score, then keeps whichever of the two has between
+    (q - 1%) and (q + 1%) of the day's scores at or below it. Both passes are
+    partially aggregated; no day is gathered into one task. The per-day
+    candidate table is broadcast only after its size is checked.
     """
+    from moodlens.operators.sizing import bounded_broadcast
     scored = (scored_statuses(spark, data_dir, ["created_at"])
               .where((F.col("hits") > 0) & F.col("created_at").isNotNull())
               .select(F.to_date("created_at").alias("day"), "score"))
-    hist = scored.groupBy("day", "score").agg(F.count("*").alias("c"))
-    day = Window.partitionBy("day")
-    cum = (hist.withColumn("le", F.sum("c").over(day.orderBy("score").rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("n", F.sum("c").over(day)))
+    path = run_dir(spark, "daily_scores")
+    scored.write.mode("errorifexists").parquet(path)
+    scored = spark.read.schema("day date, score double").parquet(path)
+    qs = F.percentile_approx("score", [q for _, q in QUANTILES], accuracy)
+    first = scored.groupBy("day").agg(F.count("*").alias("n"), qs.alias("_v"))
+    first = first.select("day", "n", *[F.col("_v")[i].alias(f"v_{name}") for i, (name, _) in enumerate(QUANTILES)])
+    joined = scored.join(bounded_broadcast(first), "day")
+    aggs = []
+    for name, _ in QUANTILES:
+        v = F.col(f"v_{name}")
+        aggs += [F.max(F.when(F.col("score") < v, F.col("score"))).alias(f"lo_{name}"),
+                 F.count_if(F.col("score") < v).alias(f"c0_{name}"),
+                 F.count_if(F.col("score") <= v).alias(f"c1_{name}")]
+    second = joined.groupBy("day", "n", *[f"v_{name}" for name, _ in QUANTILES]).agg(*aggs)
     picks = []
     for name, q in QUANTILES:
         lo = F.floor((q - RANK_TOLERANCE) * F.col("n"))
         hi = F.ceil((q + RANK_TOLERANCE) * F.col("n"))
-        outside = ~((F.col("le") >= lo) & (F.col("le") <= hi))
-        key = F.struct(outside.alias("o"), F.abs(F.col("le") - F.lit(q) * F.col("n")).alias("d"), F.col("score"))
-        picks.append(F.min_by("score", key).alias(name))
-    return cum.groupBy("day").agg(F.first("n").cast("bigint").alias("n"), *picks)
+        c0, c1 = F.col(f"c0_{name}"), F.col(f"c1_{name}")
+        pick = (F.when((c1 >= lo) & (c1 <= hi), F.col(f"v_{name}"))
+                .when(F.col(f"lo_{name}").isNotNull() & (c0 >= lo) & (c0 <= hi), F.col(f"lo_{name}"))
+                .otherwise(F.col(f"v_{name}")))
+        picks.append(pick.alias(name))
+    return second.select("day", "n", *picks)
 
 
 def exact_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
