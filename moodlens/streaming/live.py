@@ -70,15 +70,22 @@ def run_to_files(df: DataFrame, out: str, checkpoint: str, interval: str | None
 class LiveTally:
     """foreachBatch handler of the live sentiment job.
 
-    Per batch it writes (all as version <batch_id>): the merged tally
-    (`tally` = the previous version plus this batch's window counts),
-    the latest window's row (`tally_snapshot`, plus the three counts as text
-    lines positive, negative, neutral) and the latest window's scored lines
-    (`scored_snapshot`).
+    Per batch it writes, each as version <batch_id>:
+      * `deltas`: the batch's class counts per window (an append-only log);
+      * `tally_snapshot`: the latest window's counts, kept incrementally --
+        a batch whose newest window is later than the snapshot's starts a
+        fresh window (no earlier batch saw it), the same window adds up, an
+        older one leaves it unchanged -- plus the same counts as three text
+        lines (`tally_lines`: positive, negative, neutral);
+      * `scored_snapshot`: the latest window's kept lines with their classes.
+    Every `compact_every` batches the deltas so far are folded into `base`.
+    Per-batch work depends on the batch, not on how long the stream has run;
+    the full tally is base + later deltas, summed when read.
     """
 
-    def __init__(self, out_root: str):
+    def __init__(self, out_root: str, compact_every: int = 100):
         self.root = out_root.rstrip("/")
+        self.compact_every = max(1, int(compact_every))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -86,25 +93,46 @@ class LiveTally:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.select("window_start", "line_id", "pos", "text", "label").cache()
-        delta = lines.groupBy("window_start").agg(*tally_columns(F.col("label")))
-        prev = read_previous(spark, self.path("tally"), batch_id, TALLY_SCHEMA)
-        tally = (prev.unionByName(delta).groupBy("window_start")
-                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("positive", "negative", "neutral")]))
-        write_batch(tally, self.path("tally"), batch_id)
-        tally = read_newest(spark, self.path("tally"), TALLY_SCHEMA)
-        latest = tally.orderBy(F.col("window_start").desc()).limit(1).cache()
-        write_batch(latest, self.path("tally_snapshot"), batch_id)
-        write_batch(latest.select(F.explode(F.array(
-            F.col("positive").cast("string"), F.col("negative").cast("string"), F.col("neutral").cast("string")))
-            .alias("value")).coalesce(1), self.path("tally_lines"), batch_id, fmt="text")
-        prev_scored = read_previous(spark, self.path("scored_snapshot"), batch_id, SCORED_SCHEMA)
-        scored = (prev_scored.unionByName(lines)
-                  .join(latest.select("window_start"), "window_start", "left_semi"))
-        write_batch(scored, self.path("scored_snapshot"), batch_id)
-        latest.unpersist()
+        delta = lines.groupBy("window_start").agg(*tally_columns(F.col("label"))).cache()
+        write_batch(delta, self.path("deltas"), batch_id)
+        prev = read_previous(spark, self.path("tally_snapshot"), batch_id, TALLY_SCHEMA).first()
+        newest = delta.orderBy(F.col("window_start").desc()).first()
+        latest = prev
+        if newest is not None and (prev is None or newest["window_start"] > prev["window_start"]):
+            latest = newest
+        elif newest is not None and newest["window_start"] == prev["window_start"]:
+            latest = tuple([prev["window_start"]] + [prev[c] + newest[c] for c in ("positive", "negative", "neutral")])
+        if latest is not None:
+            snap = spark.createDataFrame([tuple(latest)], TALLY_SCHEMA)
+            write_batch(snap, self.path("tally_snapshot"), batch_id)
+            text = spark.createDataFrame([(str(latest[1]),), (str(latest[2]),), (str(latest[3]),)], "value string")
+            write_batch(text.coalesce(1), self.path("tally_lines"), batch_id, fmt="text")
+            prev_scored = read_previous(spark, self.path("scored_snapshot"), batch_id, SCORED_SCHEMA)
+            scored = prev_scored.unionByName(lines).where(F.col("window_start") == F.lit(latest[0]))
+            write_batch(scored, self.path("scored_snapshot"), batch_id)
+        if batch_id % self.compact_every == self.compact_every - 1:
+            write_batch(tally_as_of(spark, self.root, batch_id), self.path("base"), batch_id)
+        delta.unpersist()
         lines.unpersist()
 
 
+def tally_as_of(spark: SparkSession, out_root: str, batch_id: int | None = None) -> DataFrame:
+    """Per-window counts after `batch_id` (default: all complete batches): base plus later deltas."""
+    from moodlens.operators.snapshots import complete_versions, latest_version
+    root = out_root.rstrip("/")
+    below = None if batch_id is None else batch_id + 1
+    base = latest_version(spark, f"{root}/base", below=below)
+    start = -1 if base is None else base[0]
+    deltas = {v: p for v, p in complete_versions(spark, f"{root}/deltas").items()
+              if v > start and (below is None or v < below)}
+    parts = ([base[1]] if base is not None else []) + [deltas[v] for v in sorted(deltas)]
+    if not parts:
+        return spark.createDataFrame([], TALLY_SCHEMA)
+    df = spark.read.schema(TALLY_SCHEMA).parquet(*parts)
+    return df.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c)
+                                            for c in ("positive", "negative", "neutral")])
+
+
 def scored_line_stream(stream: DataFrame, lex: Lexicon, terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """Kept topic lines of a feed stream with hits, sum_milli and label (row-local, stateless)."""
     if not lex.inline:
@@ -118,7 +146,8 @@ def run_live_tally(spark: SparkSession, stream: DataFrame, lex: Lexicon, out_roo
 
 
 def read_tally(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_newest(spark, f"{out_root.rstrip('/')}/tally", TALLY_SCHEMA)
+    """The live job's per-window tally: the newest base plus every later batch's counts."""
+    return tally_as_of(spark, out_root)
 
 
 def _live(spark: SparkSession, data_dir: str, out_dir: str | None, interval: str | None,

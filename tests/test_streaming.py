@@ -70,3 +70,31 @@ def test_dedupe_keeps_first_delivery(spark, sf0001):
                                           F.min_by("arrived_at", "line_id").alias("arrived_at"),
                                           F.count("*").alias("deliveries"))
     assert _rows(out) == _rows(want)
+
+
+def test_compacted_tally_and_snapshots_over_batches(spark, sf0001):
+    from moodlens.operators.snapshots import latest_version
+    from moodlens.streaming.live import tally_as_of
+    base_dir = run_dir(spark, "compact-test")
+    lex = load_lexicon(spark, sf0001)
+    lines = scored_line_stream(read_table(spark, sf0001, "feed_lines"), lex).cache()
+    cuts = lines.agg(F.percentile_approx("line_id", [0.33, 0.66])).first()[0]
+    parts = [lines.where(F.col("line_id") <= cuts[0]),
+             lines.where((F.col("line_id") > cuts[0]) & (F.col("line_id") <= cuts[1])),
+             lines.where(F.col("line_id") > cuts[1])]
+    handler = LiveTally(f"{base_dir}/out", compact_every=2)
+    for batch_id, part in enumerate(parts):
+        handler(part, batch_id)
+    handler(parts[1], 1)  # a replayed batch changes nothing
+    assert latest_version(spark, f"{base_dir}/out/base") is not None
+    want = sentiment_by_window(spark, sf0001)
+    assert _rows(read_tally(spark, f"{base_dir}/out")) == _rows(want)
+    newest = want.orderBy(F.col("window_start").desc()).first()
+    snap = spark.read.parquet(latest_version(spark, f"{base_dir}/out/tally_snapshot")[1]).first()
+    assert tuple(snap) == tuple(newest)
+    scored = spark.read.parquet(latest_version(spark, f"{base_dir}/out/scored_snapshot")[1])
+    assert scored.count() == newest.positive + newest.negative + newest.neutral
+    assert _rows(tally_as_of(spark, f"{base_dir}/out", 0)) == _rows(
+        parts[0].groupBy("window_start").agg(F.count_if(F.col("label") == 1).alias("p"),
+                                             F.count_if(F.col("label") == 2).alias("n"),
+                                             F.count_if(F.col("label") == 0).alias("z")))
