@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import split_lines
@@ -20,31 +20,10 @@ from moodlens.sources.feed import parse_statuses
 MIN_LINE_CHARS = 5
 
 
-def may_hold_terms(value: Column, terms: Sequence[str]) -> Column:
-    """Cheap, exact pre-test on a raw JSON line: can its decoded text hold any term?
-
-    Only lines made of ASCII characters alone are judged: in them a term can
-    appear in the decoded text only as itself (ASCII case folding) or through
-    a backslash-u escape, the one JSON escape that can stand for a letter. So
-    an all-ASCII line with neither the term nor such an escape cannot match
-    and skips JSON parsing; every other line is parsed. Non-ASCII terms turn
-    the pre-test off.
-    """
-    if not terms or any(not t.isascii() for t in terms):
-        return F.lit(True)
-    low = F.lower(value)
-    cond = F.lit(False)
-    for t in terms:
-        cond = cond | low.contains(t.lower())
-    not_ascii = F.octet_length(value) != F.length(value)
-    return cond | value.contains("\\u") | not_ascii
-
-
 def topic_statuses(feed: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
                    keep: tuple[str, ...] = ("line_id", "arrived_at")) -> DataFrame:
-    """Feed statuses holding a topic term; lines that cannot hold one skip the JSON parse."""
-    candidates = feed.where(may_hold_terms(F.col("value"), terms))
-    statuses = parse_statuses(candidates, keep)
+    """Feed statuses holding a topic term as a whole word."""
+    statuses = parse_statuses(feed, keep)
     return statuses.where(holds_term(F.col("post_text"), terms))
 
 

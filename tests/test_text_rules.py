@@ -75,21 +75,3 @@ def test_utf8_prefix_matches_brute_force(spark):
     got = {r.i: r.p for r in df.select("i", T.utf8_prefix(F.col("s"), 1000).alias("p")).collect()}
     for i, s in enumerate(samples):
         assert got[i] == (None if s is None else _prefix(s, 1000))
-
-
-def test_feed_prefilter_never_drops_a_topic_line(spark):
-    from moodlens.operators.lines import may_hold_terms, topic_statuses
-    # Feed lines made up for the test: escaped letters, odd case, non-ASCII neighbours, no term.
-    lines = [
-        (1, '{"id_str": "1", "text": "I like \\u006bovra a lot"}'),
-        (2, '{"id_str": "2", "text": "KOVRA rocks"}'),
-        (3, '{"id_str": "3", "text": "café Kovra"}'),
-        (4, '{"id_str": "4", "text": "nothing here"}'),
-        (5, '{"id_str": "5", "text": "kovras are not it"}'),
-        (6, '{"id_str": "6", "extended_tweet": {"full_text": "long kovra text"}, "text": "short"}'),
-    ]
-    feed = spark.createDataFrame([(i, None, v) for i, v in lines], "line_id bigint, arrived_at timestamp, value string")
-    flags = {r.line_id: r.f for r in feed.select("line_id", may_hold_terms(F.col("value"), ["kovra"]).alias("f")).collect()}
-    assert flags == {1: True, 2: True, 3: True, 4: False, 5: True, 6: True}
-    kept = sorted(r.line_id for r in topic_statuses(feed, ["kovra"]).collect())
-    assert kept == [1, 2, 3, 6]
