@@ -50,3 +50,32 @@ def test_null_vectors_get_null_predictions(spark, sf001):
     got = out.join(empty, "id_str").collect()
     assert got and all(r.votes is None and r.label is None for r in got)
     assert out.where(F.col("label").isNull()).count() == len(got)
+
+
+def test_resumed_collection_equals_one_pass(spark, sf001):
+    one = sorted(tuple(r) for r in collect.collect_history(spark, sf001, nums_line=40, nums_file=4).collect())
+    state = run_dir(spark, "resume-test")
+    collect.collect_history_resume(spark, sf001, nums_line=40, nums_file=4, round_size=25, state_dir=state,
+                                   max_rounds=3)
+    # A stop after three rounds, then a restart from the stored progress.
+    resumed = collect.collect_history_resume(spark, sf001, nums_line=40, nums_file=4, round_size=25,
+                                             state_dir=state)
+    assert sorted(tuple(r) for r in resumed.collect()) == one and len(one) == 160
+
+
+def test_raw_table_load_is_idempotent(spark, sf0001):
+    from moodlens.plans import corpus
+    root = run_dir(spark, "raw-table-test")
+    first = sorted(tuple(r) for r in corpus.load_raw_table(spark, sf0001, table_dir=root).collect())
+    second = sorted(tuple(r) for r in corpus.load_raw_table(spark, sf0001, table_dir=root).collect())
+    assert first == second and len(first) > 0
+
+
+def test_index_tsv_round_trip(spark, sf0001):
+    from moodlens.plans import corpus
+    out = run_dir(spark, "tsv-test")
+    rows = sorted(tuple(r) for r in corpus.index_corpus_tsv(spark, sf0001, out_dir=out).collect())
+    back = spark.read.text(out).select(F.split("value", "\t", 2).alias("p"))
+    parsed = sorted((int(r.p[0]), r.p[1]) for r in back.collect())
+    assert parsed == rows
+    assert [r[0] for r in rows] == list(range(len(rows)))
