@@ -36,13 +36,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by spark.checkpoint.dir.
 
     Jobs write their outputs, snapshots and stream checkpoints below it, so a
-    lost executor never takes state with it. The setting is read, never set here.
+    lost executor never takes state with it. On a cluster the setting must be
+    given; only a local-mode session without it gets a fresh temporary folder
+    (there every executor shares the one machine).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        root = tempfile.mkdtemp(prefix="moodlens-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -25,3 +25,21 @@ def test_range_scan_pushes_key_filter(spark, sf001):
 def test_lexicon_job_has_no_single_partition_window(spark, sf001):
     plan = _plan(archive.lexicon_polarity(spark, sf001))
     assert "SinglePartition" not in plan and "EvalPython" not in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
+    # Repeated ids, a bulk account, a busy window and rewritten cells all aggregate partially
+    # on the map side, below the exchange that moves them.
+    from moodlens.sources.tables import read_table
+    cases = [(archive.dedupe_statuses(spark, sf001), "partial_min"),
+             (archive.user_sentiment_profile(spark, sf001), "partial_count"),
+             (windows.sentiment_by_window(spark, sf001), "partial_count"),
+             (cells.current_cells(read_table(spark, sf001, "tweet_cells")), "partial_max")]
+    for df, partial in cases:
+        plan = _plan(df)
+        assert partial in plan and plan.index(partial) > plan.index("Exchange hashpartitioning")
+
+
+def test_window_tally_partial_count_precedes_exchange(spark, sf001):
+    plan = _plan(windows.sentiment_by_window(spark, sf001))
+    assert plan.index("partial_count") > plan.index("Exchange")
