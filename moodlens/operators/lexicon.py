@@ -79,13 +79,16 @@ def _lookup(keys: list[str], values: list[int], word: Column) -> tuple[Column, C
     return word.isin(keys), F.element_at(table, word)
 
 
-def inline_score(text: Column, lex: Lexicon) -> tuple[Column, Column]:
-    """(hits int, sum_milli bigint) of a text column with an inlined lexicon; NULL text gives NULLs."""
+def inline_score(words: Column, lex: Lexicon) -> tuple[Column, Column]:
+    """(hits int, sum_milli bigint) of a word-array column (letter_runs of a text) with an inlined lexicon.
+
+    `words` should be a plain column: it is read again inside the per-word
+    lambda (for the preceding word). NULL words give NULLs.
+    """
     if not lex.inline:
-        raise ValueError("lexicon is too large to inline; use score_table")
+        raise ValueError("lexicon is too large to inline; use with_scores with key columns")
     lex_keys = sorted(lex.words)
     mod_keys = sorted(lex.modifiers)
-    words = letter_runs(text)
 
     def contribution(w: Column, i: Column) -> Column:
         is_hit, polarity = _lookup(lex_keys, [lex.words[k] for k in lex_keys], w)
@@ -98,7 +101,7 @@ def inline_score(text: Column, lex: Lexicon) -> tuple[Column, Column]:
     contribs = F.transform(words, contribution)
     hits = F.size(F.filter(contribs, lambda x: x.isNotNull())).cast("int")
     total = F.aggregate(contribs, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("bigint")))
-    return (F.when(text.isNotNull(), hits), F.when(text.isNotNull(), total))
+    return (F.when(words.isNotNull(), hits), F.when(words.isNotNull(), total))
 
 
 def score_from_sums(hits: Column, sum_milli: Column) -> Column:
@@ -114,8 +117,11 @@ def with_scores(df: DataFrame, text_col: str, lex: Lexicon, key_cols: list[str]
     modifier tables, summed per key and joined back.
     """
     if lex.inline:
-        hits, total = inline_score(F.col(text_col), lex)
-        out = df.withColumn("hits", hits).withColumn("sum_milli", total)
+        # The words are computed once, behind a one-element explode, so the optimizer
+        # cannot copy the extraction into the per-word lambda that looks back one word.
+        words = df.select("*", F.explode(F.array(letter_runs(F.col(text_col)))).alias("_words"))
+        hits, total = inline_score(F.col("_words"), lex)
+        out = words.withColumn("hits", hits).withColumn("sum_milli", total).drop("_words")
     else:
         if not key_cols:
             raise ValueError("joined lexicon scoring needs key columns that identify rows")
