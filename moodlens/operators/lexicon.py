@@ -131,7 +131,7 @@ def with_scores(df: DataFrame, text_col: str, lex: Lexicon, key_cols: list[str]
 
 
 def _joined_scores(df: DataFrame, text_col: str, lex: Lexicon, key_cols: list[str]) -> DataFrame:
-    words = df.select(*key_cols, letter_runs(F.col(text_col)).alias("_w"))
+    words = df.select(*key_cols, F.explode(F.array(letter_runs(F.col(text_col)))).alias("_w"))
     previous = F.transform("_w", lambda w, i: F.get(F.col("_w"), i - 1))
     pairs = words.select(*key_cols, F.explode(F.arrays_zip(F.col("_w").alias("word"),
                                                            previous.alias("prev"))).alias("_z"))
