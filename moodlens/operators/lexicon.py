@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.classes import sign_to_class
 from moodlens.functions.text import letter_runs
+from moodlens.operators.compute import with_computed
 from moodlens.sources.tables import read_table
 
 CLAMP = 1_000_000
@@ -119,7 +120,7 @@ def with_scores(df: DataFrame, text_col: str, lex: Lexicon, key_cols: list[str]
     if lex.inline:
         # The words are computed once, behind a one-element explode, so the optimizer
         # cannot copy the extraction into the per-word lambda that looks back one word.
-        words = df.select("*", F.explode(F.array(letter_runs(F.col(text_col)))).alias("_words"))
+        words = with_computed(df, "_words", letter_runs(F.col(text_col)))
         hits, total = inline_score(F.col("_words"), lex)
         out = words.withColumn("hits", hits).withColumn("sum_milli", total).drop("_words")
     else:
@@ -131,7 +132,7 @@ def with_scores(df: DataFrame, text_col: str, lex: Lexicon, key_cols: list[str]
 
 
 def _joined_scores(df: DataFrame, text_col: str, lex: Lexicon, key_cols: list[str]) -> DataFrame:
-    words = df.select(*key_cols, F.explode(F.array(letter_runs(F.col(text_col)))).alias("_w"))
+    words = with_computed(df.select(*key_cols, text_col), "_w", letter_runs(F.col(text_col))).drop(text_col)
     previous = F.transform("_w", lambda w, i: F.get(F.col("_w"), i - 1))
     pairs = words.select(*key_cols, F.explode(F.arrays_zip(F.col("_w").alias("word"),
                                                            previous.alias("prev"))).alias("_z"))

@@ -17,6 +17,7 @@ from moodlens.functions.classes import tally_columns
 from moodlens.functions.text import cleanse, letters_only, split_lines, tokenize
 from moodlens.functions.timefmt import DEFAULT_FORMAT, cutoff_slots, format_time
 from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS, before_date, holds_term, lang_in
+from moodlens.operators.compute import with_computed
 from moodlens.operators.lexicon import load_lexicon, with_scores
 from moodlens.operators.statuses import (canonical_matching, canonical_statuses, history_text, id_below, is_digits,
                                          non_empty, numeric_order, stream_text)
@@ -352,8 +353,8 @@ FROM canon
 def duplicate_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of statuses sharing the same cleansed, lower-cased text (copies, bulk promotions)."""
     canon = canonical_statuses(_statuses(spark, data_dir), ["created_at", "user_id", "full_text", "retweeted_status"])
-    df = canon.select("id_str", "user_id", "created_at",
-                      F.lower(cleanse(history_text())).alias("clean")).where(non_empty(F.col("clean")))
+    df = with_computed(canon, "clean", F.lower(cleanse(history_text())))
+    df = df.select("id_str", "user_id", "created_at", "clean").where(non_empty(F.col("clean")))
     agg = df.groupBy("clean").agg(
         F.count("*").alias("posts"),
         F.count_distinct("user_id").alias("users"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.classes import sign_to_class
 from moodlens.functions.text import letters_only
 from moodlens.operators.lexicon import load_lexicon, with_scores
+from moodlens.operators.compute import with_computed
 from moodlens.operators.numbering import dense_index
 from moodlens.operators.snapshots import read_latest, write_snapshot
 from moodlens.plans.sql_parts import lexicon_scores
@@ -135,8 +136,8 @@ GROUP BY ALL
 def training_records(cells: DataFrame, lex) -> DataFrame:
     """Weakly labelled records from current content:tweet cells: id, polarity (labeller codes), text, json."""
     posts = current_cells(cells).where((F.col("family") == "content") & (F.col("qualifier") == "tweet"))
-    clean = posts.select(F.col("row_key").alias("id"), letters_only(F.col("value")).alias("text")) \
-        .where(F.col("text") != F.lit(""))
+    clean = with_computed(posts.select(F.col("row_key").alias("id"), "value"), "text",
+                          letters_only(F.col("value"))).drop("value").where(F.col("text") != F.lit(""))
     scored = with_scores(clean, "text", lex, key_cols=["id"])
     rec = scored.select("id", sign_to_class(F.col("sum_milli"), "positive_first").alias("polarity"), "text")
     return rec.withColumn("json", F.to_json(F.struct("id", "polarity", "text")))

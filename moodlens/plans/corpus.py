@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import is_blank, split_lines, split_spaces, trim_unicode
+from moodlens.operators.compute import with_computed
 from moodlens.operators.numbering import dense_index
 from moodlens.operators.snapshots import read_latest, write_snapshot
 from moodlens.session import run_dir
@@ -18,9 +19,9 @@ CELL_SCHEMA = "row_key string, family string, qualifier string, value string"
 def numbered_corpus_lines(corpus: DataFrame) -> DataFrame:
     """Non-blank trimmed lines of the shards numbered 0, 1, 2, ... in (file_name, line_no, position) order."""
     lines = (corpus.where(F.col("value").isNotNull())
-             .select("file_name", "line_no", F.posexplode(split_lines(F.col("value"))).alias("pos", "raw"))
-             .select("file_name", "line_no", "pos", trim_unicode(F.col("raw")).alias("text"))
-             .where(F.col("text") != F.lit("")))
+             .select("file_name", "line_no", F.posexplode(split_lines(F.col("value"))).alias("pos", "raw")))
+    lines = with_computed(lines, "text", trim_unicode(F.col("raw")))
+    lines = lines.select("file_name", "line_no", "pos", "text").where(F.col("text") != F.lit(""))
     numbered = dense_index(lines, ["file_name", "line_no", "pos"], "id")
     return numbered.select("id", "text")
 

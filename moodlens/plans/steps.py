@@ -17,6 +17,7 @@ from moodlens.functions import text as T
 from moodlens.functions.classes import SCHEMES, class_name, recode, sign_to_class
 from moodlens.functions.timefmt import window_start
 from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS, before_date, holds_term, lang_in
+from moodlens.operators.compute import with_computed
 from moodlens.operators.lexicon import load_lexicon, with_scores
 from moodlens.operators.lines import post_lines, topic_statuses
 from moodlens.operators.snapshots import read_latest, write_snapshot
@@ -128,8 +129,9 @@ def filter_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus lines (values split at line feeds) trimmed, with blank ones dropped."""
     lines = (read_table(spark, data_dir, "corpus_lines").where(F.col("value").isNotNull())
              .select("file_name", "line_no", F.posexplode(T.split_lines(F.col("value"))).alias("pos", "raw")))
-    return (lines.select("file_name", "line_no", F.col("pos").cast("int").alias("pos"),
-                         T.trim_unicode(F.col("raw")).alias("text")).where(F.col("text") != ""))
+    trimmed = with_computed(lines, "text", T.trim_unicode(F.col("raw")))
+    return (trimmed.select("file_name", "line_no", F.col("pos").cast("int").alias("pos"), "text")
+            .where(F.col("text") != ""))
 
 
 FILTER_BLANK_SQL = r"""
@@ -153,7 +155,8 @@ def filter_empty_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current post cells whose letters-only text is not empty (the others would give empty records)."""
     cur = current_cells(read_table(spark, data_dir, "tweet_cells"))
     posts = cur.where((F.col("family") == "content") & (F.col("qualifier") == "tweet"))
-    return posts.select("row_key", T.letters_only(F.col("value")).alias("clean")).where(F.col("clean") != "")
+    clean = with_computed(posts.select("row_key", "value"), "clean", T.letters_only(F.col("value")))
+    return clean.select("row_key", "clean").where(F.col("clean") != "")
 
 
 FILTER_EMPTY_CLEAN_SQL = r"""

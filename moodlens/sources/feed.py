@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import is_blank
+from moodlens.operators.compute import with_computed
 from moodlens.functions.timefmt import parse_feed_time
 
 # Declared fields of a status message: output name, JSON path, Spark type.
@@ -45,7 +46,7 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     # The parse sits behind a one-element explode: filters on its fields cannot
     # be pushed below a generator, so the JSON is parsed once per line instead
     # of once per field reference.
-    df = feed.select("*", F.explode(F.array(F.try_parse_json(F.col("value")))).alias("_v"))
+    df = with_computed(feed, "_v", F.try_parse_json(F.col("value")))
     v = F.col("_v")
     has_id = _is_string(v, "$.id_str")
     has_text = _is_string(v, "$.text") | _is_string(v, "$.extended_tweet.full_text")
