@@ -26,6 +26,10 @@ def canonical_statuses(statuses: DataFrame, columns: Sequence[str] | None = None
     wanted = list(columns) if columns else [c for c in ALL_COLUMNS if c != "id_str"]
     rest = [c for c in ALL_COLUMNS if c not in ORDER_COLUMNS and c != "id_str"]
     order = ORDER_COLUMNS + [c for c in rest if c in wanted or not columns]
+    if columns and set(wanted) <= {"retrieved_at", "created_at"}:
+        # The canonical copy's first two keys are the minimum over those keys alone, so
+        # the text columns that only break later ties need not be shuffled.
+        order = ["retrieved_at", "created_at"]
     picked = (statuses.where(F.col("id_str").isNotNull())
               .groupBy("id_str").agg(F.min(F.struct(*order)).alias("_c")))
     return picked.select("id_str", *[F.col(f"_c.{c}").alias(c) for c in wanted if c != "id_str"])
