@@ -10,23 +10,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions import text as T
 from moodlens.functions.classes import SCHEMES, class_name, recode, sign_to_class
-from moodlens.functions.timefmt import window_start
 from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS, before_date, holds_term, lang_in
 from moodlens.operators.compute import with_computed
 from moodlens.operators.lexicon import load_lexicon, with_scores
 from moodlens.operators.lines import post_lines, topic_statuses
 from moodlens.operators.snapshots import read_latest, write_snapshot
-from moodlens.operators.statuses import canonical_statuses, history_text, is_digits, non_empty, numeric_order
+from moodlens.operators.statuses import canonical_statuses, history_text, non_empty
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.cells import CELL_SCHEMA, current_cells
 from moodlens.plans.collect import newest, shard_columns, selection
 from moodlens.plans.corpus import numbered_corpus_lines
-from moodlens.plans.sql_parts import CANONICAL_STATUSES, CLEANSE, FEED_TOPIC_LINES, HISTORY_TEXT
+from moodlens.plans.sql_parts import CANONICAL_STATUSES, FEED_TOPIC_LINES, HISTORY_TEXT
 from moodlens.plans.windows import first_lines_per_window
 from moodlens.session import run_dir
 from moodlens.sources.records import decode_training_cells, eval_results

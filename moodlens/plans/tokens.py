@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import tokenize
-from moodlens.operators.lexicon import load_lexicon, with_scores
 from moodlens.operators.statuses import canonical_statuses, history_text, non_empty
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.archive import _HISTORY_CANON, scored_statuses, tokens_sql
