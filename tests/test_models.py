@@ -48,3 +48,13 @@ def test_majority_ties_go_low(spark):
     df = spark.createDataFrame([([0, 1, 2],), ([2, 1, 1],), ([2, 2, 0],), ([1, 1, 1],)], "votes array<int>")
     got = [r[0] for r in df.select(fr.majority(F.col("votes"))).collect()]
     assert got == [0, 1, 2, 1]
+
+
+def test_word_vectors_cover_frequent_tokens(spark, sf001):
+    import math
+    out = model_jobs.train_word_vectors(spark, sf001, num_partitions=2)
+    got = {r.word: r.vector for r in out.collect()}
+    counts = (model_jobs.corpus_sentences(spark, sf001).select(F.explode("tokens").alias("w"))
+              .groupBy("w").count().where("count >= 5"))
+    assert set(got) == {r.w for r in counts.collect()}
+    assert all(len(v) == 10 and all(math.isfinite(x) for x in v) for v in got.values())
