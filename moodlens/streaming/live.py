@@ -158,6 +158,19 @@ def _live(spark: SparkSession, data_dir: str, out_dir: str | None, interval: str
     return out
 
 
+def start_live_tally(spark: SparkSession, data_dir: str, out_dir: str, interval: str = "10 seconds",
+                     source: str | None = None):
+    """Start the live tally as a continuously running query and return its StreamingQuery.
+
+    Counts so far are read with read_tally(spark, f"{out_dir}/output"); stop the
+    query with .stop(). Starting again with the same out_dir resumes from the
+    checkpoint.
+    """
+    stream = feed_stream(spark, source) if source else table_stream(spark, data_dir)
+    return run_live_tally(spark, stream, load_lexicon(spark, data_dir), f"{out_dir}/output",
+                          f"{out_dir}/checkpoint", interval)
+
+
 def live_window_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           interval: str | None = None, source: str | None = None) -> DataFrame:
     """Run the live tally over the feed and return the per-window class counts.
