@@ -92,12 +92,13 @@ def describe_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{trained_bundle(spark, data_dir)}/trees")
 
 
-def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Majority-vote classes of the archive's document vectors; NULL vectors give NULL votes and label."""
+def predict_batch(spark: SparkSession, data_dir: str, rule: str = "majority") -> DataFrame:
+    """Classes of the archive's document vectors by majority of tree votes (or, with
+    rule="average", by mean tree probability); NULL vectors give NULL votes and label."""
     from moodlens.plans.vector_jobs import document_vectors
     model, _, _ = fr.load_bundle(spark, trained_bundle(spark, data_dir))
     docs = document_vectors(spark, data_dir)
-    return fr.vote_or_null(model, docs, "vector").select("id_str", "votes", "label")
+    return fr.vote_or_null(model, docs, "vector", rule).select("id_str", "votes", "label")
 
 
 def _evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:

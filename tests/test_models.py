@@ -58,3 +58,11 @@ def test_word_vectors_cover_frequent_tokens(spark, sf001):
               .groupBy("w").count().where("count >= 5"))
     assert set(got) == {r.w for r in counts.collect()}
     assert all(len(v) == 10 and all(math.isfinite(x) for x in v) for v in got.values())
+
+
+def test_average_rule_matches_spark_prediction(spark, run):
+    from pyspark.ml.functions import array_to_vector
+    avg = fr.average(run.model, run.features).select("row_key", F.col("label").alias("a"))
+    spark_pred = run.model.transform(run.features.withColumn("features", array_to_vector("features"))) \
+        .select("row_key", F.col("prediction").cast("int").alias("p"))
+    assert avg.join(spark_pred, "row_key").where(F.col("a") != F.col("p")).count() == 0
