@@ -92,3 +92,29 @@ def canonical_matching(statuses: DataFrame, may_match: Column, columns: Sequence
     if has_at_most(ids, CANDIDATE_ID_LIMIT):
         statuses = statuses.join(F.broadcast(ids), "id_str", "left_semi")
     return canonical_statuses(statuses, columns)
+
+
+def canonical_archive(spark, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The canonical statuses of a data folder, deduplicated once per session and reused.
+
+    The first call shuffles the archive by id_str and writes one row per status
+    to a fresh folder below the shared checkpoint folder; every later call in
+    the session reads that table (only the columns it needs), so the jobs over
+    the archive share a single dedupe shuffle. The memo is keyed by the raw
+    table's file listing, so files added to the folder later in the session
+    lead to a fresh dedupe instead of a stale table.
+    """
+    from moodlens.operators.memo import remember
+    from moodlens.session import run_dir
+    from moodlens.sources.tables import STATUSES, read_table
+
+    raw = read_table(spark, data_dir, "statuses")
+
+    def build() -> str:
+        path = run_dir(spark, "canonical_statuses")
+        canonical_statuses(raw).select(*ALL_COLUMNS).write.mode("errorifexists").parquet(path)
+        return path
+
+    path = remember(spark, ("canonical_statuses", data_dir, tuple(sorted(raw.inputFiles()))), build)
+    df = spark.read.schema(STATUSES).parquet(path)
+    return df if columns is None else df.select("id_str", *[c for c in columns if c != "id_str"])

@@ -19,7 +19,7 @@ from moodlens.functions.timefmt import DEFAULT_FORMAT, cutoff_slots, format_time
 from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS, before_date, holds_term, lang_in
 from moodlens.operators.compute import with_computed
 from moodlens.operators.lexicon import load_lexicon, with_scores
-from moodlens.operators.statuses import (canonical_matching, canonical_statuses, history_text, id_below, is_digits,
+from moodlens.operators.statuses import (canonical_archive, canonical_matching, history_text, id_below, is_digits,
                                          non_empty, numeric_order, stream_text)
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.sql_parts import CANONICAL_STATUSES, CLEANSE, HISTORY_TEXT, TOPIC_KOVRA, lexicon_scores
@@ -96,7 +96,7 @@ WHERE text IS NOT NULL AND text <> '' AND {TOPIC_KOVRA.format(text='text')} AND
 
 def filter_resume(spark: SparkSession, data_dir: str, last_id: str | None = None) -> DataFrame:
     """Statuses strictly below the last stored id (numeric order), to resume a newest-first collection."""
-    canon = canonical_statuses(_statuses(spark, data_dir), ["created_at"])
+    canon = canonical_archive(spark, data_dir, ["created_at"])
     cond = is_digits(F.col("id_str"))
     if last_id is not None:
         cond = cond & id_below(F.col("id_str"), last_id)
@@ -190,8 +190,7 @@ FROM (SELECT id_str, string_split(full_text, chr(10)) AS parts FROM statuses WHE
 
 def scored_statuses(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     """Canonical statuses with non-empty history text, scored with the lexicon."""
-    canon = canonical_statuses(_statuses(spark, data_dir),
-                               sorted(set(["full_text", "retweeted_status", *extra])))
+    canon = canonical_archive(spark, data_dir, sorted(set(["full_text", "retweeted_status", *extra])))
     df = canon.withColumn("text", history_text()).where(non_empty(F.col("text")))
     return with_scores(df, "text", load_lexicon(spark, data_dir), key_cols=["id_str"])
 
@@ -251,8 +250,7 @@ def user_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Grouping by user is partially aggregated, so a bulk account holding a large
     share of the archive is combined on the map side.
     """
-    canon = canonical_statuses(_statuses(spark, data_dir),
-                               ["created_at", "user_id", "screen_name", "full_text", "retweeted_status"])
+    canon = canonical_archive(spark, data_dir, ["created_at", "user_id", "screen_name", "full_text", "retweeted_status"])
     canon = canon.where(F.col("user_id").isNotNull()).withColumn("text", history_text())
     lex = load_lexicon(spark, data_dir)
     scored = with_scores(canon, "text", lex, key_cols=["id_str"])
@@ -284,7 +282,7 @@ GROUP BY 1
 
 def dedupe_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per status id: the earliest fetch, ties broken by created_at, text, full_text."""
-    return canonical_statuses(_statuses(spark, data_dir)).select(
+    return canonical_archive(spark, data_dir).select(
         "id_str", "created_at", "user_id", "screen_name", "user_location", "lang", "text", "full_text",
         "extended_tweet", "retweeted_status", "retrieved_at")
 
@@ -298,7 +296,7 @@ SELECT id_str, created_at, user_id, screen_name, user_location, lang, text, full
 
 def late_arrival_report(spark: SparkSession, data_dir: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
     """Per creation day: statuses, those collected later than `lateness`, the worst delay, early fetches."""
-    df = canonical_statuses(_statuses(spark, data_dir), ["created_at", "retrieved_at"])
+    df = canonical_archive(spark, data_dir, ["created_at", "retrieved_at"])
     df = df.where(F.col("created_at").isNotNull() & F.col("retrieved_at").isNotNull())
     delay_us = F.unix_micros("retrieved_at") - F.unix_micros("created_at")
     df = df.select(F.to_date("created_at").alias("day"), delay_us.alias("d"))
@@ -322,7 +320,7 @@ FROM canon WHERE created_at IS NOT NULL AND retrieved_at IS NOT NULL GROUP BY 1
 
 def format_epoch(spark: SparkSession, data_dir: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Creation time of each status rendered as text in UTC, fractions dropped."""
-    canon = canonical_statuses(_statuses(spark, data_dir), ["created_at"])
+    canon = canonical_archive(spark, data_dir, ["created_at"])
     return canon.select("id_str", format_time(F.col("created_at"), fmt).alias("created_text"))
 
 
@@ -334,7 +332,7 @@ SELECT id_str, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_text FROM ca
 
 def collection_cutoffs(spark: SparkSession, data_dir: str, as_of: str | dt.date = "2026-03-03") -> DataFrame:
     """The earliest of three collection slots (4 days back, 2 days back, none) admitting each status."""
-    canon = canonical_statuses(_statuses(spark, data_dir), ["created_at"])
+    canon = canonical_archive(spark, data_dir, ["created_at"])
     slot, until = cutoff_slots(F.col("created_at"), as_of)
     return canon.select("id_str", slot.alias("slot"), until.alias("until"))
 
@@ -352,7 +350,7 @@ FROM canon
 
 def duplicate_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of statuses sharing the same cleansed, lower-cased text (copies, bulk promotions)."""
-    canon = canonical_statuses(_statuses(spark, data_dir), ["created_at", "user_id", "full_text", "retweeted_status"])
+    canon = canonical_archive(spark, data_dir, ["created_at", "user_id", "full_text", "retweeted_status"])
     df = with_computed(canon, "clean", F.lower(cleanse(history_text())))
     df = df.select("id_str", "user_id", "created_at", "clean").where(non_empty(F.col("clean")))
     agg = df.groupBy("clean").agg(

@@ -20,7 +20,7 @@ from moodlens.operators.compute import with_computed
 from moodlens.operators.lexicon import load_lexicon, with_scores
 from moodlens.operators.lines import post_lines, topic_statuses
 from moodlens.operators.snapshots import read_latest, write_snapshot
-from moodlens.operators.statuses import canonical_statuses, history_text, non_empty
+from moodlens.operators.statuses import canonical_archive, history_text, non_empty
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.cells import CELL_SCHEMA, current_cells
 from moodlens.plans.collect import newest, shard_columns, selection
@@ -233,7 +233,7 @@ SELECT id_str, ((rank - 1) // 1000 + 1)::INT AS shard, ((rank - 1) % 1000)::INT
 
 def polarity_to_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived status's lexicon sum mapped to a class in every coding scheme (only 0 is neutral)."""
-    canon = canonical_statuses(_statuses(spark, data_dir), ["full_text", "retweeted_status"])
+    canon = canonical_archive(spark, data_dir, ["full_text", "retweeted_status"])
     df = canon.withColumn("text", history_text()).where(non_empty(F.col("text")))
     scored = with_scores(df, "text", load_lexicon(spark, data_dir), key_cols=["id_str"])
     return scored.select("id_str", "sum_milli", *[sign_to_class(F.col("sum_milli"), s).alias(s) for s in SCHEMES])

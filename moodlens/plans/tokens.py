@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import tokenize
-from moodlens.operators.statuses import canonical_statuses, history_text, non_empty
+from moodlens.operators.statuses import canonical_archive, history_text, non_empty
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.archive import _HISTORY_CANON, scored_statuses, tokens_sql
 from moodlens.session import run_dir
@@ -45,7 +45,7 @@ WHERE rank <= 20
 
 def _archive_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = load_stop_words(spark, data_dir)
-    canon = canonical_statuses(read_table(spark, data_dir, "statuses"), ["full_text", "retweeted_status"])
+    canon = canonical_archive(spark, data_dir, ["full_text", "retweeted_status"])
     text = history_text()
     return canon.select(F.explode(tokenize(F.when(non_empty(text), text), stops)).alias("token"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import tokenize
-from moodlens.operators.statuses import canonical_statuses
+from moodlens.operators.statuses import canonical_archive
 from moodlens.operators.vectors import (cosine_top_k, document_vectors_of, join_vectors, token_occurrences,
                                         validate_vectors, vector_table)
 from moodlens.operators.vocab import load_stop_words
@@ -39,7 +39,7 @@ WHERE word IS NOT NULL AND k = 1 AND vector IS NOT NULL AND len(vector) = (SELEC
 
 def _status_tokens(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
     stops = load_stop_words(spark, data_dir)
-    canon = canonical_statuses(read_table(spark, data_dir, "statuses"), ["full_text", *(extra or [])])
+    canon = canonical_archive(spark, data_dir, ["full_text", *(extra or [])])
     return canon.select("id_str", *(extra or []), tokenize(F.col("full_text"), stops).alias("tokens"))
 
 

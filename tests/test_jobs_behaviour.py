@@ -79,3 +79,19 @@ def test_index_tsv_round_trip(spark, sf0001):
     parsed = sorted((int(r.p[0]), r.p[1]) for r in back.collect())
     assert parsed == rows
     assert [r[0] for r in rows] == list(range(len(rows)))
+
+
+def test_shared_canonical_archive_follows_new_files(spark, sf0001):
+    from moodlens.operators.statuses import canonical_archive, canonical_statuses
+    from moodlens.sources.tables import read_table
+    folder = run_dir(spark, "canonical-archive-test")
+    raw = read_table(spark, sf0001, "statuses")
+    raw.write.parquet(f"{folder}/statuses.parquet")
+    first = canonical_archive(spark, folder)
+    assert sorted(first.collect()) == sorted(canonical_statuses(raw).collect())
+    # A status with an id unseen in the archive, appended as a new file of the same table.
+    extra = raw.limit(1).withColumn("id_str", F.lit("99999999999999999999"))
+    extra.write.mode("append").parquet(f"{folder}/statuses.parquet")
+    again = canonical_archive(spark, folder, ["created_at"])
+    assert again.count() == first.count() + 1
+    assert again.where(F.col("id_str") == "99999999999999999999").count() == 1

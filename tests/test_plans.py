@@ -28,10 +28,11 @@ def test_lexicon_job_has_no_single_partition_window(spark, sf001):
 
 
 def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
-    # Repeated ids, a bulk account, a busy window and rewritten cells all aggregate partially
-    # on the map side, below the exchange that moves them.
+    # Repeated ids (the archive dedupe), a bulk account, a busy window and rewritten cells all
+    # aggregate partially on the map side, below the exchange that moves them.
     from moodlens.sources.tables import read_table
-    cases = [(archive.dedupe_statuses(spark, sf001), "partial_min"),
+    from moodlens.operators.statuses import canonical_statuses
+    cases = [(canonical_statuses(read_table(spark, sf001, "statuses")), "partial_min"),
              (archive.user_sentiment_profile(spark, sf001), "partial_count"),
              (windows.sentiment_by_window(spark, sf001), "partial_count"),
              (cells.current_cells(read_table(spark, sf001, "tweet_cells")), "partial_max")]
