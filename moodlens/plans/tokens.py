@@ -13,7 +13,6 @@ from moodlens.operators.statuses import canonical_archive, history_text, non_emp
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.archive import _HISTORY_CANON, scored_statuses, tokens_sql
 from moodlens.session import run_dir
-from moodlens.sources.tables import read_table
 
 
 def top_tokens_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -1,7 +1,5 @@
 """Lexicon scoring: hand-computed scores and agreement of the inline and joined forms."""
 
-from pyspark.sql import functions as F
-
 from moodlens.operators.lexicon import lexicon_from_tables, with_scores
 from moodlens.plans import archive
 

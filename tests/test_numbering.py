@@ -1,7 +1,6 @@
 """Gap-free numbering and key ranges: independent of partitioning, hot keys included."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from moodlens.operators.numbering import dense_index
 from moodlens.plans.cells import range_plan

@@ -1,7 +1,5 @@
 """Live jobs: stream equals batch over several micro-batches, across a restart and a replayed batch."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from moodlens.operators.lexicon import load_lexicon
