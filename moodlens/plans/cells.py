@@ -147,9 +147,15 @@ def build_training_set(spark: SparkSession, data_dir: str, table_dir: str | None
     """Label the raw table's posts with the lexicon and store them at trainset:json.
 
     Every record is written in one distributed write (a new snapshot of the
-    training table); empty records are dropped rather than stored empty.
+    training table); empty records are dropped rather than stored empty. The
+    records are computed once and written below the shared folder; both the
+    snapshot and the returned table read that copy, so nothing stays cached
+    and a lost executor costs no recomputation of the labelling.
     """
-    records = training_records(read_table(spark, data_dir, "tweet_cells"), load_lexicon(spark, data_dir)).persist()
+    fresh = training_records(read_table(spark, data_dir, "tweet_cells"), load_lexicon(spark, data_dir))
+    staged = run_dir(spark, "trainset_records")
+    fresh.write.mode("errorifexists").parquet(staged)
+    records = spark.read.schema(fresh.schema).parquet(staged)
     root = table_dir or run_dir(spark, "trainset")
     cells = records.select(F.col("id").alias("row_key"), F.lit("trainset").alias("family"),
                            F.lit("json").alias("qualifier"), F.col("json").alias("value"))

@@ -50,6 +50,7 @@ class ShardCollector:
         progress = spark.createDataFrame(
             [(total, total // self.nums_line, total % self.nums_line, last)], PROGRESS_SCHEMA)
         write_batch(progress, f"{self.root}/progress", batch_id)
+        rows.unpersist()
 
 
 def collect_stream(spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_TERMS,
