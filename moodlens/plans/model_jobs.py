@@ -42,7 +42,12 @@ class ForestRun:
     def __init__(self, spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED, bundle_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.features = labelled_features(spark, data_dir).cache()
+        # Features are written once below the shared folder and read back: the fit, the
+        # evaluations and the returned tables all read that copy, and nothing stays cached.
+        fresh = labelled_features(spark, data_dir)
+        staged = run_dir(spark, "forest_features")
+        fresh.write.mode("errorifexists").parquet(staged)
+        self.features = spark.read.schema(fresh.schema).parquet(staged)
         self.model = fr.fit_forest(self.features, seed)
         self.path = bundle_dir or run_dir(spark, "forest")
         fr.save_bundle(spark, self.model, vector_table(spark, data_dir), self.path,
