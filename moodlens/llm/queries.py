@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import mixture, record_files, token_counts
+from moodlens.llm import mixture, quality, record_files, token_counts
 from moodlens.session import run_dir, shared_dir
 
 
@@ -40,3 +40,11 @@ def token_records(spark: SparkSession, folder: str, tokenizers: str | None = Non
     out = run_dir(spark, "token_records")
     record_files.write_records(_read(spark, folder, "documents"), out, _vocabulary("byte_bpe_50k.json", tokenizers))
     return record_files.read_records(spark, out)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, with the statistics they were judged by."""
+    shared_dir(spark)
+    stats = quality.add_stats(_read(spark, folder, "documents"), keep=["doc_id", "lang", "source"]).checkpoint()
+    return quality.judge(stats, quality.fit_groups(stats)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")

@@ -53,19 +53,20 @@ class Words:
     def per_row(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        out = np.empty(len(self.starts), np.uint64)
+    def hashes(self, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of other ascending spans of the bytes."""
+        first, last = (self.starts, self.ends) if starts is None else (starts, ends)
+        out = np.empty(len(first), np.uint64)
         data = np.frombuffer(self.data, np.uint8)
         lo = 0
-        while lo < len(self.starts):
-            hi = max(lo + 1, int(np.searchsorted(self.ends, self.starts[lo] + 1_000_000)))
-            base, end = self.starts[lo], self.ends[hi - 1]
+        while lo < len(first):
+            hi = max(lo + 1, int(np.searchsorted(last, first[lo] + 1_000_000)))
+            base, end = first[lo], last[hi - 1]
             power, inverse = _powers(1 << int(end - base).bit_length())
             total = np.zeros(end - base + 1, np.uint64)
             np.cumsum(_BYTE_VALUES[data[base:end]] * power[:end - base], out=total[1:])
-            starts = self.starts[lo:hi] - base
-            out[lo:hi] = mix((total[self.ends[lo:hi] - base] - total[starts]) * inverse[starts])
+            at = first[lo:hi] - base
+            out[lo:hi] = mix((total[last[lo:hi] - base] - total[at]) * inverse[at])
             lo = hi
         return out
 
