@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import mixture, quality, record_files, token_counts
+from moodlens.llm import html_text, mixture, quality, record_files, token_counts
 from moodlens.session import run_dir, shared_dir
 
 
@@ -48,3 +48,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     stats = quality.add_stats(_read(spark, folder, "documents"), keep=["doc_id", "lang", "source"]).checkpoint()
     return quality.judge(stats, quality.fit_groups(stats)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(_read(spark, folder, "pages"), keep=["page_id", "url"])
