@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import html_text, mixture, quality, record_files, token_counts
+from moodlens.llm import html_text, mixture, quality, record_files, token_counts, toxicity
 from moodlens.session import run_dir, shared_dir
 
 
@@ -53,3 +53,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(_read(spark, folder, "pages"), keep=["page_id", "url"])
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; one document in four, by a hash of its id, is held out from learning."""
+    shared_dir(spark)
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    docs = _read(spark, folder, "documents")
+    labels = _read(spark, folder, "labels").where(part != 2).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "score", "predicted")
