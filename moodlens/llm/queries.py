@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import html_text, mixture, quality, record_files, token_counts, toxicity
+from moodlens.llm import html_text, licenses, mixture, quality, record_files, token_counts, toxicity
 from moodlens.session import run_dir, shared_dir
 
 
@@ -64,3 +64,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document."""
+    return licenses.scan_licenses(_read(spark, folder, "documents"), keep=["doc_id"])
