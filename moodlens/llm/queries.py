@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import html_text, licenses, mixture, quality, record_files, token_counts, toxicity
+from moodlens.llm import html_text, licenses, mixture, phrases, quality, record_files, token_counts, toxicity
 from moodlens.session import run_dir, shared_dir
 
 
@@ -69,3 +69,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in every document."""
     return licenses.scan_licenses(_read(spark, folder, "documents"), keep=["doc_id"])
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which."""
+    found = phrases.find_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("found_items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "found_items"), 256).alias("items_sha256"), "contaminated")
