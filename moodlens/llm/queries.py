@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import html_text, licenses, mixture, phrases, quality, record_files, token_counts, toxicity
+from moodlens.llm import html_text, licenses, mixture, near_duplicates, phrases, quality, record_files, token_counts, toxicity
 from moodlens.session import run_dir, shared_dir
 
 
@@ -76,3 +76,9 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     found = phrases.find_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), keep=["doc_id"])
     return found.select("doc_id", "n_words", "n_hit", F.size("found_items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "found_items"), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    shared_dir(spark)
+    return near_duplicates.link_documents(_read(spark, folder, "documents"))
