@@ -128,7 +128,9 @@ def count_corpus(docs: DataFrame, ranges: int) -> DataFrame:
         words = totals[0][keys[starts] & np.uint64(1) == 0]
         rows = [(None, int((words > 0).sum()), int(words.sum()), None, None, None)]
         totals = np.repeat(totals, np.diff(np.append(starts, len(keys))), axis=1)
-        news = np.flatnonzero((totals != counts).any(axis=0))
+        # Deleted texts are looked at without the rest of their block, so they need its counts too.
+        apart = (counts[1] > 0) & (counts[0] > counts[1])
+        news = np.flatnonzero((totals != counts).any(axis=0) | apart)
         news = news[np.argsort(block[news], kind="stable")]
         for one in np.split(news, np.flatnonzero(np.diff(block[news])) + 1):
             if len(one):

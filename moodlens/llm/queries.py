@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import html_text, licenses, mixture, near_duplicates, phrases, quality, record_files, token_counts, toxicity
+from moodlens.llm import (html_text, interpolation, licenses, mixture, near_duplicates, phrases, quality, record_files,
+                          token_counts, toxicity)
 from moodlens.session import run_dir, shared_dir
 
 
@@ -82,3 +83,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     shared_dir(spark)
     return near_duplicates.link_documents(_read(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document; one document in seven, by a hash of its id, is held out from learning."""
+    shared_dir(spark)
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7))
+    role = (F.when(part == 2, interpolation.HELD_OUT).when(part == 3, interpolation.DELETED).otherwise(interpolation.TRAINED))
+    return interpolation.score_texts(_read(spark, folder, "documents"), role).select(
+        "doc_id", (F.col("role") == interpolation.HELD_OUT).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
