@@ -53,6 +53,25 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, first, np.where(np.diff(first) > 0, nodes | np.uint64(1), np.uint64(0)).view(np.int64)
 
 
+def profiles(values: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """How many shingles each set has in each of 2**n equal ranges, one or two on average; at most 255."""
+    sizes = np.diff(first)
+    bits = np.frexp(np.maximum(sizes, 1))[1] - 1
+    starts = np.append(0, np.cumsum(1 << bits))
+    cells = (values >> np.repeat(52 - bits, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(starts[:-1], sizes)
+    counts = np.minimum(np.bincount(cells, minlength=starts[-1]), 255).astype(np.uint8).tobytes()
+    return [counts[a:b] for a, b in zip(starts[:-1], starts[1:])]
+
+
+def may_be_similar(a: bytes, b: bytes) -> bool:
+    """False only if the profiles prove that two sets differ in too many shingles."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    if x.max() == 255 or y.max() == 255:
+        return True
+    x, y = x.astype(np.int64), y.reshape(len(x), -1).sum(axis=1, dtype=np.int64)
+    return 7 * int(np.abs(x - y).sum()) <= int(x.sum() + y.sum())
+
+
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id reachable by links) of every document.
 
@@ -62,17 +81,17 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
 
     def describe(column: pa.Array) -> list[np.ndarray]:
-        _, first, nodes = shingle_sets(column)
-        return [nodes, np.diff(first)]
+        values, first, nodes = shingle_sets(column)
+        return [nodes, np.diff(first), pa.array(profiles(values, first), pa.binary())]
 
-    named = map_texts(docs, describe, "node long, n_shingles long", keep=["doc_id"]).checkpoint()
+    named = map_texts(docs, describe, "node long, n_shingles long, profile binary", keep=["doc_id"]).checkpoint()
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
     groups = _groups(docs, _widespread(docs), max(1, -(-total // 2 // GROUPED), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     groups = groups.checkpoint()
 
     # First round: each member of a signature against the signature's first.
     stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, 2 ** 31 - 1)).alias("b")).distinct()
-    links = _verified(docs, stars).checkpoint()
+    links = _verified(docs, named, stars).checkpoint()
     found = components(links).checkpoint()
 
     # Second round: what is still apart although a signature is shared.
@@ -84,7 +103,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "x.component < y.component AND 4 * x.n >= 3 * y.n AND 4 * y.n >= 3 * x.n").select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().join(
         stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = _verified(docs, pairs.checkpoint()).checkpoint()
+    more = _verified(docs, named, pairs).checkpoint()
     if not more.isEmpty():
         found = components(links.unionByName(more)).checkpoint()
 
@@ -220,8 +239,20 @@ def _groups(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], buckets: int
     return packed.groupBy("bucket").applyInArrow(gather, "group long, members array<long>")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar, by their whole shingle sets."""
+def _verified(docs: DataFrame, named: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar, by their whole shingle sets.
+
+    Profiles, a byte or less for each shingle, first rule out pairs that share but a passage.
+    """
+    def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [may_be_similar(x, y) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+
+    known = named.groupBy("node").agg(F.first("profile").alias("profile"))
+    pairs = (pairs.join(known.select(F.col("node").alias("a"), F.col("profile").alias("of_a")), "a")
+             .join(known.select(F.col("node").alias("b"), F.col("profile").alias("of_b")), "b")
+             .select("a", "b", "of_a", "of_b").mapInArrow(rule_out, "a long, b long").checkpoint())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     # A filter of fixed size keeps most sets that no pair needs out of the shuffle.
     bits = np.zeros(1 << FILTER_BITS, bool)
