@@ -67,16 +67,27 @@ def _counts(column: pa.Array, roles: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray) -> tuple[int, bytes, bytes]:
-    """Ascending keys as steps of 4 bytes (8 if a step is wider), which shuffle at half their size."""
-    steps = np.diff(keys)
+    """Ascending keys as steps of 4 bytes (8 if a step is wider) and counts as single bytes.
+
+    A byte of 255 stands for a larger count, which follows behind the others.
+    """
+    steps, flat = np.diff(keys), counts.ravel()
     small = not len(steps) or int(steps.max()) < 1 << 32
-    return int(keys[0]), steps.astype(np.uint32 if small else np.uint64).tobytes(), counts.astype(np.uint64).T.tobytes()
+    return (int(keys[0]), steps.astype(np.uint32 if small else np.uint64).tobytes(),
+            np.minimum(flat, 255).astype(np.uint8).tobytes() + flat[flat >= 255].astype(np.uint64).tobytes())
 
 
 def _unpacked(start: int, steps: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
-    values = np.frombuffer(counts, np.uint64).reshape(-1, 2).T
-    wide = np.frombuffer(steps, np.uint32 if len(steps) == 4 * (values.shape[1] - 1) else np.uint64)
-    return np.cumsum(np.append(np.uint64(start), wide.astype(np.uint64)), dtype=np.uint64), values
+    # Every large count takes 8 bytes more: the steps' width that fits both lengths is the right one.
+    for width in (np.uint32, np.uint64):
+        n = len(steps) // np.dtype(width).itemsize + 1
+        values = np.frombuffer(counts, np.uint8, min(2 * n, len(counts))).astype(np.uint64)
+        large = np.flatnonzero(values == 255)
+        if len(counts) == 2 * n + 8 * len(large):
+            break
+    values[large] = np.frombuffer(counts, np.uint64, offset=2 * n)
+    keys = np.cumsum(np.append(np.uint64(start), np.frombuffer(steps, width).astype(np.uint64)), dtype=np.uint64)
+    return keys, values.reshape(2, n)
 
 
 def add_blocks(docs: DataFrame) -> DataFrame:
