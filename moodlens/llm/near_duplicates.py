@@ -98,10 +98,9 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     listed = groups.where(F.size("members") > 2).select("group", F.explode("members").alias("node"))
     placed = (listed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     apart = placed.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("group")
-    left = placed.join(apart, "group").join(named.groupBy("node").agg(F.first("n_shingles").alias("n")), "node").checkpoint()
-    pairs = left.alias("x").join(left.alias("y"), "group").where(
-        "x.component < y.component AND 4 * x.n >= 3 * y.n AND 4 * y.n >= 3 * x.n").select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().join(
+    left = placed.join(apart, "group").join(named.groupBy("node").agg(F.first("profile").alias("profile")), "node")
+    pairs = left.select("group", "node", "component", "profile").groupBy("group").applyInArrow(
+        _still_apart, "a long, b long").distinct().join(
         stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     more = _verified(docs, named, pairs).checkpoint()
     if not more.isEmpty():
@@ -115,6 +114,25 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _still_apart(table: pa.Table) -> pa.Table:
+    """The pairs of a group in different components that their profiles don't rule out, compared in blocks."""
+    node, component = table.column("node").to_numpy(), table.column("component").to_numpy()
+    counts = [np.frombuffer(p, np.uint8) for p in table.column("profile").to_pylist()]
+    width = min(64, min(map(len, counts)))
+    # A full cell may stand for more shingles: such a set is never ruled out.
+    open_end = np.array([c.max() == 255 for c in counts])
+    folded = np.stack([c.reshape(width, -1).sum(axis=1, dtype=np.int32) for c in counts])
+    sizes, found, step = folded.sum(axis=1), [], max(1, 4_000_000 // (width * len(node)))
+    for lo in range(0, len(node), step):
+        apart = np.abs(folded[lo:lo + step, None] - folded[None, lo:]).sum(axis=2)
+        near = 7 * apart <= sizes[lo:lo + step, None] + sizes[None, lo:]
+        near |= open_end[lo:lo + step, None] | open_end[None, lo:]
+        x, y = np.nonzero(near & (component[lo:lo + step, None] != component[None, lo:]))
+        found.append(np.stack([node[x + lo], node[y + lo]]))
+    a, b = np.sort(np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1), axis=0)
+    return pa.table({"a": a, "b": b})
+
+
 def _widespread(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that most often occur in several different texts of a slice, and how often."""
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
