@@ -108,7 +108,7 @@ def add_blocks(docs: DataFrame) -> DataFrame:
 
 
 def count_corpus(docs: DataFrame, ranges: int) -> DataFrame:
-    """For each block, the corpus totals of its keys where other blocks have some too.
+    """For each block, the corpus totals of its keys where other blocks have some too; again for its deleted texts.
 
     Rows with a null block hold the number of distinct trained words and of trained tokens of a range.
     """
@@ -140,16 +140,17 @@ def count_corpus(docs: DataFrame, ranges: int) -> DataFrame:
         rows = [(None, int((words > 0).sum()), int(words.sum()), None, None, None)]
         totals = np.repeat(totals, np.diff(np.append(starts, len(keys))), axis=1)
         # Deleted texts are looked at without the rest of their block, so they need its counts too.
-        apart = (counts[1] > 0) & (counts[0] > counts[1])
-        news = np.flatnonzero((totals != counts).any(axis=0) | apart)
-        news = news[np.argsort(block[news], kind="stable")]
-        for one in np.split(news, np.flatnonzero(np.diff(block[news])) + 1):
-            if len(one):
-                rows.append((int(block[one[0]]), None, None, *_packed(keys[one], totals[:, one])))
-        return pa.Table.from_batches([_batch(rows, ["block", "types", "trained", "start", "steps", "counts"])])
+        for deleted, wanted in ((0, totals[0] != counts[0]), (1, (counts[1] > 0) & (totals[0] > counts[1]))):
+            news = np.flatnonzero(wanted)
+            news = news[np.argsort(block[news], kind="stable")]
+            for one in np.split(news, np.flatnonzero(np.diff(block[news])) + 1):
+                if len(one):
+                    rows.append((int(block[one[0]]), deleted, None, None, *_packed(keys[one], totals[:, one] * [[1], [deleted]])))
+        rows[0] = (None, None, *rows[0][1:])
+        return pa.Table.from_batches([_batch(rows, ["block", "deleted", "types", "trained", "start", "steps", "counts"])])
 
     sent = docs.select("block", "role", "text").mapInArrow(send, "range long, block long, start long, steps binary, counts binary")
-    return sent.groupBy("range").applyInArrow(total, "block long, types long, trained long, start long, steps binary, counts binary")
+    return sent.groupBy("range").applyInArrow(total, "block long, deleted long, types long, trained long, start long, steps binary, counts binary")
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -217,8 +218,9 @@ def score_texts(docs: DataFrame, role: Column, key: str = "doc_id", text: str =
                  int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (4 * BLOCK_BYTES))
     totals = count_corpus(docs, ranges).checkpoint()
     types, trained = (int(x or 0) for x in totals.agg(F.sum("types"), F.sum("trained")).first())
-    totals = totals.where("block IS NOT NULL").select("block", "start", "steps", "counts")
-    weights = learn_weights(docs, totals, types, trained)
+    columns = ["block", "start", "steps", "counts"]
+    weights = learn_weights(docs, totals.where("deleted = 1").select(columns), types, trained)
+    totals = totals.where("deleted = 0").select(columns)
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
         names = ["doc_id", "role", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
