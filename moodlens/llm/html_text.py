@@ -43,6 +43,9 @@ MAIN = frozenset(["article", "main"])
 #: Elements that are text themselves and no region around it.
 TEXTUAL = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary tr".split())
 
+#: A page's last tag, when the page ends inside it.
+CUT_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+
 SIGMA = 1.0
 MOST_TEXT = 0.8
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
@@ -119,7 +122,7 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The text of a page's article, one line for each block."""
     page = Lines()
-    page.feed(html or "")
+    page.feed(CUT_OFF.sub("", html or ""))
     page.close()
     page.break_line()
     if not page.lines:
