@@ -58,7 +58,7 @@ def before_date(ts: Column, until: str | dt.date | None) -> Column:
 
 
 def is_decimal_id(id_str: Column) -> Column:
-    return F.coalesce(id_str.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(id_str.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def numeric_id(id_str: Column) -> Column:

@@ -53,7 +53,7 @@ def non_empty(c: Column) -> Column:
 
 
 def is_digits(id_str: Column) -> Column:
-    return F.coalesce(id_str.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(id_str.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def numeric_order(id_str: Column) -> Column:

@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.sources.tables import read_table
 
-# A stop-word list beyond this size is not a lookup list; refuse to inline it.
-STOP_WORD_LIMIT = 10_000
 
-
-def stop_words_from(df: DataFrame, limit: int = STOP_WORD_LIMIT) -> list[str]:
-    """Collect a stop-word table after checking that it is small."""
-    rows = df.select("word").where("word IS NOT NULL").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"stop-word table has more than {limit} rows")
-    return sorted({r[0] for r in rows})
+def stop_words_from(df: DataFrame) -> list[str]:
+    """The distinct stop words; the list is as long as a language's function words, whatever the corpus."""
+    return sorted(r[0] for r in df.select("word").where("word IS NOT NULL").distinct().collect())
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -136,7 +136,7 @@ def keyed_lines(indexed: DataFrame) -> DataFrame:
 
 def _scan_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     df = keyed_lines(read_table(spark, data_dir, "indexed_lines"))
-    valid_key = F.coalesce(F.col("key").rlike(r"^[0-9]+$"), F.lit(False)) & F.col("key").try_cast("bigint").isNotNull()
+    valid_key = F.coalesce(F.col("key").rlike(r"^[0-9]+\z"), F.lit(False)) & F.col("key").try_cast("bigint").isNotNull()
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.col("key").isNull(), F.lit("no_tab"))
               .when(~valid_key, F.lit("bad_key")))

@@ -289,8 +289,8 @@ def scan_text_lines(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or run_dir(spark, "text_shards")
     corpus = read_table(spark, data_dir, "corpus_lines").where(F.col("value").isNotNull())
     (corpus.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "value").write.mode("errorifexists").partitionBy("file_name").text(out))
-    return spark.read.text(out).select("file_name", "value")
+     .select("file_name", "value").write.mode("errorifexists").partitionBy("file_name").text(out, lineSep="\n"))
+    return spark.read.text(out, lineSep="\n").select("file_name", "value")
 
 
 def stream_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -47,6 +47,8 @@ class ShardCollector:
         write_shards(rows, f"{self.root}/shards/batch={batch_id}", "stream")
         total = stored + rows.count()
         last = rows.agg(F.max("line_id")).first()[0]
+        if last is None and prev is not None:
+            last = prev["last_line_id"]
         progress = spark.createDataFrame(
             [(total, total // self.nums_line, total % self.nums_line, last)], PROGRESS_SCHEMA)
         write_batch(progress, f"{self.root}/progress", batch_id)
