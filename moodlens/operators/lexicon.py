@@ -9,11 +9,12 @@ summation order can never flip a neutral text; the score is sum / hits / 1e6
 (0 without hits).
 
 Two forms compute the same thing:
-  * inline: the (bounded) lexicon becomes literal arrays inside a per-row
-    higher-order expression -- no shuffle at all, the right choice for the
-    small lookup lexicons and the only choice ahead of a streaming window;
-  * join: words are exploded and hash-joined to the lexicon tables, for
-    lexicons too large to inline.
+  * inline: the lexicon becomes literal arrays inside a per-row higher-order
+    expression -- no shuffle at all, and the only choice ahead of a streaming
+    window. Every job uses it, whatever the lexicon's length: a word list grows
+    with a language, not with the posts;
+  * join: words are exploded and hash-joined to the lexicon tables, for callers
+    that ask for it with `inline_limit`.
 """
 
 from __future__ import annotations
@@ -30,13 +31,11 @@ from moodlens.sources.tables import read_table
 
 CLAMP = 1_000_000
 NO_MODIFIER = 1000
-# Beyond this many entries a lexicon is joined rather than inlined.
-INLINE_LIMIT = 5000
 
 
 @dataclass
 class Lexicon:
-    """A polarity lexicon and its modifiers, inlined when small, as tables otherwise."""
+    """A polarity lexicon and its modifiers, as literals or as tables to join."""
 
     words: dict[str, int] | None = None
     modifiers: dict[str, int] | None = None
@@ -48,16 +47,18 @@ class Lexicon:
         return self.words is not None and self.modifiers is not None
 
 
-def _bounded_dict(df: DataFrame, key: str, value: str, limit: int) -> dict[str, int] | None:
-    """Collect a two-column table only when it has at most `limit` rows."""
-    rows = df.select(key, value).limit(limit + 1).collect()
-    if len(rows) > limit:
+def _bounded_dict(df: DataFrame, key: str, value: str, limit: int | None) -> dict[str, int] | None:
+    """Collect a two-column table, unless it has more than `limit` rows (None: of any length)."""
+    df = df.select(key, value)
+    rows = (df if limit is None else df.limit(limit + 1)).collect()
+    if limit is not None and len(rows) > limit:
         return None
     return {r[0]: int(r[1]) for r in rows if r[0] is not None and r[1] is not None}
 
 
 def lexicon_from_tables(lexicon_df: DataFrame, modifiers_df: DataFrame,
-                        inline_limit: int = INLINE_LIMIT) -> Lexicon:
+                        inline_limit: int | None = None) -> Lexicon:
+    """The lexicon as literals; with `inline_limit`, one with more entries stays a table to join."""
     words = _bounded_dict(lexicon_df, "word", "polarity_milli", inline_limit)
     mods = _bounded_dict(modifiers_df, "word", "factor_milli", inline_limit)
     if words is not None and mods is not None:
@@ -66,7 +67,7 @@ def lexicon_from_tables(lexicon_df: DataFrame, modifiers_df: DataFrame,
                    modifiers_df=modifiers_df.select("word", "factor_milli"))
 
 
-def load_lexicon(spark: SparkSession, data_dir: str, inline_limit: int = INLINE_LIMIT) -> Lexicon:
+def load_lexicon(spark: SparkSession, data_dir: str, inline_limit: int | None = None) -> Lexicon:
     from moodlens.operators.memo import remember
     return remember(spark, ("lexicon", data_dir, inline_limit), lambda: lexicon_from_tables(
         read_table(spark, data_dir, "polarity_lexicon"), read_table(spark, data_dir, "modifier_words"), inline_limit))

@@ -30,19 +30,24 @@ def _complete_attempt(fs, jvm, version_dir) -> str | None:
     return None
 
 
-def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Complete versions under `root` and the folder holding each."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
-    out = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            attempt = _complete_attempt(fs, jvm, st.getPath())
-            if attempt is not None:
-                out[int(name[2:])] = attempt
-    return out
+def _attempt_of(spark: SparkSession, root: str, version: int) -> str | None:
+    """The complete attempt of one version, found without listing the others."""
+    fs, p, jvm = _fs(spark, f"{root.rstrip('/')}/v={version}")
+    return _complete_attempt(fs, jvm, p) if fs.exists(p) else None
+
+
+def _version_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Versions under `root`, complete or not, newest first."""
+    fs, p, _ = _fs(spark, root)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+    return sorted((int(n[2:]) for n in names if n.startswith("v=")), reverse=True)
+
+
+def complete_versions(spark: SparkSession, root: str, after: int = -1, below: int | None = None) -> dict[int, str]:
+    """Complete versions under `root` (those above `after` and below `below`) and the folder holding each."""
+    wanted = [v for v in _version_numbers(spark, root) if v > after and (below is None or v < below)]
+    found = {v: _attempt_of(spark, root, v) for v in wanted}
+    return {v: path for v, path in found.items() if path is not None}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -58,11 +63,12 @@ def write_snapshot(df: DataFrame, root: str, version: int | None = None, fmt: st
     already complete is left as it is, which makes replays idempotent.
     """
     spark = df.sparkSession
-    versions = complete_versions(spark, root)
     if version is None:
-        version = (max(versions) + 1) if versions else 0
-    if version in versions:
-        return versions[version]
+        newest = latest_version(spark, root)
+        version = 0 if newest is None else newest[0] + 1
+    written = _attempt_of(spark, root, version)
+    if written is not None:
+        return written
     path = f"{root.rstrip('/')}/v={version}/{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
@@ -72,12 +78,21 @@ def write_snapshot(df: DataFrame, root: str, version: int | None = None, fmt: st
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
-    """(version, folder) of the newest complete version, optionally only those below `below`."""
-    versions = {v: p for v, p in complete_versions(spark, root).items() if below is None or v < below}
-    if not versions:
-        return None
-    v = max(versions)
-    return v, versions[v]
+    """(version, folder) of the newest complete version, optionally only those below `below`.
+
+    The version just below `below` is tried first, so a stream that writes one
+    for each batch never lists the older ones.
+    """
+    if below is not None and below > 0:
+        path = _attempt_of(spark, root, below - 1)
+        if path is not None:
+            return below - 1, path
+    for version in _version_numbers(spark, root):
+        if below is None or version < below:
+            path = _attempt_of(spark, root, version)
+            if path is not None:
+                return version, path
+    return None
 
 
 def read_latest(spark: SparkSession, root: str, schema: str | None = None, fmt: str = "parquet",

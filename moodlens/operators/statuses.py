@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlens.sources.tables import read_table
+
 # Columns that decide which copy of a status is canonical, in priority order.
 ORDER_COLUMNS = ["retrieved_at", "created_at", "text", "full_text"]
 ALL_COLUMNS = ["id_str", "created_at", "user_id", "screen_name", "user_location", "lang", "text",
@@ -73,48 +75,23 @@ def id_below(id_str: Column, last_id: str | None) -> Column:
     return (key["n"] < len(bound)) | ((key["n"] == len(bound)) & (key["d"] < F.lit(bound)))
 
 
-# Candidate ids up to this many are broadcast to pick their copies out of the archive.
-CANDIDATE_ID_LIMIT = 1_000_000
-
-
 def canonical_matching(statuses: DataFrame, may_match: Column, columns: Sequence[str]) -> DataFrame:
     """Canonical statuses restricted to ids having at least one copy that satisfies `may_match`.
 
     The canonical copy of a status is one of its copies, so a status whose
-    canonical copy passes a row filter has some copy passing it. When the ids
-    of such copies are proven few, every copy of just those ids is picked out
-    by a broadcast semi-join (a map-side filter, no shuffle of the archive)
-    and only they are deduplicated; otherwise the whole archive is. Callers
-    apply their filter again to the canonical rows.
+    canonical copy passes a row filter has some copy passing it. A semi-join
+    picks every copy of just those ids, which alone are deduplicated; Spark
+    broadcasts the ids when they turn out small. Callers apply their filter
+    again to the canonical rows.
     """
-    from moodlens.operators.sizing import has_at_most
     ids = statuses.where(F.col("id_str").isNotNull() & may_match).select("id_str").distinct()
-    if has_at_most(ids, CANDIDATE_ID_LIMIT):
-        statuses = statuses.join(F.broadcast(ids), "id_str", "left_semi")
-    return canonical_statuses(statuses, columns)
+    return canonical_statuses(statuses.join(ids, "id_str", "left_semi"), columns)
 
 
-def canonical_archive(spark, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """The canonical statuses of a data folder, deduplicated once per session and reused.
+def canonical_archive(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The canonical statuses of a data folder, reading and shuffling only what `columns` need.
 
-    The first call shuffles the archive by id_str and writes one row per status
-    to a fresh folder below the shared checkpoint folder; every later call in
-    the session reads that table (only the columns it needs), so the jobs over
-    the archive share a single dedupe shuffle. The memo is keyed by the raw
-    table's file listing, so files added to the folder later in the session
-    lead to a fresh dedupe instead of a stale table.
+    Nothing is stored: a caller with many jobs over the same archive can write
+    this table once and read it back.
     """
-    from moodlens.operators.memo import remember
-    from moodlens.session import run_dir
-    from moodlens.sources.tables import STATUSES, read_table
-
-    raw = read_table(spark, data_dir, "statuses")
-
-    def build() -> str:
-        path = run_dir(spark, "canonical_statuses")
-        canonical_statuses(raw).select(*ALL_COLUMNS).write.mode("errorifexists").parquet(path)
-        return path
-
-    path = remember(spark, ("canonical_statuses", data_dir, tuple(sorted(raw.inputFiles()))), build)
-    df = spark.read.schema(STATUSES).parquet(path)
-    return df if columns is None else df.select("id_str", *[c for c in columns if c != "id_str"])
+    return canonical_statuses(read_table(spark, data_dir, "statuses"), columns)

@@ -3,8 +3,7 @@
 A document vector is the mean of (vector + 1) over the token occurrences that
 have a vector -- unknown tokens neither contribute nor enter the divisor, and
 a document with no known token gets a NULL vector rather than NaNs. It is
-computed as an equi-join of exploded tokens with the vector table (broadcast
-only when the table is proven small) followed by one partially aggregated
+computed as an equi-join of exploded tokens with the vector table followed by one partially aggregated
 sum per dimension.
 """
 
@@ -13,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlens.operators.sizing import bounded_broadcast
 from moodlens.sources.tables import read_table
 
 
@@ -50,12 +48,9 @@ def validate_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame, int | No
 
 
 def vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored word vectors as (word, vector array<double>), marked for broadcast when proven small."""
-    from moodlens.operators.memo import remember
-    from moodlens.operators.sizing import has_at_most, BROADCAST_ROW_LIMIT
+    """The stored word vectors as (word, vector array<double>), without those of another size than most."""
     table = read_table(spark, data_dir, "word_vecs").select("word", as_doubles(F.col("vector")).alias("vector"))
-    small = remember(spark, ("word_vecs_small", data_dir), lambda: has_at_most(table, BROADCAST_ROW_LIMIT))
-    return F.broadcast(table) if small else table
+    return table.where(F.size("vector") == F.lit(table_dim(spark, data_dir)))
 
 
 def table_dim(spark: SparkSession, data_dir: str) -> int | None:
@@ -72,14 +67,14 @@ def token_occurrences(docs: DataFrame, key: str, tokens: str = "tokens") -> Data
 def join_vectors(occurrences: DataFrame, vectors: DataFrame) -> DataFrame:
     """Occurrences that have a vector, with it; unknown tokens drop out, repeats stay.
 
-    `vectors` comes from vector_table or checked_vectors, which decide on a broadcast.
+    `vectors` comes from vector_table or checked_vectors.
     """
     return occurrences.join(vectors.select("word", "vector"), "word", "inner")
 
 
 def checked_vectors(vectors: DataFrame) -> DataFrame:
-    """A vector table marked for broadcast when it is proven small (one bounded count)."""
-    return bounded_broadcast(vectors.select("word", "vector"))
+    """The lookup columns of a vector table; Spark picks the join by the table's size."""
+    return vectors.select("word", "vector")
 
 
 def document_vectors_of(docs: DataFrame, key: str, vectors: DataFrame, dim: int, shift: float = 1.0,
@@ -88,8 +83,7 @@ def document_vectors_of(docs: DataFrame, key: str, vectors: DataFrame, dim: int,
 
     Rows with no tokens or NULL tokens keep their key via an outer explode;
     the group-by on the key reuses the docs' partitioning when they were just
-    grouped by that key. `vectors` comes from vector_table or checked_vectors,
-    which decide on a broadcast.
+    grouped by that key. `vectors` comes from vector_table or checked_vectors.
     """
     keep = keep or []
     occ = docs.select(key, *keep, F.explode_outer(tokens).alias("word"))

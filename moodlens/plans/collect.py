@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import cleanse
 from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS
+from moodlens.operators.numbering import dense_index
 from moodlens.operators.snapshots import latest_version, read_latest, write_snapshot
 from moodlens.operators.statuses import is_digits, numeric_order
 from moodlens.plans.archive import selected_posts
@@ -63,23 +64,12 @@ def progress_of(rows: DataFrame, nums_line: int, rounds: int = 1) -> DataFrame:
                       F.col("stored").cast("bigint").alias("stored"), "last_id", F.lit(rounds).cast("bigint").alias("rounds"))
 
 
-# Up to this many rows a top-N goes through one final task; beyond it the rows are numbered in parallel.
-TOP_N_SINGLE_TASK = 100_000
-
-
 def newest(df: DataFrame, count: int) -> DataFrame:
     """The `count` rows with the greatest numeric id, ranked 1 = newest (count is the collection quota).
 
-    A small quota is a top-N (each partition keeps its best `count` rows
-    before the final merge); a large one is numbered by the gap-free
-    range-partitioned index instead, so no single task holds the quota.
+    Rows are numbered by the gap-free range-partitioned index, so no single task holds the quota.
     """
-    order = [F.col("n").desc(), F.col("d").desc()]
-    if count <= TOP_N_SINGLE_TASK:
-        top = df.orderBy(*order).limit(count)
-        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    from moodlens.operators.numbering import dense_index
-    ranked = dense_index(df, order, "_idx")
+    ranked = dense_index(df, [F.col("n").desc(), F.col("d").desc()], "_idx")
     return ranked.where(F.col("_idx") < count).withColumn("rank", F.col("_idx") + 1).drop("_idx")
 
 

@@ -166,14 +166,16 @@ def load_keyed_tsv(spark: SparkSession, data_dir: str, table_dir: str | None = N
     """'id TAB text' lines merged into the raw cell table at content:tweet, one current value per key.
 
     Lines without a tab are quarantined; when keys repeat, the greatest value
-    (binary order) wins. The merged table is written as a new snapshot.
+    (binary order) wins. Rows already in `table_dir` stay, unless their key is
+    loaded again. The merged table is written as a new snapshot.
     """
     df = keyed_lines(read_table(spark, data_dir, "indexed_lines")).where(F.col("key").isNotNull())
     cells = (df.groupBy("key").agg(F.max("text").alias("value"))
              .select(F.col("key").alias("row_key"), F.lit("content").alias("family"), F.lit("tweet").alias("qualifier"),
                      "value"))
     root = table_dir or run_dir(spark, "keyed_table")
-    write_snapshot(cells, root)
+    kept = read_latest(spark, root, CELL_SCHEMA).join(cells, ["row_key", "family", "qualifier"], "left_anti")
+    write_snapshot(kept.unionByName(cells), root)
     return read_latest(spark, root, CELL_SCHEMA)
 
 

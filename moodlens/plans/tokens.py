@@ -99,10 +99,8 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     pass two counts, per day, the scores below and at each candidate and finds
     the next lower score, then keeps whichever of the two has between
     (q - 1%) and (q + 1%) of the day's scores at or below it. Both passes are
-    partially aggregated; no day is gathered into one task. The per-day
-    candidate table is broadcast only after its size is checked.
+    partially aggregated; no day is gathered into one task.
     """
-    from moodlens.operators.sizing import bounded_broadcast
     scored = (scored_statuses(spark, data_dir, ["created_at"])
               .where((F.col("hits") > 0) & F.col("created_at").isNotNull())
               .select(F.to_date("created_at").alias("day"), "score"))
@@ -112,7 +110,7 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     qs = F.percentile_approx("score", [q for _, q in QUANTILES], accuracy)
     first = scored.groupBy("day").agg(F.count("*").alias("n"), qs.alias("_v"))
     first = first.select("day", "n", *[F.col("_v")[i].alias(f"v_{name}") for i, (name, _) in enumerate(QUANTILES)])
-    joined = scored.join(bounded_broadcast(first), "day")
+    joined = scored.join(first, "day")
     aggs = []
     for name, _ in QUANTILES:
         v = F.col(f"v_{name}")

@@ -13,7 +13,7 @@ from moodlens.operators.numbering import dense_index
 from moodlens.plans.collect import shard_columns, write_shards
 from moodlens.session import run_dir
 from moodlens.sources.feed import parse_statuses
-from moodlens.streaming.live import run_stream, table_stream
+from moodlens.streaming.live import finish, run_stream, table_stream
 from moodlens.streaming.sinks import read_all_batches, read_previous, write_batch
 
 ROWS_SCHEMA = "line_id bigint, id_str string, text string, shard int, line int"
@@ -63,7 +63,7 @@ def collect_stream(spark: SparkSession, data_dir: str, terms: Sequence[str] = DE
     statuses = parse_statuses(table_stream(spark, data_dir))
     posts = statuses.where(holds_term(F.col("post_text"), terms) & lang_in(F.col("lang"), languages))
     posts = posts.select("line_id", "id_str", cleanse(F.col("post_text")).alias("text"))
-    run_stream(posts, ShardCollector(f"{out}/output", nums_line, nums_file), f"{out}/checkpoint", interval)
+    finish(run_stream(posts, ShardCollector(f"{out}/output", nums_line, nums_file), f"{out}/checkpoint", interval))
     return read_all_batches(spark, f"{out}/output/rows", ROWS_SCHEMA).drop("batch_id")
 
 

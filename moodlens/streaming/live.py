@@ -29,16 +29,14 @@ SCORED_SCHEMA = "window_start timestamp, line_id bigint, pos int, text string, l
 COUNT_SCHEMA = "window_start timestamp, lines bigint"
 
 
-def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """The feed as a stream with its declared schema.
 
     `source` is a folder of landed Parquet files or a glob; each trigger
-    picks up files that appeared since the last one.
+    picks up files that appeared since the last one, a backlog in batches of
+    `max_files_per_trigger`.
     """
-    reader = spark.readStream.schema(FEED_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return spark.readStream.schema(FEED_LINES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str = "feed_lines") -> DataFrame:
@@ -57,6 +55,13 @@ def run_stream(df: DataFrame, handler, checkpoint: str, interval: str | None = N
     return query
 
 
+def finish(query) -> None:
+    """Let a query work through what has arrived, then stop it."""
+    if query.isActive:
+        query.processAllAvailable()
+        query.stop()
+
+
 def run_to_files(df: DataFrame, out: str, checkpoint: str, interval: str | None = None):
     """Append a stateless stream to Parquet files (exactly once through the file sink's log)."""
     writer = df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
@@ -123,8 +128,7 @@ def tally_as_of(spark: SparkSession, out_root: str, batch_id: int | None = None)
     below = None if batch_id is None else batch_id + 1
     base = latest_version(spark, f"{root}/base", below=below)
     start = -1 if base is None else base[0]
-    deltas = {v: p for v, p in complete_versions(spark, f"{root}/deltas").items()
-              if v > start and (below is None or v < below)}
+    deltas = complete_versions(spark, f"{root}/deltas", after=start, below=below)
     parts = ([base[1]] if base is not None else []) + [deltas[v] for v in sorted(deltas)]
     if not parts:
         return spark.createDataFrame([], TALLY_SCHEMA)
@@ -154,7 +158,7 @@ def _live(spark: SparkSession, data_dir: str, out_dir: str | None, interval: str
           source: str | None = None) -> str:
     out = out_dir or run_dir(spark, "live_sentiment")
     stream = feed_stream(spark, source) if source else table_stream(spark, data_dir)
-    run_live_tally(spark, stream, load_lexicon(spark, data_dir), f"{out}/output", f"{out}/checkpoint", interval)
+    finish(run_live_tally(spark, stream, load_lexicon(spark, data_dir), f"{out}/output", f"{out}/checkpoint", interval))
     return out
 
 
@@ -175,9 +179,8 @@ def live_window_sentiment(spark: SparkSession, data_dir: str, out_dir: str | Non
                           interval: str | None = None, source: str | None = None) -> DataFrame:
     """Run the live tally over the feed and return the per-window class counts.
 
-    Without `interval` the feed read so far is processed and the query stops;
-    with one (e.g. "10 seconds") the query keeps running and the returned
-    table is the tally as of the call (read it again later for newer counts).
+    The feed that has arrived is processed, with `interval` (e.g. "10 seconds")
+    in batches that far apart, and the query stops; start_live_tally keeps one running.
     `source` names a landing folder of feed files to read instead of the
     `feed_lines` table of `data_dir`; `out_dir` keeps checkpoint and outputs,
     so a second call with the same folder resumes.

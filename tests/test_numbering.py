@@ -36,9 +36,10 @@ def test_key_ranges_cover_every_key_once(spark):
             assert [r.range_no for r in inside] == [k.range_no]
 
 
-def test_large_quota_path_equals_top_n(spark, sf001, monkeypatch):
-    from moodlens.plans import archive, collect
-    small = sorted(tuple(r) for r in archive.limit_recent(spark, sf001, n=500).collect())
-    monkeypatch.setattr(collect, "TOP_N_SINGLE_TASK", 10)
-    large = sorted(tuple(r) for r in archive.limit_recent(spark, sf001, n=500).collect())
-    assert small == large and len(small) == 500
+def test_newest_ids_equal_a_plain_sort(spark, sf001):
+    from moodlens.plans import archive
+    from moodlens.sources.tables import read_table
+    ids = {r[0] for r in read_table(spark, sf001, "statuses").select("id_str").collect() if r[0] and r[0].isdigit()}
+    want = [(i, n + 1) for n, i in enumerate(sorted(ids, key=int, reverse=True)[:500])]
+    got = sorted((tuple(r) for r in archive.limit_recent(spark, sf001, n=500).collect()), key=lambda r: r[1])
+    assert got == want and len(got) == 500
