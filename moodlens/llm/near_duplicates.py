@@ -35,6 +35,8 @@ GROUPED = 2_000_000
 #: Shingles known to be widespread. Which ones are listed decides the speed, not the result.
 LISTED = 200_000
 FILTER_BITS = 21
+#: Sets, and cells of their profiles, that are compared at a time.
+COMPARED = 1024
 
 _PART_SEED = np.uint64(0xA0761D6478BD642F)
 
@@ -116,23 +118,40 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def _still_apart(table: pa.Table) -> pa.Table:
     """The pairs of a group in different components that their profiles don't rule out, compared in blocks."""
+    table = table.sort_by("component")
     node, component = table.column("node").to_numpy(), table.column("component").to_numpy()
     counts = [np.frombuffer(p, np.uint8) for p in table.column("profile").to_pylist()]
-    width = min(64, min(map(len, counts)))
     # A full cell may stand for more shingles: such a set is never ruled out.
     open_end = np.array([c.max() == 255 for c in counts])
-    folded = np.stack([c.reshape(width, -1).sum(axis=1, dtype=np.int32) for c in counts])
-    sizes, found, step = folded.sum(axis=1), [], max(1, 4_000_000 // (width * len(node)))
-    for lo in range(0, len(node), step):
-        apart = np.abs(folded[lo:lo + step, None] - folded[None, lo:]).sum(axis=2)
-        near = 7 * apart <= sizes[lo:lo + step, None] + sizes[None, lo:]
-        near |= open_end[lo:lo + step, None] | open_end[None, lo:]
-        x, y = np.nonzero(near & (component[lo:lo + step, None] != component[None, lo:]))
-        found.append(np.stack([node[x + lo], node[y + lo]]))
-    a, b = np.sort(np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1), axis=0)
+    width = min(map(len, counts))
+    sizes = np.array([c.sum(dtype=np.int64) for c in counts])
+    blocks = [slice(lo, lo + COMPARED) for lo in range(0, len(node), COMPARED)]
+    found = [np.zeros((2, 0), np.int64)]
+    for i, rows in enumerate(blocks):
+        for others in blocks[i:]:
+            if component[rows][0] == component[others][-1]:
+                continue
+            near = 3 * (sizes[rows, None] + sizes[None, others]) <= 7 * _overlap(counts[rows], counts[others], width)
+            near |= open_end[rows, None] | open_end[None, others]
+            x, y = np.nonzero(near & (component[rows, None] < component[None, others]))
+            found.append(np.stack([node[rows][x], node[others][y]]))
+    a, b = np.sort(np.concatenate(found, axis=1), axis=0)
     return pa.table({"a": a, "b": b})
 
 
+def _overlap(some: list[np.ndarray], others: list[np.ndarray], width: int) -> np.ndarray:
+    """The most shingles that each of some sets can share with each of the others, by profiles folded to a width."""
+    total = np.zeros((len(some), len(others)))
+    for lo in range(0, width, COMPARED):
+        x, y = (np.stack([c.reshape(width, -1)[lo:lo + COMPARED].sum(axis=1, dtype=np.int32) for c in side])
+                for side in (some, others))
+        # The smaller of two counts is the number of levels that both reach.
+        for level in range(1, min(x.max(), y.max()) + 1):
+            used = np.flatnonzero((x >= level).any(axis=0) & (y >= level).any(axis=0))
+            total += (x[:, used] >= level).astype(np.float32) @ (y[:, used] >= level).astype(np.float32).T
+    return total
+
+
 def _widespread(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that most often occur in several different texts of a slice, and how often."""
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
