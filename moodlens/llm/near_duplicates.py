@@ -8,9 +8,10 @@ give all n of them: both sets order theirs the same way, rarest first, and the
 first k + 1 must have one in common. Parts that hold nothing but a widespread
 passage, or nothing at all, come last and are left out without losing a pair.
 
-A signature's sets are first compared with one of them only. Those still in
-different components afterwards are compared pair by pair, so a large group of
-near copies costs few comparisons and no link between components is missed.
+A signature's sets are first compared with one of them only. Of all that met the
+same set, those still in different components are then compared pair by pair, so
+a large group of near copies costs few comparisons and no link between
+components is missed.
 Every comparison is exact on the shingle sets.
 
 A null text, or one without words, has no shingle and no link. A null id takes
@@ -35,6 +36,8 @@ GROUPED = 2_000_000
 #: Shingles known to be widespread. Which ones are listed decides the speed, not the result.
 LISTED = 200_000
 FILTER_BITS = 21
+#: Sets of one meeting that a task compares with as many others.
+MEETING = 4096
 #: Sets, and cells of their profiles, that are compared at a time.
 COMPARED = 1024
 
@@ -92,17 +95,22 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = groups.checkpoint()
 
     # First round: each member of a signature against the signature's first.
-    stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, 2 ** 31 - 1)).alias("b")).distinct()
+    stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, 2 ** 31 - 1)).alias("b")).distinct().checkpoint()
     links = _verified(docs, named, stars).checkpoint()
     found = components(links).checkpoint()
 
-    # Second round: what is still apart although a signature is shared.
-    listed = groups.where(F.size("members") > 2).select("group", F.explode("members").alias("node"))
-    placed = (listed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    apart = placed.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("group")
-    left = placed.join(apart, "group").join(named.groupBy("node").agg(F.first("profile").alias("profile")), "node")
-    pairs = left.select("group", "node", "component", "profile").groupBy("group").applyInArrow(
-        _still_apart, "a long, b long").distinct().join(
+    # Second round: what met the same first member and is still apart. A large meeting is compared in
+    # several tasks, each of which gets two of its blocks.
+    met = stars.select(F.col("a").alias("hub"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    placed = met.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = (placed.groupBy("hub").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
+             .where("lo < hi AND n > 2").select("hub", F.ceil(F.col("n") / MEETING).alias("blocks")))
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = (placed.join(apart, "hub").select("hub", "node", "component", own.alias("own"), other.alias("other"))
+            .join(named.groupBy("node").agg(F.first("profile").alias("profile")), "node")
+            .select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                    "node", "component", "profile"))
+    pairs = left.groupBy("hub", "low", "high").applyInArrow(_still_apart, "a long, b long").distinct().join(
         stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     more = _verified(docs, named, pairs).checkpoint()
     if not more.isEmpty():
@@ -117,7 +125,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def _still_apart(table: pa.Table) -> pa.Table:
-    """The pairs of a group in different components that their profiles don't rule out, compared in blocks."""
+    """The pairs of sets in different components that their profiles don't rule out, compared in blocks."""
     table = table.sort_by("component")
     node, component = table.column("node").to_numpy(), table.column("component").to_numpy()
     counts = [np.frombuffer(p, np.uint8) for p in table.column("profile").to_pylist()]
