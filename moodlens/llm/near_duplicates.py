@@ -96,7 +96,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # First round: each member of a signature against the signature's first.
     stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, 2 ** 31 - 1)).alias("b")).distinct().checkpoint()
-    links = _verified(docs, named, stars).checkpoint()
+    links = _verified(docs, _likely(named, stars)).checkpoint()
     found = components(links).checkpoint()
 
     # Second round: what met the same first member and is still apart. A large meeting is compared in
@@ -112,7 +112,7 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     "node", "component", "profile"))
     pairs = left.groupBy("hub", "low", "high").applyInArrow(_still_apart, "a long, b long").distinct().join(
         stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = _verified(docs, named, pairs).checkpoint()
+    more = _verified(docs, pairs.checkpoint()).checkpoint()
     if not more.isEmpty():
         found = components(links.unionByName(more)).checkpoint()
 
@@ -284,20 +284,21 @@ def _groups(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], buckets: int
     return packed.groupBy("bucket").applyInArrow(gather, "group long, members array<long>")
 
 
-def _verified(docs: DataFrame, named: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar, by their whole shingle sets.
-
-    Profiles, a byte or less for each shingle, first rule out pairs that share but a passage.
-    """
+def _likely(named: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that their profiles, a byte or less for each shingle, don't rule out."""
     def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [may_be_similar(x, y) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
     known = named.groupBy("node").agg(F.first("profile").alias("profile"))
-    pairs = (pairs.join(known.select(F.col("node").alias("a"), F.col("profile").alias("of_a")), "a")
-             .join(known.select(F.col("node").alias("b"), F.col("profile").alias("of_b")), "b")
-             .select("a", "b", "of_a", "of_b").mapInArrow(rule_out, "a long, b long").checkpoint())
+    return (pairs.join(known.select(F.col("node").alias("a"), F.col("profile").alias("of_a")), "a")
+            .join(known.select(F.col("node").alias("b"), F.col("profile").alias("of_b")), "b")
+            .select("a", "b", "of_a", "of_b").mapInArrow(rule_out, "a long, b long").checkpoint())
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar, by their whole shingle sets."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     # A filter of fixed size keeps most sets that no pair needs out of the shuffle.
     bits = np.zeros(1 << FILTER_BITS, bool)
