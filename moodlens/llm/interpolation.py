@@ -107,6 +107,27 @@ def add_blocks(docs: DataFrame) -> DataFrame:
         F.greatest(F.lit(0), F.least(F.lit(n - 1), F.floor(place)))).cast("long"))
 
 
+def pack_blocks(docs: DataFrame) -> DataFrame:
+    """A block's texts, ids and roles as compressed batches, which take less room in a shuffle than rows."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for part in slices_by_bytes(batches, "text", BATCH_BYTES):
+            block, rows = part.column("block").to_numpy(), []
+            for one in np.unique(block):
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, part.schema, options=options) as stream:
+                    stream.write_batch(part.filter(pa.array(block == one)))
+                rows.append((one, out.getvalue().to_pybytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
+                                             names=["block", "texts"])
+
+    return docs.mapInArrow(pack, "block long, texts binary")
+
+
+def _texts(packed: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(batch).read_all() for batch in packed.column("texts").to_pylist()])
+
+
 def count_corpus(docs: DataFrame, ranges: int) -> DataFrame:
     """For each block, the corpus totals of its keys where other blocks have some too; again for its deleted texts.
 
@@ -185,12 +206,12 @@ def learn_weights(docs: DataFrame, totals: DataFrame, types: int, trained: int)
     def cells(texts: pa.Table, totals: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return _batch([], ["bucket", "given", "alone", "n"])
-        _, given, alone, bucket, _ = _estimates(texts, totals, trained, deleted=True)
+        _, given, alone, bucket, _ = _estimates(_texts(texts), totals, trained, deleted=True)
         fine = [np.where(p > 0, np.round(np.log10(np.where(p > 0, p, 1)) * FINE), -1000).astype(np.int64) for p in (given, alone)]
         found, n = np.unique(np.stack([bucket, *fine]), axis=1, return_counts=True)
         return pa.table(dict(zip(("bucket", "given", "alone", "n"), [*found.astype(np.int64), n])))
 
-    counted = (docs.where(F.col("role") == DELETED).groupBy("block").cogroup(totals.groupBy("block"))
+    counted = (pack_blocks(docs.where(F.col("role") == DELETED)).groupBy("block").cogroup(totals.groupBy("block"))
                .applyInArrow(cells, "bucket long, given long, alone long, n long")
                # At most one row for each bucket and pair of steps, however large the corpus.
                .groupBy("bucket", "given", "alone").agg(F.sum("n").alias("n")).toPandas())
@@ -226,6 +247,7 @@ def score_texts(docs: DataFrame, role: Column, key: str = "doc_id", text: str =
         names = ["doc_id", "role", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         if not texts.num_rows:
             return pa.table({n: pa.array([], pa.int64()) for n in names})
+        texts = _texts(texts)
         count, given, alone, bucket, first = _estimates(texts, totals, trained, deleted=False)
         mixed = (weights[bucket] * np.stack([given, alone, np.full(len(given), 1 / (types + 1))], axis=1)).sum(axis=1)
         base = np.log10((count + 1) / (trained + types + 1))
@@ -234,5 +256,5 @@ def score_texts(docs: DataFrame, role: Column, key: str = "doc_id", text: str =
                          pa.array(np.full(texts.num_rows, trained)), pa.array(add(base)), pa.array(add(np.log10(mixed)))], names=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+    return pack_blocks(docs).groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, role int, n_tokens long, n_known long, train_tokens long, base_score double, score double")
