@@ -5,8 +5,13 @@ letters and digits. For each size of template, a text is covered by overlapping
 windows twice as long, so any notice lies whole in one of them. MinHash values
 of the windows retrieve templates; there are as many bands as it takes for a
 notice to share one with probability RECALL. A retrieved template is then
-checked exactly: the share of its shingles that the window holds must reach
-`least`. Common texts hold no template shingle at all, so few windows are checked.
+checked exactly: the share of its shingles that a stretch of the window holds
+must reach `least`. Common texts hold no template shingle at all, so few windows
+are checked.
+
+Versions and relatives of a license differ in a few words only. Those stand in
+[brackets] in the templates: each bracket must be in the matched stretch, word for
+word. Of the notices that match the same place, the one with most words stands.
 
 Null and empty texts have no match. A notice that occurs twice is found twice.
 """
@@ -14,17 +19,32 @@ Null and empty texts have no match. A notice that occurs twice is found twice.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moodlens.llm.rows import map_texts
-from moodlens.llm.words import ALNUM, Words, mix, shingle_hashes
+from moodlens.llm.words import ALNUM, SHINGLE, Words, mix, shingle_hashes
 
 RECALL = 0.99999
 MATCHES = "array<struct<license:string,first_word:long,last_word:long,containment:double>>"
 
+
+
+def gnu_notices(name: str, version: str) -> list[str]:
+    """The notices that the GNU licenses recommend, for any later version and for one version only."""
+    start = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+    return [
+        f"This work is licensed under the [GNU {name}, version {version}].",
+        f"{start} [GNU {name}] as published by the Free Software Foundation, either [version {version} of] the License, or "
+        "(at your option) any later version.",
+        f"{start} [GNU {name}] as published by the Free Software Foundation, [version {version}].",
+        f"{start} [GNU {name} version {version}] as published by the Free Software Foundation.",
+    ]
+
+
 #: Public license notices, by SPDX identifier.
 TEMPLATES = {
     "MIT": [
@@ -38,15 +58,15 @@ TEMPLATES = {
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-    ],
+    "GPL-2.0": gnu_notices("General Public License", "2"),
+    "GPL-3.0": gnu_notices("General Public License", "3"),
+    "LGPL-2.0": gnu_notices("Library General Public License", "2"),
+    "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1"),
+    "LGPL-3.0": gnu_notices("Lesser General Public License", "3"),
+    "AGPL-3.0": gnu_notices("Affero General Public License", "3"),
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
@@ -77,6 +97,8 @@ class Templates:
         self.names = [name for name, _ in pairs]
         words = Words(pa.array([text for _, text in pairs], pa.string()), ALNUM)
         shingles, first = shingle_hashes(words.hashes(), words.first)
+        #: For each template, the runs of words that tell it from others.
+        self.telling = [[word_hashes(run) for run in re.findall(r"\[(.*?)\]", text)] for _, text in pairs]
         self.sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
         self.least = least
         self.seeds = mix(np.arange(1, bands(least) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -88,20 +110,42 @@ class Templates:
                              for size, which in self.by_block.items()}
 
 
+def word_hashes(text: str) -> np.ndarray:
+    return Words(pa.array([text], pa.string()), ALNUM).hashes()
+
+
 def order(shingles: np.ndarray, seed: np.uint64) -> np.ndarray:
     """A random order of the shingles, another one for each seed."""
     x = shingles * seed
     return x ^ (x >> np.uint64(32))
 
 
+def holds(words: np.ndarray, run: np.ndarray) -> bool:
+    """Whether the words contain the run."""
+    return len(words) >= len(run) and bool((np.lib.stride_tricks.sliding_window_view(words, len(run)) == run).all(1).any())
+
+
+def stretches(shingles: np.ndarray, template: np.ndarray, least: float, longest: int) -> list[tuple[int, int, int]]:
+    """Stretches that hold enough of a template: distinct shingles held, first and last shingle."""
+    at = np.flatnonzero(np.isin(shingles, template))
+    out = []
+    for i, end in enumerate(np.searchsorted(at, at + longest)):
+        if end - i >= least * len(template):
+            new = np.unique(shingles[at[i:end]], return_index=True)[1]
+            if len(new) >= least * len(template):
+                out.append((len(new), int(at[i]), int(at[i + new.max()])))
+    return out
+
+
 def find_matches(column: pa.Array, templates: Templates) -> list[list[tuple]]:
     """For each text, its notices: (license, first word, last word, containment)."""
     words = Words(column, ALNUM)
-    shingles, first = shingle_hashes(words.hashes(), words.first)
+    hashes = words.hashes()
+    shingles, first = shingle_hashes(hashes, words.first)
     out: list[list[tuple]] = [[] for _ in range(len(column))]
     if not len(shingles):
         return out
-    candidates: set[tuple[int, int, int, int]] = set()  # row, template, first and end shingle of the window
+    candidates: set[tuple[int, int, int, int, int]] = set()  # row, template, block, first and end shingle of the window
     cuts = {}
     for size in templates.by_block:
         count = -(-np.diff(first) // size)
@@ -118,21 +162,23 @@ def find_matches(column: pa.Array, templates: Templates) -> list[list[tuple]]:
             for i, value in zip(which, templates.least_values[size][:, k]):
                 for at in np.flatnonzero(low == value):
                     end = min(int(start[at]) + 2 * size, int(first[row[at] + 1]))
-                    candidates.add((int(row[at]), i, int(start[at]), end))
-    best: dict[tuple[int, str], list[tuple[float, int, int]]] = {}
-    for row, i, start, end in candidates:
-        at = start + np.flatnonzero(np.isin(shingles[start:end], templates.sets[i]))
-        held = len(np.unique(shingles[at])) / len(templates.sets[i])
-        if held >= templates.least:
-            last = min(int(at[-1]) - first[row] + 5, words.per_row[row]) - 1
-            best.setdefault((row, templates.names[i]), []).append((held, int(at[0] - first[row]), int(last)))
-    for (row, name), found in sorted(best.items()):
-        kept: list[tuple[float, int, int]] = []
-        # Windows overlap and templates of one license can too: the fullest match of a place stands.
-        for match in sorted(found, key=lambda m: (-m[0], m[1] - m[2], m[1])):
-            if all(match[2] < other[1] or match[1] > other[2] for other in kept):
-                kept.append(match)
-        out[row] += [(name, a, b, held) for held, a, b in sorted(kept, key=lambda m: m[1])]
+                    candidates.add((int(row[at]), i, size, int(start[at]), end))
+    found: dict[int, set[tuple[int, int, int, str, float]]] = {}  # row: words held, first and last word, license, containment
+    for row, i, size, start, end in candidates:
+        template = templates.sets[i]
+        for held, low, high in stretches(shingles[start:end], template, templates.least, size):
+            low, high = int(start - first[row]) + low, int(start - first[row]) + high + SHINGLE - 1
+            high = min(high, int(words.per_row[row]) - 1)
+            inside = hashes[words.first[row] + low:words.first[row] + high + 1]
+            if all(holds(inside, run) for run in templates.telling[i]):
+                found.setdefault(row, set()).add((held + SHINGLE - 1, low, high, templates.names[i], held / len(template)))
+    for row, matches in found.items():
+        taken = np.zeros(words.per_row[row], bool)
+        for _, low, high, name, held in sorted(matches, key=lambda m: (-m[0], m[2] - m[1], m)):
+            if not taken[low:high + 1].any():
+                taken[low:high + 1] = True
+                out[row].append((name, low, high, held))
+        out[row].sort(key=lambda m: m[1])
     return out
 
 

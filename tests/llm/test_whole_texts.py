@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,21 @@ def test_licenses_are_found_once_each(spark):
     assert [sorted(m.license for m in r.licenses) for r in rows] == [["Apache-2.0", "MIT"], [], []]
 
 
+def found_licenses(text: str) -> list[str]:
+    return [name for name, *_ in licenses.find_matches(pa.array([text]), licenses.Templates(licenses.TEMPLATES, 0.75))[0]]
+
+
+def test_license_versions_are_told_apart():
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    known = {("General Public License", "2"): "GPL-2.0", ("General Public License", "3"): "GPL-3.0",
+             ("Lesser General Public License", "2.1"): "LGPL-2.1", ("Affero General Public License", "3"): "AGPL-3.0"}
+    for (name, version), license in known.items():
+        assert found_licenses(f"{prose(2)} {notice.format(name, version)} {prose(3)}") == [license]
+        assert found_licenses(f"This work is licensed under the GNU {name}, version {version}.") == [license]
+    assert found_licenses(" ".join(notice.format(*k) for k in known)) == list(known.values())
+
+
 def test_page_text_leaves_out_everything_around_the_article():
     page = ("<html><body><nav><a href=x>Menu</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>Title</h1>"
             "<p>A first paragraph with many words,\n and <b>bold</b> ones &amp; more.<p>Short.</p></article>"
