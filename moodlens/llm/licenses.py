@@ -9,6 +9,9 @@ checked exactly: the share of its shingles that a stretch of the window holds
 must reach `least`. Common texts hold no template shingle at all, so few windows
 are checked.
 
+Short templates, in which no shingle may be missing, are looked up directly as
+runs of words of their own length.
+
 Versions and relatives of a license differ in a few words only. Those stand in
 [brackets] in the templates: each bracket must be in the matched stretch, word for
 word. Of the notices that match the same place, the one with most words stands.
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +37,13 @@ MATCHES = "array<struct<license:string,first_word:long,last_word:long,containmen
 
 
 
-def gnu_notices(name: str, version: str) -> list[str]:
+def short_notices(*names: str) -> list[str]:
+    """One-line notices of a license, for each of its names."""
+    leads = ("under", "under the", "under a", "under an", "under the terms of the", "SPDX-License-Identifier:", "License:")
+    return [f"{lead} {name}" for name in names for lead in leads]
+
+
+def gnu_notices(name: str, short: str, version: str) -> list[str]:
     """The notices that the GNU licenses recommend, for any later version and for one version only."""
     start = "This program is free software: you can redistribute it and/or modify it under the terms of the"
     return [
@@ -42,11 +52,34 @@ def gnu_notices(name: str, version: str) -> list[str]:
         "(at your option) any later version.",
         f"{start} [GNU {name}] as published by the Free Software Foundation, [version {version}].",
         f"{start} [GNU {name} version {version}] as published by the Free Software Foundation.",
+        *short_notices(f"{short}v{version}", *(
+            f"{full} {v}{version}" for full in (f"GNU {name}", name, f"GNU {short}", short) for v in ("version ", "v", ""))),
     ]
 
 
-#: Public license notices, by SPDX identifier.
+def creative_commons(code: str, name: str) -> dict[str, list[str]]:
+    """The notices of all versions of a Creative Commons license, by identifier."""
+    return {f"CC-{code}-{version}": [
+        f"Licensed under CC {code} {version}.",
+        f"CC {code} {version}",
+        f"This work is licensed under a [Creative Commons {name} {version}] {scope} License.",
+        f"Creative Commons {name} {version}",
+        f"creativecommons.org/licenses/{code.lower()}/{version}",
+    ] for version, scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"),
+                             ("4.0", "International"))}
+
+
+BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+             "following conditions are met")
+BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.")
+
+#: Public license notices, by SPDX identifier where there is one.
 TEMPLATES = {
+    "All-Rights-Reserved": ["All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.",
+                            "Todos los derechos reservados."],
     "MIT": [
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
@@ -55,31 +88,57 @@ TEMPLATES = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
         "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        *short_notices("MIT"),
     ],
+    "MIT-0": short_notices("MIT-0", "MIT No Attribution"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        *short_notices("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
+    ],
+    "GPL-2.0": gnu_notices("General Public License", "GPL", "2"),
+    "GPL-3.0": gnu_notices("General Public License", "GPL", "3"),
+    "LGPL-2.0": gnu_notices("Library General Public License", "LGPL", "2"),
+    "LGPL-2.1": gnu_notices("Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": gnu_notices("Lesser General Public License", "LGPL", "3"),
+    "AGPL-3.0": gnu_notices("Affero General Public License", "AGPL", "3"),
+    "MPL-1.1": [
+        "The contents of this file are subject to the [Mozilla Public License Version 1.1] (the \"License\"); you may not use "
+        "this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+        *short_notices("Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        *short_notices("Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0",
+                       "MPL 2.0"),
     ],
-    "GPL-2.0": gnu_notices("General Public License", "2"),
-    "GPL-3.0": gnu_notices("General Public License", "3"),
-    "LGPL-2.0": gnu_notices("Library General Public License", "2"),
-    "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1"),
-    "LGPL-3.0": gnu_notices("Lesser General Public License", "3"),
-    "AGPL-3.0": gnu_notices("Affero General Public License", "3"),
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, [provided that the above copyright notice] and this permission notice appear in all copies.",
+        *short_notices("ISC"),
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "BSD": [BSD_START, *short_notices("BSD")],
+    "BSD-2-Clause": [f"{BSD_START}: {BSD_CLAUSES}", *short_notices("BSD 2-Clause", "2-Clause BSD", "Simplified BSD")],
+    "BSD-3-Clause": [
+        f"{BSD_START}: {BSD_CLAUSES} [Neither the name of] the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission.",
+        *short_notices("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"),
     ],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "has waived all copyright and related or neighboring rights to",
+        "CC0 1.0",
+        "creativecommons.org/publicdomain/zero/1.0",
+        *short_notices("CC0", "Creative Commons Zero"),
     ],
+    **creative_commons("BY", "Attribution"),
+    **creative_commons("BY-SA", "Attribution-ShareAlike"),
+    **creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    **creative_commons("BY-NC", "Attribution-NonCommercial"),
+    **creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
 
 
@@ -93,13 +152,21 @@ class Templates:
     """Shingle sets of the templates and, by window size, their MinHash values."""
 
     def __init__(self, texts: dict[str, list[str]], least: float):
-        pairs = [(name, text) for name, all_texts in texts.items() for text in all_texts]
-        self.names = [name for name, _ in pairs]
-        words = Words(pa.array([text for _, text in pairs], pa.string()), ALNUM)
-        shingles, first = shingle_hashes(words.hashes(), words.first)
-        #: For each template, the runs of words that tell it from others.
-        self.telling = [[word_hashes(run) for run in re.findall(r"\[(.*?)\]", text)] for _, text in pairs]
-        self.sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
+        #: Short templates by the hash of their first word: license and word hashes.
+        self.short: dict[int, list[tuple[str, np.ndarray]]] = {}
+        self.names: list[str] = []
+        self.sets: list[np.ndarray] = []
+        #: For each longer template, the runs of words that tell it from others.
+        self.telling: list[list[np.ndarray]] = []
+        for name, text in ((name, text) for name, all_texts in texts.items() for text in all_texts):
+            words = word_hashes(text)
+            found = np.unique(shingle_hashes(words, np.array([0, len(words)]))[0])
+            if len(words) < SHINGLE or math.ceil(least * len(found)) == len(found):
+                self.short.setdefault(int(words[0]), []).append((name, words))
+            else:
+                self.names.append(name)
+                self.sets.append(found)
+                self.telling.append([word_hashes(run) for run in re.findall(r"\[(.*?)\]", text)])
         self.least = least
         self.seeds = mix(np.arange(1, bands(least) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
         #: A window is two blocks; the block length is a power of two, at least the template's.
@@ -125,6 +192,22 @@ def holds(words: np.ndarray, run: np.ndarray) -> bool:
     return len(words) >= len(run) and bool((np.lib.stride_tricks.sliding_window_view(words, len(run)) == run).all(1).any())
 
 
+def find_short(hashes: np.ndarray, first: np.ndarray, templates: Templates) -> Iterator[tuple[int, tuple]]:
+    """The short templates in texts: row, and (words held, first and last word, license, containment)."""
+    for word, group in templates.short.items():
+        begin = np.flatnonzero(hashes == np.uint64(word))
+        row = np.searchsorted(first, begin, side="right") - 1
+        for name, run in group:
+            fits = begin + len(run) <= first[row + 1]
+            at, of = begin[fits], row[fits]
+            for k in range(1, len(run)):
+                same = hashes[at + k] == run[k]
+                at, of = at[same], of[same]
+            for i, r in zip(at.tolist(), of.tolist()):
+                low = i - int(first[r])
+                yield r, (len(run), low, low + len(run) - 1, name, 1.0)
+
+
 def stretches(shingles: np.ndarray, template: np.ndarray, least: float, longest: int) -> list[tuple[int, int, int]]:
     """Stretches that hold enough of a template: distinct shingles held, first and last shingle."""
     at = np.flatnonzero(np.isin(shingles, template))
@@ -164,6 +247,8 @@ def find_matches(column: pa.Array, templates: Templates) -> list[list[tuple]]:
                     end = min(int(start[at]) + 2 * size, int(first[row[at] + 1]))
                     candidates.add((int(row[at]), i, size, int(start[at]), end))
     found: dict[int, set[tuple[int, int, int, str, float]]] = {}  # row: words held, first and last word, license, containment
+    for row, match in find_short(hashes, words.first, templates):
+        found.setdefault(row, set()).add(match)
     for row, i, size, start, end in candidates:
         template = templates.sets[i]
         for held, low, high in stretches(shingles[start:end], template, templates.least, size):

@@ -163,6 +163,23 @@ def test_license_versions_are_told_apart():
     assert found_licenses(" ".join(notice.format(*k) for k in known)) == list(known.values())
 
 
+@pytest.mark.parametrize("license, notice", [
+    ("All-Rights-Reserved", "Copyright 2020. All rights reserved."),
+    ("All-Rights-Reserved", "Tous droits réservés"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "To the extent possible under law, Jo has waived all copyright and related or neighboring rights to this work."),
+    ("CC-BY-NC-SA-3.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License."),
+    ("CC-BY-ND-4.0", "Text: CC BY-ND 4.0"),
+    ("LGPL-2.1", "You may use it under the LGPL v2.1"),
+    ("BSD-2-Clause", f"{licenses.BSD_START}: 1. {licenses.BSD_CLAUSES}"),
+])
+def test_license_notices_of_all_kinds_are_found(license, notice):
+    assert found_licenses(f"{prose(2)} {notice} {prose(3)}") == found_licenses(notice) == [license]
+
+
 def test_page_text_leaves_out_everything_around_the_article():
     page = ("<html><body><nav><a href=x>Menu</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>Title</h1>"
             "<p>A first paragraph with many words,\n and <b>bold</b> ones &amp; more.<p>Short.</p></article>"
