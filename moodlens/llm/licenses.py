@@ -2,15 +2,16 @@
 
 Templates and texts are compared as sets of five-word shingles of lower-case
 letters and digits. For each size of template, a text is covered by overlapping
-windows twice as long, so any notice lies whole in one of them. MinHash values
-of the windows retrieve templates; there are as many bands as it takes for a
-notice to share one with probability RECALL. A retrieved template is then
+windows of two blocks. A block has room for a notice that edits made longer by
+1 / `least`, so such a notice lies whole in a window. MinHash values of the
+windows retrieve templates; for each size there are as many bands as it takes for
+a notice at the limit to share one with probability RECALL. A retrieved template is then
 checked exactly: the share of its shingles that a stretch of the window holds
 must reach `least`. Common texts hold no template shingle at all, so few windows
 are checked.
 
-Short templates, in which no shingle may be missing, are looked up directly as
-runs of words of their own length.
+Short templates, in which no shingle may be missing, and those that stand in
+brackets as a whole are looked up directly as runs of words of their own length.
 
 Versions and relatives of a license differ in a few words only. Those stand in
 [brackets] in the templates: each bracket must be in the matched stretch, word for
@@ -40,14 +41,14 @@ MATCHES = "array<struct<license:string,first_word:long,last_word:long,containmen
 def short_notices(*names: str) -> list[str]:
     """One-line notices of a license, for each of its names."""
     leads = ("under", "under the", "under a", "under an", "under the terms of the", "SPDX-License-Identifier:", "License:")
-    return [f"{lead} {name}" for name in names for lead in leads]
+    return [f"[{lead} {name}]" for name in names for lead in leads]
 
 
 def gnu_notices(name: str, short: str, version: str) -> list[str]:
     """The notices that the GNU licenses recommend, for any later version and for one version only."""
     start = "This program is free software: you can redistribute it and/or modify it under the terms of the"
     return [
-        f"This work is licensed under the [GNU {name}, version {version}].",
+        f"[This work is licensed under the GNU {name}, version {version}].",
         f"{start} [GNU {name}] as published by the Free Software Foundation, either [version {version} of] the License, or "
         "(at your option) any later version.",
         f"{start} [GNU {name}] as published by the Free Software Foundation, [version {version}].",
@@ -60,11 +61,11 @@ def gnu_notices(name: str, short: str, version: str) -> list[str]:
 def creative_commons(code: str, name: str) -> dict[str, list[str]]:
     """The notices of all versions of a Creative Commons license, by identifier."""
     return {f"CC-{code}-{version}": [
-        f"Licensed under CC {code} {version}.",
-        f"CC {code} {version}",
-        f"This work is licensed under a [Creative Commons {name} {version}] {scope} License.",
-        f"Creative Commons {name} {version}",
-        f"creativecommons.org/licenses/{code.lower()}/{version}",
+        f"[Licensed under CC {code} {version}].",
+        f"[CC {code} {version}]",
+        f"[This work is licensed under a Creative Commons {name} {version} {scope} License].",
+        f"[Creative Commons {name} {version}]",
+        f"[creativecommons.org/licenses/{code.lower()}/{version}]",
     ] for version, scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"),
                              ("4.0", "International"))}
 
@@ -142,9 +143,9 @@ TEMPLATES = {
 }
 
 
-def bands(least: float, recall: float = RECALL) -> int:
-    """How many one-value bands find a template with `least` of its shingles in a window of twice its size."""
-    similarity = least / (2 + 1 - least)
+def bands(least: float, shingles: int, window: int, recall: float = RECALL) -> int:
+    """How many one-value bands find a template of so many shingles in a window that holds `least` of them."""
+    similarity = least * shingles / (window + (1 - least) * shingles)
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
 
 
@@ -161,18 +162,23 @@ class Templates:
         for name, text in ((name, text) for name, all_texts in texts.items() for text in all_texts):
             words = word_hashes(text)
             found = np.unique(shingle_hashes(words, np.array([0, len(words)]))[0])
-            if len(words) < SHINGLE or math.ceil(least * len(found)) == len(found):
+            telling = [word_hashes(run) for run in re.findall(r"\[(.*?)\]", text)]
+            whole = any(len(run) == len(words) for run in telling)
+            if whole or len(words) < SHINGLE or math.ceil(least * len(found)) == len(found):
                 self.short.setdefault(int(words[0]), []).append((name, words))
             else:
                 self.names.append(name)
                 self.sets.append(found)
-                self.telling.append([word_hashes(run) for run in re.findall(r"\[(.*?)\]", text)])
+                self.telling.append(telling)
         self.least = least
-        self.seeds = mix(np.arange(1, bands(least) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-        #: A window is two blocks; the block length is a power of two, at least the template's.
+        #: A window is two blocks; block lengths are multiples of 8, so that templates of about one size share them.
         self.by_block: dict[int, list[int]] = {}
         for i, found in enumerate(self.sets):
-            self.by_block.setdefault(1 << (len(found) - 1).bit_length(), []).append(i)
+            self.by_block.setdefault(math.ceil(len(found) / least / 8) * 8, []).append(i)
+        self.bands = {size: max(bands(least, len(self.sets[i]), 2 * size) for i in which)
+                      for size, which in self.by_block.items()}
+        most = max(self.bands.values(), default=0)
+        self.seeds = mix(np.arange(1, most + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
         self.least_values = {size: np.array([[order(self.sets[i], seed).min() for seed in self.seeds] for i in which])
                              for size, which in self.by_block.items()}
 
@@ -239,8 +245,10 @@ def find_matches(column: pa.Array, templates: Templates) -> list[list[tuple]]:
     for k, seed in enumerate(templates.seeds):
         ordered = order(shingles, seed)
         for size, which in templates.by_block.items():
+            if k >= templates.bands[size]:
+                continue
             row, start, follows = cuts[size]
-            low = np.minimum.reduceat(ordered, start) if size > 1 else ordered[start]
+            low = np.minimum.reduceat(ordered, start)
             low = np.where(follows, np.minimum(low, np.append(low[1:], low[-1:])), low)
             for i, value in zip(which, templates.least_values[size][:, k]):
                 for at in np.flatnonzero(low == value):

@@ -180,6 +180,17 @@ def test_license_notices_of_all_kinds_are_found(license, notice):
     assert found_licenses(f"{prose(2)} {notice} {prose(3)}") == found_licenses(notice) == [license]
 
 
+def test_edited_notices_are_not_missed():
+    # Made-up notices of 21 words; an edit leaves 13 of their 17 shingles, close to the least that counts.
+    notices = {f"L{i}": [f"n{i}x{k}" for k in range(21)] for i in range(100)}
+    templates = licenses.Templates({name: [" ".join(words)] for name, words in notices.items()}, 0.75)
+    for part in range(10):
+        texts = [" ".join([f"a{part}x{i}x{k}" for k in range(i % 47)] + words[:3] + ["changed"] + words[4:] +
+                          [f"b{part}x{i}x{k}" for k in range(90)]) for i in range(10) for words in notices.values()]
+        found = licenses.find_matches(pa.array(texts), templates)
+        assert [[name for name, *_ in m] for m in found] == [[name] for name in notices] * 10
+
+
 def test_page_text_leaves_out_everything_around_the_article():
     page = ("<html><body><nav><a href=x>Menu</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>Title</h1>"
             "<p>A first paragraph with many words,\n and <b>bold</b> ones &amp; more.<p>Short.</p></article>"
