@@ -8,6 +8,11 @@ clusters' text, an `article` or `main` before others; all its lines are kept,
 short ones too, but for parts that are marked as something else (menus,
 adverts, forms, comments and the like).
 
+A mark can be wrong: layouts name a page's frame after its sidebar, and some pages
+are one form. The mark of an element that encloses the article, or most of the
+page's content text, doesn't count. Between the article's own lines, parts marked
+by name go only if they also have far less text for each tag than the article.
+
 Null and empty pages have an empty text. Unclosed and cut-off markup is read as
 browsers do: a paragraph ends where the next block begins.
 """
@@ -31,8 +36,12 @@ BLOCKS = frozenset(
     "tfoot thead title tr ul".split())
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "aside button canvas datalist dialog fieldset footer form head iframe menu nav noscript object option script select "
-    "style svg template textarea title".split())
+    "button canvas datalist head iframe noscript object option script select style svg template textarea title".split())
+#: Elements that are something other than the article, unless they enclose it.
+BESIDE = frozenset("aside dialog footer menu nav".split())
+#: Elements that count as marked by name.
+FORMS = frozenset(["fieldset", "form"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark an element as something other than the article.
 MARKS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -48,6 +57,8 @@ CUT_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 SIGMA = 1.0
 MOST_TEXT = 0.8
+#: Marked parts with less than this share of the article's text-to-tag ratio don't belong to it.
+LEAST_RATIO = 0.5
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
 
 
@@ -58,6 +69,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, element number, skipped
         self.kinds: list[str] = []
+        self.marked: dict[int, bool] = {}  # element number: marked by name only
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.parts: list[str] = []
         self.tags = 0
@@ -88,9 +100,11 @@ class Lines(HTMLParser):
             skipped = bool(self.open) and self.open[-1][2] or tag in SKIPPED
             if not skipped and tag not in MAIN and tag not in ("html", "body"):
                 named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-                skipped = bool(named) and not MARKS.isdisjoint(re.findall("[a-z]+", named.lower()))
                 # A page's own header goes; an article's header holds its title.
-                skipped |= tag == "header" and not any(t in MAIN for t, _, _ in self.open)
+                if tag in BESIDE or tag == "header" and not any(t in MAIN for t, _, _ in self.open):
+                    self.marked[len(self.kinds)] = False
+                elif tag in FORMS or tag not in HEADINGS and not MARKS.isdisjoint(re.findall("[a-z]+", named.lower())):
+                    self.marked[len(self.kinds)] = True
             self.open.append((tag, len(self.kinds), skipped))
             self.kinds.append(tag)
 
@@ -119,6 +133,16 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return chosen if chosen.any() else np.ones(len(ratio), bool)
 
 
+def held_text(lengths: np.ndarray, tags: np.ndarray, around: list[tuple[int, ...]]) -> tuple[np.ndarray, dict[int, float]]:
+    """Which lines belong to content clusters, and how much of the clusters' text each element holds."""
+    chosen = content_lines(lengths, tags) if len(lengths) else np.zeros(0, bool)
+    held: dict[int, float] = defaultdict(float)
+    for i in np.flatnonzero(chosen):
+        for element in around[i]:
+            held[element] += lengths[i]
+    return chosen, held
+
+
 def main_text(html: str | None) -> str:
     """The text of a page's article, one line for each block."""
     page = Lines()
@@ -127,20 +151,50 @@ def main_text(html: str | None) -> str:
     page.break_line()
     if not page.lines:
         return ""
-    texts, tags, around = zip(*page.lines)
-    lengths = np.fromiter(map(len, texts), float, len(texts))
-    chosen = content_lines(lengths, np.array(tags))
-    held: dict[int, float] = defaultdict(float)
-    for length, elements in zip(lengths[chosen], (a for a, c in zip(around, chosen) if c)):
-        for element in elements:
-            held[element] += length
-    total = lengths[chosen].sum()
-    # Elements are numbered from the outside in. The outermost article wins; comments may nest their own.
-    region = next((e for e in sorted(held) if page.kinds[e] in MAIN and held[e] > total / 2), None)
+    texts, tag_counts, around = zip(*page.lines)
+    lengths, tags = np.fromiter(map(len, texts), float, len(texts)), np.array(tag_counts)
+    marked, everything = page.marked, None
+    while True:
+        plain = np.flatnonzero([marked.keys().isdisjoint(elements) for elements in around])
+        chosen, held = held_text(lengths[plain], tags[plain], [around[i] for i in plain])
+        content = plain[chosen]
+        total = lengths[content].sum()
+        # Elements are numbered from the outside in. The outermost article wins; comments may nest their own.
+        region = article = next((e for e in sorted(held) if page.kinds[e] in MAIN and held[e] > total / 2), None)
+        if article is not None or not marked:
+            break
+        everything = everything or held_text(lengths, tags, around)
+        wrapper = _wrapper(page, around, *everything, lengths, total)
+        if wrapper is None:
+            break
+        del marked[wrapper]
+    if not len(content):
+        return ""
     if region is None:
         region = max((e for e in held if held[e] >= MOST_TEXT * total and page.kinds[e] not in TEXTUAL
                       and page.kinds[e] in BLOCKS), default=None)
-    return "\n".join(t for t, elements in zip(texts, around) if region is None or region in elements)
+    inside = [i for i, elements in enumerate(around) if region is None or region in elements]
+    own = np.intersect1d(inside, plain)
+    usual = lengths[own].sum() / max(tags[own].sum(), 1)
+    sizes: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(2))
+    for i in inside:
+        for element in marked.keys() & around[i]:
+            sizes[element] += lengths[i], tags[i]
+    # Comments can follow a text that no article element ends, so there only parts between its lines can belong to it.
+    first, last = (-1, len(texts)) if article is not None else (content[0], content[-1])
+    belongs = {e for e, (length, count) in sizes.items() if marked[e] and length >= LEAST_RATIO * usual * max(count, 1)}
+    return "\n".join(texts[i] for i in inside
+                     if (parts := marked.keys() & around[i]) <= belongs and (not parts or first < i < last))
+
+
+def _wrapper(page: Lines, around: tuple[tuple[int, ...], ...], chosen: np.ndarray, held: dict[int, float],
+             lengths: np.ndarray, plain: float) -> int | None:
+    """The outermost marked element around most of the content text, or around an article longer than the unmarked text."""
+    article = max((e for e in held if page.kinds[e] in MAIN), key=lambda e: (held[e], -e), default=None)
+    frame = next((elements for elements in around if article in elements), ()) if article is not None and held[article] > plain else ()
+    frame = frame[:frame.index(article)] if frame else ()
+    half = lengths[chosen].sum() / 2
+    return next((e for e in sorted(page.marked) if e in frame or held.get(e, 0) > half), None)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -197,3 +197,17 @@ def test_page_text_leaves_out_everything_around_the_article():
             "<div id=comments><p>Nice read, thank you very much!</p></div><footer>&copy; me</footer>")
     assert html_text.main_text(page) == "Title\nA first paragraph with many words, and bold ones & more.\nShort."
     assert html_text.main_text(None) == "" == html_text.main_text("<p")
+
+
+def test_page_text_survives_misleading_marks():
+    long = [f"<p>{prose(i, 40)}</p>" for i in range(4)]
+    article = f"<article><h1>Title</h1>{long[0]}{long[1]}</article>"
+    expected = "\n".join(["Title", prose(0, 40), prose(1, 40)])
+    menu, comments = "<nav><a href=x>Menu</a></nav>", f"<div id=comments><article>{long[2]}</article>{long[3] * 3}</div>"
+    for page in (f"<div class='content has-sidebar'>{article}</div>", f"<form id=aspnetForm>{menu}{article}{comments}</form>",
+                 f"<form><div class='with-sidebar'>{article}</div>{menu}</form>", f"{menu}{article}{comments}",
+                 f"<form>{menu}<div><h1>Title</h1>{long[0]}{long[1]}</div></form>"):
+        assert html_text.main_text(f"<html><body>{page}</body></html>") == expected
+    inside = (f"<article><h1>Title</h1>{long[0]}<div class=ad><a href=x>Buy</a> now</div><h2 id='related-work'>Related</h2>{long[1]}"
+              f"<section id='discussion'><h2>Discussion</h2>{long[2]}</section></article>")
+    assert html_text.main_text(inside) == "\n".join(["Title", prose(0, 40), "Related", prose(1, 40), "Discussion", prose(2, 40)])
