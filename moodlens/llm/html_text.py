@@ -3,9 +3,9 @@
 A page streams through the standard library's HTML parser, which cuts it into
 lines at block elements. Each line has a text-to-tag ratio. The ratios are
 smoothed with a Gaussian and split by a threshold: lines above it form the
-content clusters. The region to keep is the element that holds most of the
-clusters' text, an `article` or `main` before others; all its lines are kept,
-short ones too, but for parts that are marked as something else (menus,
+content clusters. The region to keep is the `article` or `main` that holds most of
+the clusters' text, else the smallest element around all clusters; all its lines
+are kept, short ones too, but for parts that are marked as something else (menus,
 adverts, forms, comments and the like).
 
 A mark can be wrong: layouts name a page's frame after its sidebar, and some pages
@@ -56,7 +56,6 @@ TEXTUAL = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summ
 CUT_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 SIGMA = 1.0
-MOST_TEXT = 0.8
 #: Marked parts with less than this share of the article's text-to-tag ratio don't belong to it.
 LEAST_RATIO = 0.5
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
@@ -171,8 +170,8 @@ def main_text(html: str | None) -> str:
     if not len(content):
         return ""
     if region is None:
-        region = max((e for e in held if held[e] >= MOST_TEXT * total and page.kinds[e] not in TEXTUAL
-                      and page.kinds[e] in BLOCKS), default=None)
+        shared = set(around[content[0]]).intersection(*(around[i] for i in content))
+        region = max((e for e in shared if page.kinds[e] in BLOCKS - TEXTUAL), default=None)
     inside = [i for i, elements in enumerate(around) if region is None or region in elements]
     own = np.intersect1d(inside, plain)
     usual = lengths[own].sum() / max(tags[own].sum(), 1)

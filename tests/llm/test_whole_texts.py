@@ -211,3 +211,10 @@ def test_page_text_survives_misleading_marks():
     inside = (f"<article><h1>Title</h1>{long[0]}<div class=ad><a href=x>Buy</a> now</div><h2 id='related-work'>Related</h2>{long[1]}"
               f"<section id='discussion'><h2>Discussion</h2>{long[2]}</section></article>")
     assert html_text.main_text(inside) == "\n".join(["Title", prose(0, 40), "Related", prose(1, 40), "Discussion", prose(2, 40)])
+
+
+def test_page_text_without_an_article_element_is_whole():
+    body, last = "".join(f"<p>{prose(i, 60)}</p>" for i in range(9)), prose(9, 60)
+    page = (f"<html><body><nav><a href=x>Menu</a></nav><div id=page><h1>Title</h1><div>{body}</div><div><h2>Last</h2><p>{last}</p></div>"
+            "</div><div id=comments><p>Nice read, thank you very much!</p></div><footer>me</footer>")
+    assert html_text.main_text(page) == "\n".join(["Title", *(prose(i, 60) for i in range(9)), "Last", last])
