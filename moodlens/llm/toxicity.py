@@ -4,8 +4,9 @@ Words become symbols: insult, threat, target, negation, reported speech, other.
 Small transducers read the symbols of one clause and rewrite them: an insult
 behind a negation is weakened, one in reported speech is quoted, one that
 follows or precedes a target is aimed. Composed, they are one machine that runs
-once over each clause that holds an insult or a threat. A text's score is a
-logistic function of its matched clauses.
+over each clause that holds an insult or a threat; targets behind an insult are
+found by reading the clause from its end. A text's score is a logistic function
+of its matched clauses.
 
 What counts as an insult is learned: word beginnings (and whole words) that
 occur in toxic texts far more often than chance allows. So are the weights of
@@ -90,6 +91,12 @@ AIM = Transducer({(0, TARGET): (1, OTHER), (1, INSULT): (1, "A"), (1, THREAT): (
 GRAMMAR = WEAKEN.then(QUOTE).then(AIM)
 
 
+def read_clause(symbols: str) -> str:
+    """What the grammar writes for a clause; an insult or a threat left plain is aimed if a target comes behind it."""
+    behind = AIM.run(symbols[::-1])[::-1]
+    return "".join(b if w in (INSULT, THREAT) else w for w, b in zip(GRAMMAR.run(symbols), behind))
+
+
 @dataclass
 class Model:
     """The learned lexicon (text and whether it is a whole word, with a weight) and the clause weights."""
@@ -140,7 +147,7 @@ def clause_values(column: pa.Array, model: Model) -> np.ndarray:
         first, done = int(np.searchsorted(words.starts, low)), int(np.searchsorted(words.starts, high))
         texts = [words.data[words.starts[k]:words.ends[k]].decode() for k in range(first, done)]
         read = [symbol(text, model) for text in texts]
-        for (_, weight), written in zip(read, GRAMMAR.run("".join(s for s, _ in read))):
+        for (_, weight), written in zip(read, read_clause("".join(s for s, _ in read))):
             if written in KINDS:
                 out[row, kinds.index(written)] += weight
     return out

@@ -142,6 +142,14 @@ def test_toxicity_learns_insults(spark):
     assert toxicity.GRAMMAR.run("GI") == "OA" and toxicity.GRAMMAR.run("NOI") == "OOW" and toxicity.GRAMMAR.run("ROI") == "OOQ"
 
 
+def test_insults_in_front_of_a_target_are_aimed():
+    # A made-up insult, as the lexicon would hold it.
+    model = toxicity.Model({("blorgface", True): 1.0})
+    texts = ["Blorgface, all of you", "you blorgface", "blorgface", "not a blorgface, you", "said blorgface to you"]
+    kinds = [dict(zip(toxicity.KINDS, row)) for row in toxicity.clause_values(pa.array(texts), model)]
+    assert ["".join(k for k, value in row.items() if value) for row in kinds] == ["A", "A", "I", "W", "Q"]
+
+
 def test_licenses_are_found_once_each(spark):
     text = f"{prose(2)}\nReleased under the MIT License.\n{prose(3)} licensed under the apache license, version 2.0. {prose(5)}"
     rows = licenses.scan_licenses(spark.createDataFrame([(text,), (prose(9),), (None,)], "text string")).collect()
