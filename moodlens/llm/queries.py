@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import (html_text, interpolation, licenses, mixture, near_duplicates, phrases, quality, record_files,
-                          token_counts, toxicity)
+from moodlens.llm import (filter_audit, html_text, interpolation, languages, licenses, mixture, near_duplicates, phrases,
+                          quality, record_files, token_counts, toxicity, vector_codes)
 from moodlens.session import run_dir, shared_dir
 
 
@@ -93,3 +93,29 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return interpolation.score_texts(_read(spark, folder, "documents"), role).select(
         "doc_id", (F.col("role") == interpolation.HELD_OUT).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; one document in five, by a hash of its id, is held out from learning."""
+    shared_dir(spark)
+    docs = _read(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    model = languages.learn(docs.where(~held_out))
+    return languages.predict(docs.select("doc_id", "text"), model, keep=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with its squared error and that of all embeddings with the same label."""
+    shared_dir(spark)
+    coded, books = vector_codes.compress_vectors(_read(spark, folder, "embeddings"), keep=["vec_id", "label"])
+    coded = coded.checkpoint()
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.describe_codebooks(books)).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove at each place of every order, for each language."""
+    shared_dir(spark)
+    return filter_audit.audit(filter_audit.failed_filters(_read(spark, folder, "documents")), _read(spark, folder, "labels"))
