@@ -223,7 +223,7 @@ def _means(assigned: DataFrame, books: np.ndarray, kind: type) -> np.ndarray:
     total = np.zeros((PARTS * entries, width + 1), object)
     for entry, i, value in sums.collect():
         total[entry, i] = int(value)
-    new = books.reshape(-1, width).copy()
+    new = books.reshape(PARTS * entries, width).copy()
     for entry in np.flatnonzero(total[:, width]):
         new[entry] = total[entry, :width] // total[entry, width]
     return new.reshape(books.shape)
