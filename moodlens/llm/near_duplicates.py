@@ -9,9 +9,10 @@ first k + 1 must have one in common. Parts that hold nothing but a widespread
 passage, or nothing at all, come last and are left out without losing a pair.
 
 A signature's sets are first compared with one of them only. Of all that met the
-same set, those still in different components are then compared pair by pair, so
-a large group of near copies costs few comparisons and no link between
-components is missed.
+same set, those still in different components are then compared with each other,
+and of the links found only those that join two components are returned. So a
+large group of near copies gives at most one link for each member, and no link
+between components is missed.
 Every comparison is exact on the shingle sets.
 
 A null text, or one without words, has no shingle and no link. A null id takes
@@ -36,8 +37,8 @@ GROUPED = 2_000_000
 #: Shingles known to be widespread. Which ones are listed decides the speed, not the result.
 LISTED = 200_000
 FILTER_BITS = 21
-#: Sets of one meeting that a task compares with as many others.
-MEETING = 4096
+#: Sets of one meeting that a task compares with as many others, and shingles that they have together.
+MEETING, MEETING_SHINGLES = 4096, 4_000_000
 #: Sets, and cells of their profiles, that are compared at a time.
 COMPARED = 1024
 
@@ -103,16 +104,20 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # several tasks, each of which gets two of its blocks.
     met = stars.select(F.col("a").alias("hub"), F.explode(F.array("a", "b")).alias("node")).distinct()
     placed = met.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = named.groupBy("node").agg(F.first("profile").alias("profile"), F.first("n_shingles").alias("size"))
+    # Sets that share a signature have nearly the same size.
+    blocks = F.ceil(F.col("n") * F.greatest(F.lit(1 / MEETING), 2 * F.col("size") / MEETING_SHINGLES))
     apart = (placed.groupBy("hub").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
-             .where("lo < hi AND n > 2").select("hub", F.ceil(F.col("n") / MEETING).alias("blocks")))
+             .where("lo < hi AND n > 2").join(known.select(F.col("node").alias("hub"), "size"), "hub").select("hub", blocks.alias("blocks")))
     own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = (placed.join(apart, "hub").select("hub", "node", "component", own.alias("own"), other.alias("other"))
-            .join(named.groupBy("node").agg(F.first("profile").alias("profile")), "node")
+            .join(known, "node")
             .select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                     "node", "component", "profile"))
-    pairs = left.groupBy("hub", "low", "high").applyInArrow(_still_apart, "a long, b long").distinct().join(
-        stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = _verified(docs, pairs.checkpoint()).checkpoint()
+    meeting = ["hub", "low", "high"]
+    still = left.groupBy(*meeting).applyInArrow(_still_apart, "hub long, low long, high long, node long, component long").checkpoint()
+    more = (still.join(_held_sets(docs, still.select("node").distinct()), "node").groupBy(*meeting)
+            .applyInArrow(_joining_links, "a long, b long").checkpoint())
     if not more.isEmpty():
         found = components(links.unionByName(more)).checkpoint()
 
@@ -125,26 +130,73 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def _still_apart(table: pa.Table) -> pa.Table:
-    """The pairs of sets in different components that their profiles don't rule out, compared in blocks."""
+    """The members of a meeting whose profile allows a link to another component, compared in blocks."""
     table = table.sort_by("component")
-    node, component = table.column("node").to_numpy(), table.column("component").to_numpy()
+    component = table.column("component").to_numpy()
     counts = [np.frombuffer(p, np.uint8) for p in table.column("profile").to_pylist()]
     # A full cell may stand for more shingles: such a set is never ruled out.
     open_end = np.array([c.max() == 255 for c in counts])
     width = min(map(len, counts))
     sizes = np.array([c.sum(dtype=np.int64) for c in counts])
-    blocks = [slice(lo, lo + COMPARED) for lo in range(0, len(node), COMPARED)]
+    kept = np.zeros(len(component), bool)
+    for rows, others in _block_pairs(component):
+        near = 3 * (sizes[rows, None] + sizes[None, others]) <= 7 * _overlap(counts[rows], counts[others], width)
+        near |= open_end[rows, None] | open_end[None, others]
+        near &= component[rows, None] != component[None, others]
+        kept[rows] |= near.any(axis=1)
+        kept[others] |= near.any(axis=0)
+    return table.filter(pa.array(kept)).drop_columns("profile")
+
+
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Links between similar sets of a meeting: enough to join all components that any link joins, and no more."""
+    table = table.sort_by("component")
+    node, component = table.column("node").to_numpy(), table.column("component").to_numpy().copy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+    sizes = np.array([len(x) for x in sets])
     found = [np.zeros((2, 0), np.int64)]
+    for rows, others in _block_pairs(component):
+        near = similar(_shared(sets[rows], sets[others]), sizes[rows, None], sizes[None, others])
+        for x in np.flatnonzero((near & (component[rows, None] != component[None, others])).any(axis=1)):
+            partners = others.start + np.flatnonzero(near[x])
+            x += rows.start
+            names, first = np.unique(component[partners], return_index=True)
+            partners = partners[first[names != component[x]]]
+            found.append(np.stack([np.full(len(partners), node[x]), node[partners]]))
+            component[np.isin(component, names)] = component[x]
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _block_pairs(component: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Pairs of blocks that cover all pairs of members, but for those wholly inside one component."""
+    blocks = [slice(lo, min(lo + COMPARED, len(component))) for lo in range(0, len(component), COMPARED)]
     for i, rows in enumerate(blocks):
         for others in blocks[i:]:
-            if component[rows][0] == component[others][-1]:
-                continue
-            near = 3 * (sizes[rows, None] + sizes[None, others]) <= 7 * _overlap(counts[rows], counts[others], width)
-            near |= open_end[rows, None] | open_end[None, others]
-            x, y = np.nonzero(near & (component[rows, None] < component[None, others]))
-            found.append(np.stack([node[rows][x], node[others][y]]))
-    a, b = np.sort(np.concatenate(found, axis=1), axis=0)
-    return pa.table({"a": a, "b": b})
+            if (component[rows] != component[rows.start]).any() or (component[others] != component[rows.start]).any():
+                yield rows, others
+
+
+def _shared(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of some sets shares with each of the others."""
+    values = np.concatenate(some + others)
+    owner = np.repeat(np.arange(len(some) + len(others)), [len(x) for x in some + others])
+    _, column = np.unique(values, return_inverse=True)
+    # A shingle of one side only is shared with nobody.
+    here, there = (np.zeros(column.max(initial=0) + 1, bool) for _ in range(2))
+    here[column[owner < len(some)]] = there[column[owner >= len(some)]] = True
+    both = here & there
+    kept = both[column]
+    owner, column = owner[kept], (np.cumsum(both) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(some), len(others)), np.float32)
+    for lo in range(0, int(both.sum()), COMPARED):
+        part = slice(*np.searchsorted(column, [lo, lo + COMPARED]))
+        held = np.zeros((len(some) + len(others), COMPARED), np.float32)
+        held[owner[part], column[part] - lo] = 1
+        total += held[:len(some)] @ held[len(some):].T
+    return total.astype(np.int64)
 
 
 def _overlap(some: list[np.ndarray], others: list[np.ndarray], width: int) -> np.ndarray:
@@ -297,26 +349,30 @@ def _likely(named: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "of_a", "of_b").mapInArrow(rule_out, "a long, b long").checkpoint())
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar, by their whole shingle sets."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    # A filter of fixed size keeps most sets that no pair needs out of the shuffle.
+def _held_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of the nodes in `wanted`, which names each once, as bytes."""
+    # A filter of fixed size keeps most sets that nobody needs out of the shuffle.
     bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[[r[0] for r in ends.select(F.shiftrightunsigned("node", 64 - FILTER_BITS)).distinct().collect()]] = True
+    bits[wanted.select(F.shiftrightunsigned("node", 64 - FILTER_BITS).alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)] = True
     packed_bits = np.packbits(bits).tobytes()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(np.frombuffer(packed_bits, np.uint8)).astype(bool)
+        needed = np.unpackbits(np.frombuffer(packed_bits, np.uint8)).astype(bool)
         for part in slices_by_bytes(batches, "text", BATCH_BYTES):
             values, first, nodes = shingle_sets(part.column(0))
             chosen = np.unique(nodes, return_index=True)[1]
-            chosen = chosen[(nodes[chosen] != 0) & wanted[nodes[chosen].view(np.uint64) >> np.uint64(64 - FILTER_BITS)]]
+            chosen = chosen[(nodes[chosen] != 0) & needed[nodes[chosen].view(np.uint64) >> np.uint64(64 - FILTER_BITS)]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[chosen]), pa.array([values[first[i]:first[i + 1]].tobytes() for i in chosen], pa.binary())],
                 names=["node", "shingles"])
 
-    held = docs.select("text").mapInArrow(sets, "node long, shingles binary").join(ends.distinct(), "node").groupBy("node").agg(
+    return docs.select("text").mapInArrow(sets, "node long, shingles binary").join(wanted, "node").groupBy("node").agg(
         F.first("shingles").alias("shingles")).checkpoint()
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar, by their whole shingle sets."""
+    held = _held_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     both = (pairs.join(held.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(held.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a"))
 

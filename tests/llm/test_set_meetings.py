@@ -1,10 +1,10 @@
-"""Which sets of a meeting are still compared: none that is similar may be ruled out."""
+"""Sets that met: none with a link is ruled out, and the links returned join what all links would."""
 
 import numpy as np
 import pyarrow as pa
 
 from moodlens.llm import near_duplicates
-from moodlens.llm.near_duplicates import _still_apart, profiles, similar
+from moodlens.llm.near_duplicates import _joining_links, _still_apart, profiles, similar
 
 
 def _sets(rng: np.random.Generator) -> list[np.ndarray]:
@@ -18,21 +18,66 @@ def _sets(rng: np.random.Generator) -> list[np.ndarray]:
     return out
 
 
-def test_no_similar_pair_of_different_components_is_ruled_out(monkeypatch):
+def _meeting(sets: list[np.ndarray], component: np.ndarray) -> pa.Table:
+    first = np.append(0, np.cumsum([len(s) for s in sets]))
+    return pa.table({"node": np.arange(len(sets)), "component": component,
+                     "profile": pa.array(profiles(np.concatenate(sets), first), pa.binary()),
+                     "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+
+
+def _links(sets: list[np.ndarray], component: np.ndarray) -> set[tuple[int, int]]:
+    """All similar pairs of different components, one by one."""
+    return {(i, j) for i in range(len(sets)) for j in range(i + 1, len(sets)) if component[i] != component[j]
+            and similar(len(np.intersect1d(sets[i], sets[j])), len(sets[i]), len(sets[j]))}
+
+
+def _joined(component: np.ndarray, links) -> list[int]:
+    """Each member's component once the links are added."""
+    name = component.tolist()
+    for a, b in links:
+        name = [name[a] if x == name[b] else x for x in name]
+    return [name.index(x) for x in name]
+
+
+def test_no_member_with_a_link_is_ruled_out(monkeypatch):
     monkeypatch.setattr(near_duplicates, "COMPARED", 7)
     rng = np.random.default_rng(5)
     sets = _sets(rng)
     component = rng.integers(0, 4, len(sets))
-    first = np.append(0, np.cumsum([len(s) for s in sets]))
-    found = _still_apart(pa.table({"node": np.arange(len(sets)), "component": component,
-                                   "profile": pa.array(profiles(np.concatenate(sets), first), pa.binary())}))
-    pairs = list(zip(found["a"].to_pylist(), found["b"].to_pylist()))
-    wanted = {(i, j) for i in range(len(sets)) for j in range(i + 1, len(sets)) if component[i] != component[j]
-              and similar(len(np.intersect1d(sets[i], sets[j])), len(sets[i]), len(sets[j]))}
-    assert len(wanted) > 10 and wanted <= set(pairs)
-    assert len(pairs) == len(set(pairs)) and all(a < b and component[a] != component[b] for a, b in pairs)
+    wanted = _links(sets, component)
+    assert len(wanted) > 10
+    assert {i for pair in wanted for i in pair} <= set(_still_apart(_meeting(sets, component)).column("node").to_pylist())
+
+
+def test_links_join_what_all_similar_pairs_join(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COMPARED", 7)
+    rng = np.random.default_rng(6)
+    sets = _sets(rng)
+    for component in (rng.integers(0, 9, len(sets)), np.arange(len(sets)), np.zeros(len(sets), int)):
+        found = _joining_links(_meeting(sets, component).drop_columns("profile"))
+        pairs = list(zip(found["a"].to_pylist(), found["b"].to_pylist()))
+        wanted = _links(sets, component)
+        assert {tuple(sorted(p)) for p in pairs} <= wanted
+        assert _joined(component, pairs) == _joined(component, wanted)
+        assert len(pairs) < max(1, len(np.unique(component)))
 
 
 def test_one_component_needs_no_comparison():
-    same = pa.array(profiles(np.arange(8, dtype=np.uint64), np.array([0, 4, 8])), pa.binary())
-    assert _still_apart(pa.table({"node": [1, 2], "component": [1, 1], "profile": same})).num_rows == 0
+    alike = [np.arange(4, dtype=np.uint64), np.arange(4, 8, dtype=np.uint64)]
+    assert _still_apart(_meeting(alike, np.array([1, 1]))).num_rows == 0
+
+
+def test_many_texts_just_below_the_limit(spark):
+    """Variants of one text, made up for the test, of which only neighbours are similar enough."""
+    base = [f"w{i}" for i in range(240)]
+    texts = [" ".join([f"n{k}x{i}" if k <= i // 11 < k + 3 else w for i, w in enumerate(base)]) for k in range(20)]
+    texts += [" ".join([f"v{k}y{i}" if (i + k) % 40 < 2 else w for i, w in enumerate(base)]) for k in range(0, 40, 3)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(236)} for t in texts]
+    least = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 75 * len(a | b):
+                    least[i] = least[j] = min(least[i], least[j])
+    found = near_duplicates.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == least
