@@ -11,21 +11,26 @@ DEFAULT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The feed's creation-time form, e.g. 'Mon Mar 02 12:00:00 +0000 2026'.
 FEED_TIME_RE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"
 TEN_SECONDS_US = 10_000_000
+DAY_US = 86_400_000_000
 
 
-def format_time(ts: Column, fmt: str = DEFAULT_FORMAT) -> Column:
-    """Render a timestamp in the session time zone (UTC); fractions are dropped."""
-    return F.date_format(F.date_trunc("second", ts), fmt)
+def utc_day(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int"))
 
 
-def format_epoch_seconds(seconds: Column, fmt: str = DEFAULT_FORMAT) -> Column:
-    return F.date_format(F.timestamp_seconds(F.floor(seconds)), fmt)
+def format_time(ts: Column, fmt: str = DEFAULT_FORMAT) -> Column:
+    """Render a timestamp in UTC, whatever the session's time zone; fractions are dropped."""
+    clock = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+             + F.make_dt_interval(secs=F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)")))
+    # A timestamp without a zone prints in the default form as it is.
+    return clock.cast("string") if fmt == DEFAULT_FORMAT else F.date_format(clock, fmt)
 
 
 def parse_feed_time(s: Column) -> Column:
     """Parse the feed's created_at form as UTC; anything else gives NULL."""
     body = F.substring(s, 5, 100)
-    return F.when(s.rlike(FEED_TIME_RE), F.try_to_timestamp(body, F.lit("MMM dd HH:mm:ss '+0000' yyyy")))
+    return F.when(s.rlike(FEED_TIME_RE), F.try_to_timestamp(body, F.lit("MMM dd HH:mm:ss xx yyyy")))
 
 
 def window_start(ts: Column, width_us: int = TEN_SECONDS_US) -> Column:

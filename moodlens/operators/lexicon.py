@@ -81,11 +81,11 @@ def _lookup(keys: list[str], values: list[int], word: Column) -> tuple[Column, C
     return word.isin(keys), F.element_at(table, word)
 
 
-def inline_score(words: Column, lex: Lexicon) -> tuple[Column, Column]:
-    """(hits int, sum_milli bigint) of a word-array column (letter_runs of a text) with an inlined lexicon.
+def hit_values(words: Column, lex: Lexicon) -> Column:
+    """What each word of a word array (letter_runs of a text) contributes, at its place; NULL for words that are no hits.
 
     `words` should be a plain column: it is read again inside the per-word
-    lambda (for the preceding word). NULL words give NULLs.
+    lambda (for the preceding word).
     """
     if not lex.inline:
         raise ValueError("lexicon is too large to inline; use with_scores with key columns")
@@ -100,12 +100,33 @@ def inline_score(words: Column, lex: Lexicon) -> tuple[Column, Column]:
         raw = polarity * f
         return F.when(is_hit, F.greatest(F.lit(-CLAMP).cast("bigint"), F.least(F.lit(CLAMP).cast("bigint"), raw)))
 
-    contribs = F.transform(words, contribution)
+    return F.transform(words, contribution)
+
+
+def inline_score(words: Column, lex: Lexicon) -> tuple[Column, Column]:
+    """(hits int, sum_milli bigint) of a word-array column with an inlined lexicon. NULL words give NULLs."""
+    contribs = hit_values(words, lex)
     hits = F.size(F.filter(contribs, lambda x: x.isNotNull())).cast("int")
     total = F.aggregate(contribs, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("bigint")))
     return (F.when(words.isNotNull(), hits), F.when(words.isNotNull(), total))
 
 
+def explain_scores(df: DataFrame, text_col: str, lex: Lexicon, keep: list[str]) -> DataFrame:
+    """Which words moved a text's score: keep, word, hits and sum_milli for each lexicon word in a text.
+
+    Summed over a text's words they give the hits and sum_milli of with_scores. A
+    modifier counts under the word it changes. Texts without a hit give no row.
+    """
+    words = with_computed(df.select(*keep, text_col), "_words", letter_runs(F.col(text_col)))
+    valued = with_computed(words.select(*keep, "_words"), "_values", hit_values(F.col("_words"), lex))
+    pairs = with_computed(valued, "_hits", F.filter(
+        F.arrays_zip(F.col("_words").alias("word"), F.col("_values").alias("milli")), lambda x: x["milli"].isNotNull()))
+    each = pairs.select(*keep, "_hits", F.explode(F.array_distinct(F.transform("_hits", lambda x: x["word"]))).alias("word"))
+    own = F.filter("_hits", lambda x: x["word"] == F.col("word"))
+    return each.select(*keep, "word", F.size(own).cast("bigint").alias("hits"),
+                       F.aggregate(own, F.lit(0).cast("bigint"), lambda acc, x: acc + x["milli"]).alias("sum_milli"))
+
+
 def score_from_sums(hits: Column, sum_milli: Column) -> Column:
     return F.when(hits > 0, sum_milli / hits / F.lit(1e6)).when(hits.isNotNull(), F.lit(0.0))
 

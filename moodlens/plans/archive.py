@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.classes import tally_columns
 from moodlens.functions.text import cleanse, letters_only, split_lines, tokenize
-from moodlens.functions.timefmt import DEFAULT_FORMAT, cutoff_slots, format_time
+from moodlens.functions.timefmt import DEFAULT_FORMAT, cutoff_slots, format_time, utc_day
 from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS, before_date, holds_term, lang_in
 from moodlens.operators.compute import with_computed
 from moodlens.operators.lexicon import load_lexicon, with_scores
@@ -227,7 +227,7 @@ def daily_topic_sentiment(spark: SparkSession, data_dir: str, terms: Sequence[st
     scored = scored_statuses(spark, data_dir, ["created_at"]).where(F.col("created_at").isNotNull())
     matched = F.filter(F.array(*[F.when(holds_term(F.col("text"), [t]), F.lit(t)) for t in terms]),
                        lambda x: x.isNotNull())
-    per_term = scored.select(F.to_date("created_at").alias("day"), F.explode(matched).alias("term"), "label", "score")
+    per_term = scored.select(utc_day(F.col("created_at")).alias("day"), F.explode(matched).alias("term"), "label", "score")
     return (per_term.groupBy("day", "term")
             .agg(F.count("*").alias("posts"), *tally_columns(F.col("label")), F.avg("score").alias("mean_score")))
 
@@ -299,7 +299,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, lateness_seconds: in
     df = canonical_archive(spark, data_dir, ["created_at", "retrieved_at"])
     df = df.where(F.col("created_at").isNotNull() & F.col("retrieved_at").isNotNull())
     delay_us = F.unix_micros("retrieved_at") - F.unix_micros("created_at")
-    df = df.select(F.to_date("created_at").alias("day"), delay_us.alias("d"))
+    df = df.select(utc_day(F.col("created_at")).alias("day"), delay_us.alias("d"))
     return (df.groupBy("day").agg(
         F.count("*").alias("posts"),
         F.count_if(F.col("d") > F.lit(lateness_seconds * 1_000_000)).alias("late"),

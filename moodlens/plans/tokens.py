@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import tokenize
+from moodlens.functions.timefmt import utc_day
 from moodlens.operators.statuses import canonical_archive, history_text, non_empty
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.archive import _HISTORY_CANON, scored_statuses, tokens_sql
@@ -103,7 +104,7 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     """
     scored = (scored_statuses(spark, data_dir, ["created_at"])
               .where((F.col("hits") > 0) & F.col("created_at").isNotNull())
-              .select(F.to_date("created_at").alias("day"), "score"))
+              .select(utc_day(F.col("created_at")).alias("day"), "score"))
     path = run_dir(spark, "daily_scores")
     scored.write.mode("errorifexists").parquet(path)
     scored = spark.read.schema("day date, score double").parquet(path)
@@ -138,4 +139,4 @@ def exact_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """(day, score) of statuses with a hit: the exact input approx_polarity_quantiles is checked against."""
     scored = scored_statuses(spark, data_dir, ["created_at"]).where((F.col("hits") > 0) & F.col("created_at").isNotNull())
-    return scored.select(F.to_date("created_at").alias("day"), "score")
+    return scored.select(utc_day(F.col("created_at")).alias("day"), "score")

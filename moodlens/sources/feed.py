@@ -24,6 +24,7 @@ STATUS_FIELDS = [
     ("id_str", "$.id_str", "string"),
     ("user_id", "$.user.id", "bigint"),
     ("screen_name", "$.user.screen_name", "string"),
+    ("user_location", "$.user.location", "string"),
     ("lang", "$.lang", "string"),
     ("text", "$.text", "string"),
     ("truncated", "$.truncated", "boolean"),
@@ -80,6 +81,22 @@ def parse_statuses(feed: DataFrame, keep: tuple[str, ...] = ("line_id", "arrived
                .withColumn("post_text", F.coalesce(F.col("full_text"), F.col("text"))))
 
 
+def archive_rows(feed: DataFrame) -> DataFrame:
+    """Status rows of the feed in the form of the status archive, retrieved when they arrived."""
+    def message(path: str, *fields: tuple[str, str]) -> Column:
+        is_object = F.coalesce(_json_type(F.col("_v"), path).startswith("OBJECT"), F.lit(False))
+        return F.when(is_object, F.struct(*[F.col(c).alias(name) for name, c in fields]))
+
+    classified = classify_lines(feed).where(F.col("reject").isNull())
+    out = classified.select("arrived_at", "_v", *_extract(F.col("_v")))
+    return out.select(
+        "id_str", parse_feed_time(F.col("created_at_raw")).alias("created_at"), "user_id", "screen_name", "user_location",
+        "lang", "text", F.coalesce("full_text", "text").alias("full_text"),
+        message("$.extended_tweet", ("full_text", "full_text")).alias("extended_tweet"),
+        message("$.retweeted_status", ("id_str", "retweeted_id_str"), ("full_text", "retweeted_text")).alias("retweeted_status"),
+        F.col("arrived_at").alias("retrieved_at"))
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Rejected feed lines with their reason."""
     return classify_lines(feed).where(F.col("reject").isNotNull()).select("line_id", "reject")

@@ -2,9 +2,9 @@
 
 import pytest
 
-from moodlens.plans import archive, cells, collect, corpus, feed_jobs, records, steps, tokens, vector_jobs, windows
+from moodlens.plans import archive, cells, collect, corpus, drivers, feed_jobs, records, steps, tokens, vector_jobs, windows
 from moodlens.streaming import collect as stream_collect
-from moodlens.streaming import live
+from moodlens.streaming import accounts, archive_feed, live, raw_text
 
 from tests.oracle import assert_same
 
@@ -63,6 +63,10 @@ CASES = [
     (live.stream_status_text, live.STREAM_STATUS_TEXT_SQL),
     (live.stream_tumbling_window, live.STREAM_TUMBLING_WINDOW_SQL),
     (live.stream_dedupe_feed, live.STREAM_DEDUPE_FEED_SQL),
+    (drivers.sentiment_drivers, drivers.SENTIMENT_DRIVERS_SQL),
+    (accounts.sentiment_by_user_window, accounts.SENTIMENT_BY_USER_WINDOW_SQL),
+    (archive_feed.archive_live_feed, archive_feed.ARCHIVE_LIVE_FEED_SQL),
+    (raw_text.live_raw_text_sentiment, raw_text.LIVE_RAW_TEXT_SENTIMENT_SQL),
 ] + [(getattr(steps, n[:-4].lower()), getattr(steps, n)) for n in sorted(dir(steps))
      if n.endswith("_SQL") and not n.startswith("_")]
 
