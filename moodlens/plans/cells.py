@@ -10,7 +10,7 @@ from moodlens.functions.text import letters_only
 from moodlens.operators.lexicon import load_lexicon, with_scores
 from moodlens.operators.compute import with_computed
 from moodlens.operators.numbering import dense_index
-from moodlens.operators.snapshots import read_latest, write_snapshot
+from moodlens.operators.snapshots import latest_version, read_latest, write_snapshot
 from moodlens.plans.sql_parts import lexicon_scores
 from moodlens.session import run_dir
 from moodlens.sources.tables import read_table
@@ -32,11 +32,36 @@ def current_cells(cells: DataFrame) -> DataFrame:
                          F.col("_c.version").alias("version"))
 
 
+def upsert_cells(spark: SparkSession, table_root: str, writes: DataFrame) -> DataFrame:
+    """Apply cell writes to the newest snapshot of a cell table; the newest write per cell wins.
+
+    The merged table is written as the next complete version, so readers see
+    either the old or the new table, never a mix. All other cells stay.
+    """
+    base = read_latest(spark, table_root, CELL_SCHEMA) if latest_version(spark, table_root) else None
+    merged = current_cells(writes if base is None else base.unionByName(writes.select(*base.columns)))
+    write_snapshot(merged, table_root)
+    return read_latest(spark, table_root, CELL_SCHEMA)
+
+
+def load_cells(spark: SparkSession, table_root: str, cells: DataFrame) -> DataFrame:
+    """Put cells without a version (one row per cell) in a table as its newest writes.
+
+    They win over what the table holds, whatever its versions. A cell that holds
+    the loaded value already keeps its version, so loading again changes nothing.
+    """
+    base = read_latest(spark, table_root, CELL_SCHEMA)
+    newest = base.agg(F.max("version")).first()[0]
+    keys = ["row_key", "family", "qualifier"]
+    held = base.select(*keys, "value", F.lit(True).alias("_held"))
+    fresh = cells.join(held, keys + ["value"], "left").where("_held IS NULL").select(
+        *keys, "value", F.lit(0 if newest is None else newest + 1).cast("bigint").alias("version"))
+    return upsert_cells(spark, table_root, fresh)
+
+
 def cells_latest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Resolve the cell log into current cells and write them as a new complete snapshot."""
-    root = table_dir or run_dir(spark, "cells_latest")
-    write_snapshot(current_cells(read_table(spark, data_dir, "tweet_cells")), root)
-    return read_latest(spark, root, CELL_SCHEMA)
+    """Merge the cell log into the current cell table, written as a new complete snapshot."""
+    return upsert_cells(spark, table_dir or run_dir(spark, "cells_latest"), read_table(spark, data_dir, "tweet_cells"))
 
 
 CURRENT_CELLS_SQL = """
@@ -133,16 +158,26 @@ GROUP BY ALL
 """
 
 
-def training_records(cells: DataFrame, lex) -> DataFrame:
-    """Weakly labelled records from current content:tweet cells: id, polarity (labeller codes), text, json."""
-    posts = current_cells(cells).where((F.col("family") == "content") & (F.col("qualifier") == "tweet"))
-    clean = with_computed(posts.select(F.col("row_key").alias("id"), "value"), "text",
-                          letters_only(F.col("value"))).drop("value").where(F.col("text") != F.lit(""))
+def label_posts(posts: DataFrame, lex) -> DataFrame:
+    """Weakly labelled records from posts (id, value): id, polarity (labeller codes), text, json; empty ones drop out."""
+    clean = with_computed(posts.select("id", "value"), "text", letters_only(F.col("value"))).drop("value").where(F.col("text") != F.lit(""))
     scored = with_scores(clean, "text", lex, key_cols=["id"])
     rec = scored.select("id", sign_to_class(F.col("sum_milli"), "positive_first").alias("polarity"), "text")
     return rec.withColumn("json", F.to_json(F.struct("id", "polarity", "text")))
 
 
+def training_records(cells: DataFrame, lex) -> DataFrame:
+    """Weakly labelled records from current content:tweet cells."""
+    posts = current_cells(cells).where((F.col("family") == "content") & (F.col("qualifier") == "tweet"))
+    return label_posts(posts.select(F.col("row_key").alias("id"), "value"), lex)
+
+
+def record_cells(records: DataFrame) -> DataFrame:
+    """Labelled records as cells of the training table, at trainset:json."""
+    return records.select(F.col("id").alias("row_key"), F.lit("trainset").alias("family"),
+                          F.lit("json").alias("qualifier"), F.col("json").alias("value"))
+
+
 def build_training_set(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Label the raw table's posts with the lexicon and store them at trainset:json.
 
@@ -157,9 +192,7 @@ def build_training_set(spark: SparkSession, data_dir: str, table_dir: str | None
     fresh.write.mode("errorifexists").parquet(staged)
     records = spark.read.schema(fresh.schema).parquet(staged)
     root = table_dir or run_dir(spark, "trainset")
-    cells = records.select(F.col("id").alias("row_key"), F.lit("trainset").alias("family"),
-                           F.lit("json").alias("qualifier"), F.col("json").alias("value"))
-    write_snapshot(cells, root)
+    write_snapshot(record_cells(records), root)
     return records
 
 

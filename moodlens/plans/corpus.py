@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from moodlens.functions.text import is_blank, split_lines, split_spaces, trim_unicode
 from moodlens.operators.compute import with_computed
 from moodlens.operators.numbering import dense_index
-from moodlens.operators.snapshots import read_latest, write_snapshot
+from moodlens.operators.snapshots import latest_version, read_latest, write_snapshot
+from moodlens.plans.cells import CURRENT_CELLS_SQL, load_cells, upsert_cells
 from moodlens.session import run_dir
 from moodlens.sources.tables import read_table
 
 SHARD_NAME = r"^tweets_(.+)_([0-9]+)\.txt$"
-CELL_SCHEMA = "row_key string, family string, qualifier string, value string"
 
 
 def numbered_corpus_lines(corpus: DataFrame) -> DataFrame:
@@ -53,13 +53,14 @@ INDEX_CORPUS_TSV_SQL = _numbered_lines_sql() + "\nSELECT id, text FROM numbered\
 
 
 def load_raw_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Load the corpus into the keyed raw cell table (content:tweet), written as a new complete snapshot."""
+    """Load the corpus into the keyed raw cell table (content:tweet); the table's other cells stay.
+
+    The merged table is written as a new complete snapshot.
+    """
     numbered = numbered_corpus_lines(read_table(spark, data_dir, "corpus_lines"))
     cells = numbered.select(F.col("id").cast("string").alias("row_key"), F.lit("content").alias("family"),
                             F.lit("tweet").alias("qualifier"), F.col("text").alias("value"))
-    root = table_dir or run_dir(spark, "raw_table")
-    write_snapshot(cells, root)
-    return read_latest(spark, root, CELL_SCHEMA)
+    return load_cells(spark, table_dir or run_dir(spark, "raw_table"), cells).drop("version")
 
 
 LOAD_RAW_TABLE_SQL = _numbered_lines_sql() + """
@@ -162,21 +163,60 @@ WHERE regexp_matches(value, '(?s)^([^\t]*)\t(.*)$') AND regexp_matches(regexp_ex
 """
 
 
+def keyed_cells(indexed: DataFrame) -> DataFrame:
+    """'id TAB text' lines as content:tweet cells; of lines with the same key the greatest value (binary order) stays."""
+    df = keyed_lines(indexed).where(F.col("key").isNotNull())
+    return (df.groupBy("key").agg(F.max("text").alias("value"))
+            .select(F.col("key").alias("row_key"), F.lit("content").alias("family"), F.lit("tweet").alias("qualifier"), "value"))
+
+
 def load_keyed_tsv(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """'id TAB text' lines merged into the raw cell table at content:tweet, one current value per key.
 
-    Lines without a tab are quarantined; when keys repeat, the greatest value
-    (binary order) wins. Rows already in `table_dir` stay, unless their key is
-    loaded again. The merged table is written as a new snapshot.
+    Cells already in `table_dir` stay, unless their key is loaded again. The merged
+    table is written as a new snapshot. Lines without a tab are kept beside it.
     """
-    df = keyed_lines(read_table(spark, data_dir, "indexed_lines")).where(F.col("key").isNotNull())
-    cells = (df.groupBy("key").agg(F.max("text").alias("value"))
-             .select(F.col("key").alias("row_key"), F.lit("content").alias("family"), F.lit("tweet").alias("qualifier"),
-                     "value"))
-    root = table_dir or run_dir(spark, "keyed_table")
-    kept = read_latest(spark, root, CELL_SCHEMA).join(cells, ["row_key", "family", "qualifier"], "left_anti")
-    write_snapshot(kept.unionByName(cells), root)
-    return read_latest(spark, root, CELL_SCHEMA)
+    root, indexed = table_dir or run_dir(spark, "keyed_table"), read_table(spark, data_dir, "indexed_lines")
+    write_snapshot(lines_without_key(indexed), f"{root}/rejected")
+    return load_cells(spark, root, keyed_cells(indexed)).drop("version")
+
+
+def lines_without_key(indexed: DataFrame) -> DataFrame:
+    """Lines that are NULL or have no tab, with how often each occurs."""
+    return keyed_lines(indexed).where(F.col("key").isNull()).groupBy("value").agg(F.count("*").alias("lines"))
+
+
+def read_rejected_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The lines that the last load into a cell table left out."""
+    return read_latest(spark, f"{table_dir}/rejected", "value string, lines bigint")
+
+
+def merge_keyed_posts(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current raw cells with 'id TAB text' lines put in as their newest posts; `loaded` marks those.
+
+    The write log's current cells come first, into `table_dir` if it has no table yet.
+    Loaded posts replace cells with exactly the same row key, also by an empty text;
+    all other cells stay. Loading the same lines again changes nothing.
+    """
+    root, indexed = table_dir or run_dir(spark, "merged_posts"), read_table(spark, data_dir, "indexed_lines")
+    if latest_version(spark, root) is None:
+        upsert_cells(spark, root, read_table(spark, data_dir, "tweet_cells"))
+    write_snapshot(lines_without_key(indexed), f"{root}/rejected")
+    new, keys = keyed_cells(indexed), ["row_key", "family", "qualifier"]
+    table = load_cells(spark, root, new)
+    return table.join(new.select(*keys, F.lit(True).alias("loaded")), keys, "left").select(
+        *keys, "value", F.coalesce("loaded", F.lit(False)).alias("loaded"))
+
+
+MERGE_KEYED_POSTS_SQL = rf"""WITH {CURRENT_CELLS_SQL},
+new AS (
+  SELECT regexp_extract(value, '(?s)^([^\t]*)\t(.*)$', 1) AS row_key, 'content' AS family, 'tweet' AS qualifier,
+         max(regexp_extract(value, '(?s)^([^\t]*)\t(.*)$', 2)) AS value
+  FROM indexed_lines WHERE regexp_matches(value, '(?s)^([^\t]*)\t(.*)$') GROUP BY 1)
+SELECT row_key, family, qualifier, value, true AS loaded FROM new
+UNION ALL
+SELECT row_key, family, qualifier, value, false FROM current ANTI JOIN new USING (row_key, family, qualifier)
+"""
 
 
 def keyed_tsv_quarantine_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from moodlens.operators.memo import remember, store
 from moodlens.operators.vectors import checked_vectors, document_vectors_of, expected_dim, vector_table
 from moodlens.operators.vocab import load_stop_words
 from moodlens.operators.word2vec import DEFAULT_SEED as W2V_SEED
-from moodlens.operators.word2vec import WORD2VEC_SETTINGS, fit_word2vec, read_saved_vectors, save_word2vec
+from moodlens.operators.word2vec import WORD2VEC_SETTINGS, fit_word2vec, read_vectors, save_vectors
 from moodlens.plans.records import REQUEST_BYTE_LIMIT, labelled_features, scan_eval_json
 from moodlens.session import run_dir
 from moodlens.sources.tables import read_table
@@ -21,38 +21,49 @@ from moodlens.sources.tables import read_table
 def corpus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenized non-blank corpus lines (values split at line feeds)."""
     stops = load_stop_words(spark, data_dir)
-    lines = read_table(spark, data_dir, "corpus_lines").select(F.explode(split_lines(F.col("value"))).alias("line"))
+    lines = read_table(spark, data_dir, "corpus_lines").select(
+        "file_name", "line_no", F.posexplode(split_lines(F.col("value"))).alias("pos", "line"))
     lines = lines.where(trim_unicode(F.col("line")) != F.lit(""))
-    return lines.select(tokenize(F.col("line"), stops).alias("tokens"))
+    return lines.select("file_name", "line_no", "pos", tokenize(F.col("line"), stops).alias("tokens"))
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = W2V_SEED,
                        num_partitions: int | None = None) -> DataFrame:
-    """Fit size-10 word vectors on the tokenized corpus, save the model and read its vectors back as a table."""
-    model = fit_word2vec(corpus_sentences(spark, data_dir), seed=seed, num_partitions=num_partitions)
-    path = save_word2vec(model, out_dir or run_dir(spark, "word2vec"))
-    return read_saved_vectors(spark, path)
+    """Fit size-10 word vectors on the tokenized corpus and save them; returns the saved table.
+
+    The same corpus, seed and number of partitions give the same vectors.
+    """
+    vectors = fit_word2vec(corpus_sentences(spark, data_dir), ["file_name", "line_no", "pos"], seed=seed, num_partitions=num_partitions)
+    return read_vectors(spark, save_vectors(vectors, out_dir or run_dir(spark, "word2vec")))
 
 
 # ---------------------------------------------------------------- forest
 
 class ForestRun:
-    """A forest trained on the labelled records of one data folder, saved as a bundle."""
+    """A forest trained on labelled records and word vectors, saved as a bundle with both.
+
+    By default the records and vectors are those of the data folder's
+    `trainset_cells` and `word_vecs`; `features` (row_key, label, features) and the
+    `vectors` they were made with replace them.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED, bundle_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED, bundle_dir: str | None = None,
+                 features: DataFrame | None = None, vectors: DataFrame | None = None, settings: dict | None = None):
         self.spark = spark
         self.data_dir = data_dir
         # Features are written once below the shared folder and read back: the fit, the
         # evaluations and the returned tables all read that copy, and nothing stays cached.
-        fresh = labelled_features(spark, data_dir)
+        fresh = labelled_features(spark, data_dir) if features is None else features
         staged = run_dir(spark, "forest_features")
         fresh.write.mode("errorifexists").parquet(staged)
         self.features = spark.read.schema(fresh.schema).parquet(staged)
-        self.model = fr.fit_forest(self.features, seed)
+        settings = {**fr.FOREST_SETTINGS, **(settings or {})}
+        self.model = fr.fit_forest(self.features, seed, settings)
         self.path = bundle_dir or run_dir(spark, "forest")
-        fr.save_bundle(spark, self.model, vector_table(spark, data_dir), self.path,
-                       {**fr.FOREST_SETTINGS, "seed": seed, "word2vec": WORD2VEC_SETTINGS})
-        store(spark, ("forest", data_dir, seed), self.path)
+        fr.save_bundle(spark, self.model, vector_table(spark, data_dir) if vectors is None else vectors, self.path,
+                       {**settings, "seed": seed, "word2vec": WORD2VEC_SETTINGS})
+        if features is None and settings == fr.FOREST_SETTINGS:
+            store(spark, ("forest", data_dir, seed), self.path)
 
 
 def trained_bundle(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> str:
@@ -94,7 +105,14 @@ def forest_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None
 
 def describe_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split and leaf of the trained forest, from the saved model."""
-    return spark.read.parquet(f"{trained_bundle(spark, data_dir)}/trees")
+    return spark.read.parquet(f"{trained_bundle(spark, data_dir)}/trees").select(*fr.NODE_COLUMNS)
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Per dimension of the document vectors: how many nodes of the saved forest split on it, and their total gain."""
+    path = bundle_path or trained_bundle(spark, data_dir)
+    model, _, _ = fr.load_bundle(spark, path)
+    return fr.feature_gains(spark.read.parquet(f"{path}/trees"), model.numFeatures)
 
 
 def predict_batch(spark: SparkSession, data_dir: str, rule: str = "majority") -> DataFrame:
@@ -111,7 +129,7 @@ def _evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("file_name", "pos", "label", "text"))
 
 
-def _evaluate(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
+def evaluate_bundle(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
     """Evaluation rows with `predicted` from the reloaded bundle (NULL when no token has a vector)."""
     model, vectors, _ = fr.load_bundle(spark, bundle_path)
     vectors = checked_vectors(vectors)
@@ -124,15 +142,18 @@ def _evaluate(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame
 
 def pair_labels_predictions(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> DataFrame:
     """Each evaluation row's true class beside its own prediction, paired by position (never by text)."""
-    return _evaluate(spark, data_dir, trained_bundle(spark, data_dir, seed))
+    return evaluate_bundle(spark, data_dir, trained_bundle(spark, data_dir, seed))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> DataFrame:
     """Train and save the forest, reload it, and report its error rate on the evaluation files."""
     run = ForestRun(spark, data_dir, seed)
-    ev = _evaluate(spark, data_dir, run.path)
-    n_train = run.features.count()
-    return ev.agg(
+    return error_summary(evaluate_bundle(spark, data_dir, run.path), run.features.count())
+
+
+def error_summary(evaluated: DataFrame, n_train: int) -> DataFrame:
+    """One row: n_train, n_eval, n_unscored and the error rate over the scored rows of evaluate_bundle."""
+    return evaluated.agg(
         F.lit(n_train).cast("bigint").alias("n_train"), F.count("*").alias("n_eval"),
         F.count_if(F.col("predicted").isNull()).alias("n_unscored"),
         F.coalesce(F.try_divide(F.count_if(F.col("predicted").isNotNull() & (F.col("predicted") != F.col("label"))),
@@ -141,7 +162,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, seed: int = fr.DEFAUL
 
 def confusion_matrix(spark: SparkSession, data_dir: str, seed: int = fr.DEFAULT_SEED) -> DataFrame:
     """Evaluation rows per (true class, predicted class) pair."""
-    ev = _evaluate(spark, data_dir, trained_bundle(spark, data_dir, seed))
+    ev = evaluate_bundle(spark, data_dir, trained_bundle(spark, data_dir, seed))
     return ev.groupBy("label", "predicted").agg(F.count("*").alias("rows"))
 
 

@@ -136,18 +136,20 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                      utf8_prefix(F.col("input_txt"), REQUEST_BYTE_LIMIT).alias("text_used"), status.alias("status"))
 
 
-def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted training records as model inputs: label (double) and document vector; no-vector rows dropped."""
-    records = decode_training_cells(spark, data_dir)
-    stops = load_stop_words(spark, data_dir)
-    vectors = vector_table(spark, data_dir)
-    dim = table_dim(spark, data_dir)
+def record_features(records: DataFrame, stops: list[str], vectors: DataFrame, dim: int) -> DataFrame:
+    """Labelled records (row_key, label, text) as model inputs: label (double) and document vector; no-vector rows dropped."""
     docs = records.select("row_key", "label", tokenize(F.col("text"), stops).alias("tokens"))
     vecs = document_vectors_of(docs, "row_key", vectors, dim, keep=["label"])
     return vecs.where(F.col("vector").isNotNull()).select(
         "row_key", F.col("label").cast("double").alias("label"), F.col("vector").alias("features"))
 
 
+def labelled_features(spark: SparkSession, data_dir: str, start: str | None = None, stop: str | None = None) -> DataFrame:
+    """Model inputs of the accepted training records whose key lies in the given range."""
+    return record_features(decode_training_cells(spark, data_dir, start, stop), load_stop_words(spark, data_dir),
+                           vector_table(spark, data_dir), table_dim(spark, data_dir))
+
+
 LABELLED_FEATURES_SQL = f"""WITH {_DECODED_SQL},
 sw AS (SELECT list(word) AS stops FROM stop_words),
 toks AS (SELECT row_key, label, {tokens_sql('text')} AS tokens FROM accepted, sw),

@@ -19,10 +19,9 @@ from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS, before_da
 from moodlens.operators.compute import with_computed
 from moodlens.operators.lexicon import load_lexicon, with_scores
 from moodlens.operators.lines import post_lines, topic_statuses
-from moodlens.operators.snapshots import read_latest, write_snapshot
 from moodlens.operators.statuses import canonical_archive, history_text, non_empty
 from moodlens.operators.vocab import load_stop_words
-from moodlens.plans.cells import CELL_SCHEMA, current_cells
+from moodlens.plans.cells import current_cells, upsert_cells
 from moodlens.plans.collect import newest, shard_columns, selection
 from moodlens.plans.corpus import numbered_corpus_lines
 from moodlens.plans.sql_parts import CANONICAL_STATUSES, FEED_TOPIC_LINES, HISTORY_TEXT
@@ -258,18 +257,6 @@ def decode_cell_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cell writes
 
-def upsert_cells(spark: SparkSession, table_root: str, writes: DataFrame) -> DataFrame:
-    """Apply cell writes to the newest snapshot of a cell table; the newest write per cell wins.
-
-    The merged table is written as the next complete version, so readers see
-    either the old or the new table, never a mix.
-    """
-    base = read_latest(spark, table_root, CELL_SCHEMA)
-    merged = current_cells(base.unionByName(writes.select(*base.columns)))
-    write_snapshot(merged, table_root)
-    return read_latest(spark, table_root, CELL_SCHEMA)
-
-
 def cells_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Build the current cell table from the write log in two successive upserts (older writes, then newer)."""
     log = read_table(spark, data_dir, "tweet_cells")

@@ -63,6 +63,7 @@ CASES = [
     (live.stream_status_text, live.STREAM_STATUS_TEXT_SQL),
     (live.stream_tumbling_window, live.STREAM_TUMBLING_WINDOW_SQL),
     (live.stream_dedupe_feed, live.STREAM_DEDUPE_FEED_SQL),
+    (corpus.merge_keyed_posts, corpus.MERGE_KEYED_POSTS_SQL),
     (drivers.sentiment_drivers, drivers.SENTIMENT_DRIVERS_SQL),
     (accounts.sentiment_by_user_window, accounts.SENTIMENT_BY_USER_WINDOW_SQL),
     (archive_feed.archive_live_feed, archive_feed.ARCHIVE_LIVE_FEED_SQL),
