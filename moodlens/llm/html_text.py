@@ -8,10 +8,14 @@ the clusters' text, else the smallest element around all clusters; all its lines
 are kept, short ones too, but for parts that are marked as something else (menus,
 adverts, forms, comments and the like).
 
+Comments, adverts, menus, share bars, newsletters and cookie notices always go. Other
+marks are less sure: an article may have a part named `related` or `notice`. Between
+the article's own lines, such parts go only if they have far less text for each tag.
+
 A mark can be wrong: layouts name a page's frame after its sidebar, and some pages
 are one form. The mark of an element that encloses the article, or most of the
-page's content text, doesn't count. Between the article's own lines, parts marked
-by name go only if they also have far less text for each tag than the article.
+page's content text, doesn't count. As comments can be longer than the text they are
+about, marks of the first kind need the page's first heading inside as well.
 
 Null and empty pages have an empty text. Unclosed and cut-off markup is read as
 browsers do: a paragraph ends where the next block begins.
@@ -43,11 +47,14 @@ BESIDE = frozenset("aside dialog footer menu nav".split())
 FORMS = frozenset(["fieldset", "form"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark an element as something other than the article.
-MARKS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disclaimer discussion footer form gdpr login menu modal nav navbar navigation newsletter "
-    "notice notices notification popup promo promoted promotion recommended related replies reply respond search share "
-    "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+FOREIGN = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies gdpr login "
+    "nav navbar navigation newsletter promo replies reply respond share sharing sidebar signup sponsor sponsored subscribe "
+    "subscription toolbar".split())
+#: Words that may also name a part of an article.
+UNSURE = frozenset(
+    "alert banner complementary disclaimer discussion footer form menu modal notice notices notification popup promoted promotion "
+    "recommended related search social widget".split())
 MAIN = frozenset(["article", "main"])
 #: Elements that are text themselves and no region around it.
 TEXTUAL = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary tr".split())
@@ -68,7 +75,8 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, element number, skipped
         self.kinds: list[str] = []
-        self.marked: dict[int, bool] = {}  # element number: marked by name only
+        self.marked: dict[int, bool] = {}  # element number: marked by an unsure name only
+        self.foreign: set[int] = set()  # marked by a sure name
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.parts: list[str] = []
         self.tags = 0
@@ -99,10 +107,14 @@ class Lines(HTMLParser):
             skipped = bool(self.open) and self.open[-1][2] or tag in SKIPPED
             if not skipped and tag not in MAIN and tag not in ("html", "body"):
                 named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+                words = set(re.findall("[a-z]+", named.lower()))
                 # A page's own header goes; an article's header holds its title.
                 if tag in BESIDE or tag == "header" and not any(t in MAIN for t, _, _ in self.open):
                     self.marked[len(self.kinds)] = False
-                elif tag in FORMS or tag not in HEADINGS and not MARKS.isdisjoint(re.findall("[a-z]+", named.lower())):
+                elif tag not in HEADINGS and words & FOREIGN:
+                    self.marked[len(self.kinds)] = False
+                    self.foreign.add(len(self.kinds))
+                elif tag in FORMS or tag not in HEADINGS and words & UNSURE:
                     self.marked[len(self.kinds)] = True
             self.open.append((tag, len(self.kinds), skipped))
             self.kinds.append(tag)
@@ -193,7 +205,9 @@ def _wrapper(page: Lines, around: tuple[tuple[int, ...], ...], chosen: np.ndarra
     frame = next((elements for elements in around if article in elements), ()) if article is not None and held[article] > plain else ()
     frame = frame[:frame.index(article)] if frame else ()
     half = lengths[chosen].sum() / 2
-    return next((e for e in sorted(page.marked) if e in frame or held.get(e, 0) > half), None)
+    titled = next((elements for elements in around if any(page.kinds[e] in HEADINGS for e in elements)), ())
+    return next((e for e in sorted(page.marked) if (e in frame or held.get(e, 0) > half)
+                 and (e not in page.foreign or e in titled or not plain)), None)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -39,9 +39,22 @@ MATCHES = "array<struct<license:string,first_word:long,last_word:long,containmen
 
 
 def short_notices(*names: str) -> list[str]:
-    """One-line notices of a license, for each of its names."""
-    leads = ("under", "under the", "under a", "under an", "under the terms of the", "SPDX-License-Identifier:", "License:")
-    return [f"[{lead} {name}]" for name in names for lead in leads]
+    """One-line notices of a license, for each of its names.
+
+    A name without a version or the word license, such as MIT, also means other
+    things. It needs that word behind it or a verb of licensing in front.
+    """
+    leads = ("under", "under the", "under a", "under an", "under the terms of the")
+    found = []
+    for name in names:
+        if re.search("[0-9]|licen[sc]e", name, re.IGNORECASE):
+            found += [f"[{lead} {name}]" for lead in leads]
+        else:
+            found += [f"[{verb} {lead} {name}]" for verb in ("licensed", "released", "distributed", "published", "available")
+                      for lead in leads]
+            found += [f"[{name} {word}]" for word in ("license", "licence")]
+        found += [f"[{field} {name}]" for field in ("SPDX-License-Identifier:", "License:")]
+    return found
 
 
 def gnu_notices(name: str, short: str, version: str) -> list[str]:
@@ -49,6 +62,7 @@ def gnu_notices(name: str, short: str, version: str) -> list[str]:
     start = "This program is free software: you can redistribute it and/or modify it under the terms of the"
     return [
         f"[This work is licensed under the GNU {name}, version {version}].",
+        f"[GNU {name} version {version}]",
         f"{start} [GNU {name}] as published by the Free Software Foundation, either [version {version} of] the License, or "
         "(at your option) any later version.",
         f"{start} [GNU {name}] as published by the Free Software Foundation, [version {version}].",
@@ -65,6 +79,7 @@ def creative_commons(code: str, name: str) -> dict[str, list[str]]:
         f"[CC {code} {version}]",
         f"[This work is licensed under a Creative Commons {name} {version} {scope} License].",
         f"[Creative Commons {name} {version}]",
+        f"[Creative Commons {name} License {version}]",
         f"[creativecommons.org/licenses/{code.lower()}/{version}]",
     ] for version, scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"),
                              ("4.0", "International"))}
@@ -98,6 +113,7 @@ TEMPLATES = {
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         *short_notices("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
     ],
+    "GPL": ["[GNU General Public License]", "[GNU GPL]", "[under the GPL]"],
     "GPL-2.0": gnu_notices("General Public License", "GPL", "2"),
     "GPL-3.0": gnu_notices("General Public License", "GPL", "3"),
     "LGPL-2.0": gnu_notices("Library General Public License", "LGPL", "2"),
@@ -115,6 +131,14 @@ TEMPLATES = {
         *short_notices("Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0",
                        "MPL 2.0"),
     ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the [Eclipse Public License 2.0] which "
+        "is available at https://www.eclipse.org/legal/epl-2.0/",
+        "[Eclipse Public License - v 2.0]",
+        *short_notices("Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0", "EPL 2.0"),
+    ],
+    "BSL-1.0": ["[Boost Software License - Version 1.0]", "[Boost Software License 1.0]"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.", *short_notices("the Unlicense")],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, [provided that the above copyright notice] and this permission notice appear in all copies.",

@@ -8,11 +8,13 @@ the most central half of a group enters it. A document is rejected when its
 squared Mahalanobis distance exceeds the 1 - 1e-6 quantile of the chi-squared
 distribution.
 
-Sources with fewer than LEAST_GROUP usable documents in a language are judged
-together with the language's other small sources, and languages whose small
-sources are still too few, all together. Every document enters the estimates;
-each step sends one row of sums for each group and task. Null languages and
-sources are groups of their own; null and empty texts fail the fixed rules.
+Few documents make a poor estimate. So each group is estimated as if it also held
+PRIOR typical documents of its language, and each language as if it held PRIOR
+documents of all languages. That decides for a source with three documents and
+vanishes in one with thousands. Every document enters the estimates; each step
+sends one row of sums for each group and task, and a large group is dealt over
+many tasks. Null languages and sources are groups of their own; null and empty texts
+fail the fixed rules. Repeated rows count each. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -27,9 +29,12 @@ from pyspark.sql import functions as F
 
 from moodlens.llm.rows import map_texts
 from moodlens.llm.text_stats import STATS, text_stats
+from moodlens.session import run_dir
 
 LEAST_WORDS = 50
-LEAST_GROUP = 200
+PRIOR = 100
+#: Tasks that may share one group's documents.
+SHARES = 16
 STEPS = 3
 TAIL = 1e-6
 
@@ -63,40 +68,45 @@ def add_stats(docs: DataFrame, text: str = "text", keep: list[str] | None = None
     return map_texts(docs, text_stats, STATS, text, keep).withColumn("base_failed", failed)
 
 
+def _group(*names: Column) -> Column:
+    """A key for a combination of values; null is a value like others."""
+    return F.to_json(F.struct(*names))
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """Written to the shared folder and read back: Spark knows its size and broadcasts it only while it is small."""
+    path = run_dir(table.sparkSession, "quality_estimates")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _shared(estimates: DataFrame) -> DataFrame:
+    return estimates.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+
+
 def fit_groups(stats: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """MCD estimates for each (lang, source) of documents with statistics: _center, _precision."""
-    usable = stats.where(~F.col("base_failed")).select(
-        stats[lang].alias("_lang"), stats[source].alias("_source"),
-        F.array(*[F.expr(f).cast("double") for f in FEATURES]).alias("x"))
-    groups = _groups(usable).checkpoint()
-    points = usable.join(groups, usable["_lang"].eqNullSafe(groups["_l"]) & usable["_source"].eqNullSafe(groups["_s"])
-                         ).select("_group", "x").checkpoint()
-    middle = points.groupBy("_group").agg(F.array(*[
+    """MCD estimates for each (lang, source) of documents with statistics: _group, _center, _precision."""
+    language = stats[lang].alias("lang")
+    points = stats.where(~F.col("base_failed")).select(
+        _group(language, stats[source].alias("source")).alias("_group"), _group(language).alias("_language"),
+        F.array(*[F.expr(f).cast("double") for f in FEATURES]).alias("x"),
+        F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)).cast("int").alias("_share")).checkpoint()
+    middle = points.groupBy("_group", "_language").agg(F.array(*[
         F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(_N)]).alias("_center"))
     floors = [0.0] * _N * _N
     for i, least in enumerate(FEATURES.values()):
         floors[i * _N + i] = least ** -2
-    fitted = middle.withColumn("_precision", F.array(*map(F.lit, floors)))
+    fitted = _stored(middle.withColumn("_precision", F.array(*map(F.lit, floors))))
     for share in [0.5] * STEPS + [None]:
-        near = points.join(fitted, "_group").withColumn("d", distance(F.col("x")))
+        near = points.join(_shared(fitted.drop("_language")), ["_group", "_share"]).withColumn("d", distance(F.col("x")))
         if share:
-            edge = near.groupBy("_group").agg(F.percentile_approx("d", share, 1000).alias("edge"))
-            inside = near.join(edge, "_group").where("d <= edge")
+            edge = _stored(near.groupBy("_group").agg(F.percentile_approx("d", share, 1000).alias("edge")))
+            inside = near.join(_shared(edge), ["_group", "_share"]).where("d <= edge")
         else:  # Last, all documents that lie where 97.5% of a normal group do.
             share = 0.975
             inside = near.where(F.col("d") <= _quantile(share, _N))
-        fitted = _estimate(inside, share).checkpoint()
-    return groups.join(fitted, "_group").drop("_group")
-
-
-def _groups(usable: DataFrame) -> DataFrame:
-    """The group of each language and source: itself, or a pool of small ones."""
-    counts = usable.groupBy("_lang", "_source").agg(F.count("*").alias("n"))
-    small = counts.where(F.col("n") < LEAST_GROUP).groupBy("_lang").agg(F.sum("n").alias("pool")).withColumnRenamed("_lang", "_of")
-    name = F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("_lang", "_source", F.lit(1).alias("own")))).when(
-        F.col("pool") >= LEAST_GROUP, F.to_json(F.struct("_lang"))).otherwise("")
-    return counts.join(small, counts["_lang"].eqNullSafe(small["_of"]), "left").select(
-        F.col("_lang").alias("_l"), F.col("_source").alias("_s"), name.alias("_group"))
+        fitted = _stored(_estimate(fitted.select("_group", "_language"), inside, share))
+    return fitted.drop("_language")
 
 
 def distance(x: Column) -> Column:
@@ -105,32 +115,46 @@ def distance(x: Column) -> Column:
     return sum((off[i] * off[j] * F.col("_precision")[i * _N + j] * (1 if i == j else 2) for i, j in _PAIRS), F.lit(0.0))
 
 
-def _estimate(inside: DataFrame, share: float) -> DataFrame:
-    sums = inside.groupBy("_group").agg(
-        F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(_N)]).alias("s"),
-        F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in _PAIRS]).alias("p"))
+def _estimate(groups: DataFrame, inside: DataFrame, share: float) -> DataFrame:
+    """Center and precision of every group from the documents inside it, its language's and all others'."""
+    def sums(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+        return rows.groupBy(*by).agg(F.array(*[F.sum(F.col("m")[i]) for i in range(1 + _N + len(_PAIRS))]).alias(name))
+
+    x = F.col("x")
+    moments = inside.select("_group", "_language", F.array(
+        F.lit(1.0), *[x[i] for i in range(_N)], *[x[i] * x[j] for i, j in _PAIRS]).alias("m"))
+    own = _stored(sums(moments, ["_group", "_language"], "m"))
+    languages, everything = sums(own, ["_language"], "of_language"), np.array(sums(own, [], "m").first()[0], float)
     # A cut-off normal group looks too narrow by this factor.
     wider = share / _below(_quantile(share, _N), _N + 2)
     least = np.array(list(FEATURES.values()))
 
+    def add(few: list[float] | None, many: np.ndarray) -> np.ndarray:
+        return PRIOR * many / many[0] + (0 if few is None else np.asarray(few))
+
     def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for group, n, s, p in frame.itertuples(index=False):
-                center, spread = np.asarray(s) / n, np.zeros((_N, _N))
-                for (i, j), value in zip(_PAIRS, p):
-                    spread[i, j] = spread[j, i] = (value / n - center[i] * center[j]) * wider
+            for group, language, few, many in frame.itertuples(index=False):
+                total = add(few, add(many, everything))
+                total /= total[0]
+                center, spread = total[1:_N + 1], np.zeros((_N, _N))
+                for (i, j), value in zip(_PAIRS, total[_N + 1:]):
+                    spread[i, j] = spread[j, i] = (value - center[i] * center[j]) * wider
                 # The least deviation comes on top, which keeps constant features invertible.
-                rows.append((group, center, np.linalg.inv(spread + np.diag(least ** 2)).ravel()))
-            yield pd.DataFrame(rows, columns=["_group", "_center", "_precision"])
+                rows.append((group, language, center, np.linalg.inv(spread + np.diag(least ** 2)).ravel()))
+            yield pd.DataFrame(rows, columns=["_group", "_language", "_center", "_precision"])
 
-    return sums.mapInPandas(invert, "_group string, _center array<double>, _precision array<double>")
+    known = groups.join(own.select("_group", "m"), "_group", "left").join(languages, "_language", "left")
+    return known.select("_group", "_language", "m", "of_language").mapInPandas(
+        invert, "_group string, _language string, _center array<double>, _precision array<double>")
 
 
 def judge(stats: DataFrame, fitted: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Add distance (null if base_failed) and kept."""
     x = F.array(*[F.expr(f).cast("double") for f in FEATURES])
-    joined = stats.join(fitted, stats[lang].eqNullSafe(fitted["_l"]) & stats[source].eqNullSafe(fitted["_s"]), "left")
+    group = _group(stats[lang].alias("lang"), stats[source].alias("source"))
+    joined = stats.withColumn("_group", group).join(fitted, "_group", "left")
     return (joined.withColumn("distance", F.when(~F.col("base_failed"), distance(x)))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= _quantile(1 - TAIL, _N), F.lit(True)))
-            .drop("_l", "_s", "_center", "_precision"))
+            .drop("_group", "_center", "_precision"))

@@ -17,8 +17,10 @@ import pyarrow as pa
 
 from moodlens.llm.words import text_bytes
 
-#: Remembered pieces of one Python worker; more are forgotten, never skipped.
-MEMO_PIECES = 1_000_000
+#: Longest piece that a Python worker remembers, in characters: words repeat, uncut texts don't.
+LONGEST_PIECE = 64
+#: Most that a worker remembers, in bytes with the PIECE_BYTES that Python needs for each piece; then it starts afresh.
+MEMO_BYTES, PIECE_BYTES = 250_000_000, 200
 
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
@@ -43,6 +45,7 @@ class Encoder:
 
     def __init__(self) -> None:
         self.memo: dict[str, bytes] = {}
+        self.memo_bytes = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         raise NotImplementedError
@@ -74,11 +77,15 @@ class Encoder:
     def _distinct(self, pieces: list[str]) -> list[bytes]:
         known = self.memo
         missing = [p for p in pieces if p not in known]
-        if len(known) + len(missing) > MEMO_PIECES:
-            known = self.memo = {}
-            missing = pieces
-        known.update(zip(missing, self.encode_pieces(missing)))
-        return [known[p] for p in pieces]
+        fresh = dict(zip(missing, self.encode_pieces(missing)))
+        tokens = [fresh[p] if p in fresh else known[p] for p in pieces]
+        short = {p: t for p, t in fresh.items() if len(p) <= LONGEST_PIECE}
+        added = sum(4 * len(p) + len(t) + PIECE_BYTES for p, t in short.items())
+        if self.memo_bytes + added > MEMO_BYTES:
+            self.memo, self.memo_bytes = {}, 0
+        self.memo.update(short)
+        self.memo_bytes += added
+        return tokens
 
 
 class SentencePieces(Encoder):

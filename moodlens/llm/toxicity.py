@@ -31,8 +31,9 @@ from moodlens.llm.words import ALNUM, Words
 
 #: Most labelled texts that the lexicon and the weights are fitted on.
 SAMPLE = 20_000
-#: Most entries of the learned lexicon.
-LEXICON = 5_000
+#: An entry stands in toxic texts so often that chance would do it with a probability below e**-SURPRISE.
+#: Four texts are enough, so rare insults and languages with few texts are learned too.
+SURPRISE = 7
 SHORTEST, LONGEST = 4, 12
 
 #: English, German, French and Spanish words of each class.
@@ -202,11 +203,11 @@ def _lexicon(rows: DataFrame) -> dict[tuple[str, bool], float]:
     if not total[0] or not total[1]:
         return {}
     bad, good = map(float, total)
-    # Occurrences in toxic texts that chance would give with a probability below e^-20, and hardly any others.
+    # Many occurrences in toxic texts, and hardly any others.
     surprise = F.col("bad") * math.log((bad + good) / bad)
     found = (entries.groupBy("entry", "whole").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-             .where((surprise > 20) & (F.col("good") * 20 <= F.col("bad")))
-             .orderBy(F.desc("bad"), "entry", "whole").limit(LEXICON).collect())
+             .where((surprise > SURPRISE) & (F.col("good") * 20 <= F.col("bad")))
+             .orderBy(F.desc("bad"), "entry", "whole").collect())
     starts = {r.entry for r in found if not r.whole}
     out = {}
     for r in found:
