@@ -20,7 +20,7 @@ from moodlens.llm.words import text_bytes
 #: Longest piece that a Python worker remembers, in characters: words repeat, uncut texts don't.
 LONGEST_PIECE = 64
 #: Most that a worker remembers, in bytes with the PIECE_BYTES that Python needs for each piece; then it starts afresh.
-MEMO_BYTES, PIECE_BYTES = 250_000_000, 200
+MEMO_BYTES, PIECE_BYTES = 64_000_000, 200
 
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
