@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.text import cleanse
 from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS
 from moodlens.operators.numbering import dense_index
+from moodlens.operators.shards import ShardSet
 from moodlens.operators.snapshots import latest_version, read_latest, write_snapshot
 from moodlens.operators.statuses import is_digits, numeric_order
 from moodlens.plans.archive import selected_posts
@@ -131,15 +132,20 @@ def collect_history_resume(spark: SparkSession, data_dir: str, terms: Sequence[s
             rows.unpersist()
             break
         write_snapshot(rows, f"{state}/rounds", version=rnd)
-        # Round r's lines continue the open shard: shard k is the round folders' files for k, in round order.
-        write_shards(rows, f"{state}/shards/round={rnd}", "hist")
         all_rows = read_rounds(spark, state)
+        # The open shard is written again with the lines it gained, so it stays one file.
+        history_shards(spark, state).replace(all_rows.where(F.col("shard") > stored // nums_line), rnd)
         write_snapshot(progress_of(all_rows, nums_line, rnd + 1), f"{state}/progress", version=rnd)
         rows.unpersist()
         done += 1
     return read_rounds(spark, state)
 
 
+def history_shards(spark: SparkSession, state_dir: str) -> ShardSet:
+    """The text shards that a resumed collection has stored so far."""
+    return ShardSet(spark, f"{state_dir}/shards", "hist", ROWS_SCHEMA)
+
+
 def read_rounds(spark: SparkSession, state_dir: str) -> DataFrame:
     """The union of every complete round's rows."""
     from moodlens.operators.snapshots import complete_versions
