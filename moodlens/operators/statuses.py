@@ -22,6 +22,9 @@ ORDER_COLUMNS = ["retrieved_at", "created_at", "text", "full_text"]
 ALL_COLUMNS = ["id_str", "created_at", "user_id", "screen_name", "user_location", "lang", "text",
                "full_text", "extended_tweet", "retweeted_status", "retrieved_at"]
 
+#: Status ids count milliseconds above their 22 lowest bits; a day has this many ids.
+IDS_PER_DAY = 86_400_000 << 22
+
 
 def canonical_statuses(statuses: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per id_str (non-NULL ids), keeping `columns` (all by default) of the canonical copy."""
@@ -66,6 +69,11 @@ def numeric_order(id_str: Column) -> Column:
     return F.struct(F.length(stripped).alias("n"), stripped.alias("d"))
 
 
+def id_day(id_str: Column) -> Column:
+    """The day that a status id belongs to, as a number; NULL for ids that aren't numbers."""
+    return F.floor(id_str.try_cast("decimal(38,0)") / F.lit(IDS_PER_DAY))
+
+
 def id_below(id_str: Column, last_id: str | None) -> Column:
     """Numeric id strictly below `last_id` (an all-digit string); no bound for None."""
     if last_id is None:

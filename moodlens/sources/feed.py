@@ -100,3 +100,13 @@ def archive_rows(feed: DataFrame) -> DataFrame:
 def quarantine(feed: DataFrame) -> DataFrame:
     """Rejected feed lines with their reason."""
     return classify_lines(feed).where(F.col("reject").isNotNull()).select("line_id", "reject")
+
+
+def deleted_ids(feed: DataFrame) -> DataFrame:
+    """id_str of each delete notice: its string id_str, else its integer id as digits; other lines give nothing."""
+    v = F.col("_v")
+    parsed = with_computed(feed, "_v", F.try_parse_json(F.col("value"))).where(v.isNotNull())
+    whole = F.coalesce(_json_type(v, "$.delete.status.id").rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$"), F.lit(False))
+    found = (F.when(_is_string(v, "$.delete.status.id_str"), F.try_variant_get(v, "$.delete.status.id_str", "string"))
+             .when(whole, F.try_variant_get(v, "$.delete.status.id", "string")))
+    return with_computed(parsed, "id_str", found).where("id_str IS NOT NULL").select("id_str")

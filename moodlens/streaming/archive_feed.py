@@ -11,21 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.operators.keyed_table import KeyedTable
-from moodlens.operators.statuses import canonical_statuses
+from moodlens.operators.statuses import canonical_statuses, id_day
 from moodlens.plans.sql_parts import FEED_STATUSES
 from moodlens.session import run_dir
 from moodlens.sources.feed import archive_rows
 from moodlens.sources.tables import STATUSES, read_table
 from moodlens.streaming.live import feed_stream, run_stream, table_stream
 
-#: Status ids count milliseconds above their 22 lowest bits; a day has this many ids.
-IDS_PER_DAY = 86_400_000 << 22
-
 
 def status_archive(spark: SparkSession, root: str) -> KeyedTable:
     """The merged archive below `root`; read() gives it in the columns of the `statuses` table."""
-    day = F.floor(F.col("id_str").try_cast("decimal(38,0)") / F.lit(IDS_PER_DAY))
-    return KeyedTable(spark, root, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATUSES), day, canonical_statuses)
+    return KeyedTable(spark, root, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATUSES),
+                      id_day(F.col("id_str")), canonical_statuses)
 
 
 def archive_live_feed(spark: SparkSession, data_dir: str, source: str | None = None, out_dir: str | None = None,

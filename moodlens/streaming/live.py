@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from moodlens.functions.classes import tally_columns
 from moodlens.functions.timefmt import window_start
 from moodlens.functions.topic import DEFAULT_TERMS
+from moodlens.operators.keyed_table import KeyedTable
 from moodlens.operators.lexicon import Lexicon, load_lexicon, with_scores
 from moodlens.operators.lines import kept_topic_lines
+from moodlens.operators.statuses import id_day
 from moodlens.session import run_dir
 from moodlens.sources.feed import parse_statuses
 from moodlens.sources.tables import FEED_LINES, table_path
@@ -276,45 +278,29 @@ def approx_distinct_users_by_window(spark: SparkSession, data_dir: str, width_se
                          F.least(F.hll_sketch_estimate("sketch"), F.col("statuses")).cast("bigint").alias("users_est"))
 
 
-DEDUPE_SCHEMA = "id_str string, window_start timestamp, line_id bigint, arrived_at timestamp, deliveries bigint"
+DELIVERY_SCHEMA = "id_str string, line_id bigint, arrived_at timestamp, deliveries bigint"
 
 
-class DedupeLog:
-    """foreachBatch handler of the dedupe stream: updated (id, window) groups, tagged with the batch."""
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Per status id the delivery with the least line_id, and the number of deliveries."""
+    return rows.groupBy("id_str").agg(F.min("line_id").alias("line_id"), F.min_by("arrived_at", "line_id").alias("arrived_at"),
+                                      F.sum("deliveries").cast("bigint").alias("deliveries"))
 
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("id_str", F.col("window.start").alias("window_start"), "line_id", "arrived_at",
-                                 "deliveries"), self.root, batch_id)
 
-
-def stream_dedupe_feed(spark: SparkSession, data_dir: str, delay: str = "1 hour", group_window: str = "1 hour",
-                       out_dir: str | None = None) -> DataFrame:
+def stream_dedupe_feed(spark: SparkSession, data_dir: str, source: str | None = None, out_dir: str | None = None) -> DataFrame:
     """First delivery of each status id in the feed, with the number of deliveries.
 
-    The streaming state is keyed by (id_str, arrival window) under a watermark,
-    so it is dropped once the watermark passes; each batch logs the groups it
-    updated, and readers take each group's newest row and merge a status
-    spanning two windows. Lines arriving more than `delay` behind the newest
-    arrival seen are beyond the watermark.
+    Deliveries are merged into a stored table with one row per id, in buckets of the
+    ids of one day, so none is too late and a batch rewrites only the days it holds
+    posts of. `source` names a landing folder of feed files instead of the
+    `feed_lines` table; the same `out_dir` resumes.
     """
     out = out_dir or run_dir(spark, "stream_dedupe_feed")
-    statuses = parse_statuses(table_stream(spark, data_dir)).select("id_str", "line_id", "arrived_at")
-    groups = (statuses.withWatermark("arrived_at", delay)
-              .groupBy("id_str", F.window("arrived_at", group_window))
-              .agg(F.min("line_id").alias("line_id"), F.min_by("arrived_at", "line_id").alias("arrived_at"),
-                   F.count("*").alias("deliveries")))
-    writer = (groups.writeStream.outputMode("update").foreachBatch(DedupeLog(f"{out}/log"))
-              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True))
-    writer.start().awaitTermination()
-    log = read_all_batches(spark, f"{out}/log", DEDUPE_SCHEMA)
-    newest = (log.groupBy("id_str", "window_start")
-              .agg(F.max_by(F.struct("line_id", "arrived_at", "deliveries"), "batch_id").alias("g")))
-    return newest.groupBy("id_str").agg(
-        F.min("g.line_id").alias("line_id"), F.min_by("g.arrived_at", "g.line_id").alias("arrived_at"),
-        F.sum("g.deliveries").cast("bigint").alias("deliveries"))
+    table = KeyedTable(spark, f"{out}/deliveries", DELIVERY_SCHEMA, id_day(F.col("id_str")), first_deliveries)
+    stream = feed_stream(spark, source) if source else table_stream(spark, data_dir)
+    rows = parse_statuses(stream).select("id_str", "line_id", "arrived_at", F.lit(1).cast("bigint").alias("deliveries"))
+    run_stream(rows, table.merge, f"{out}/checkpoint")
+    return table.read()
 
 
 # DuckDB statements of what the live jobs hold once the whole feed is read (default topic).

@@ -2,9 +2,10 @@
 
 import pytest
 
-from moodlens.plans import archive, cells, collect, corpus, drivers, feed_jobs, records, steps, tokens, vector_jobs, windows
+from moodlens.plans import (archive, cells, collect, corpus, drivers, feed_jobs, labelling, records, steps, tokens, trends,
+                            vector_jobs, windows)
 from moodlens.streaming import collect as stream_collect
-from moodlens.streaming import accounts, archive_feed, live, raw_text
+from moodlens.streaming import accounts, alerts, archive_feed, deletions, live, raw_text
 
 from tests.oracle import assert_same
 
@@ -67,6 +68,11 @@ CASES = [
     (drivers.sentiment_drivers, drivers.SENTIMENT_DRIVERS_SQL),
     (accounts.sentiment_by_user_window, accounts.SENTIMENT_BY_USER_WINDOW_SQL),
     (archive_feed.archive_live_feed, archive_feed.ARCHIVE_LIVE_FEED_SQL),
+    (trends.trending_terms, trends.TRENDING_TERMS_SQL),
+    (labelling.draw_labelling_sample, labelling.DRAW_LABELLING_SAMPLE_SQL),
+    (labelling.expand_lexicon, labelling.EXPAND_LEXICON_SQL),
+    (deletions.purge_deleted_posts, deletions.PURGE_DELETED_POSTS_SQL),
+    (alerts.sentiment_alerts, alerts.SENTIMENT_ALERTS_SQL),
     (raw_text.live_raw_text_sentiment, raw_text.LIVE_RAW_TEXT_SENTIMENT_SQL),
 ] + [(getattr(steps, n[:-4].lower()), getattr(steps, n)) for n in sorted(dir(steps))
      if n.endswith("_SQL") and not n.startswith("_")]
