@@ -23,6 +23,7 @@ from moodlens.operators.statuses import (canonical_archive, canonical_matching,
                                          non_empty, numeric_order, stream_text)
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.sql_parts import CANONICAL_STATUSES, CLEANSE, HISTORY_TEXT, TOPIC_KOVRA, lexicon_scores
+from moodlens.session import run_dir
 from moodlens.sources.tables import read_table
 
 DAILY_TERMS = ("kovra", "lumetta", "zentro", "purchase", "launch", "election", "weather", "brisklane")
@@ -112,14 +113,14 @@ SELECT id_str, created_at FROM canon WHERE regexp_matches(id_str, '^[0-9]+$')
 def limit_recent(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
     """The newest `n` distinct all-digit ids, ranked 1 = greatest.
 
-    Distinct ids come from a partially aggregated shuffle; the top `n` are
-    taken per partition first, so only `n` rows per partition reach the final
-    ranking.
+    Only ids of the last hours that together hold `n` are sorted and numbered.
     """
     from moodlens.plans.collect import newest
     ids = _statuses(spark, data_dir).select("id_str").where(is_digits(F.col("id_str"))).distinct()
     key = numeric_order(F.col("id_str"))
-    top = newest(ids.select("id_str", key["n"].alias("n"), key["d"].alias("d")), n)
+    path = run_dir(spark, "limit_recent")
+    ids.select("id_str", key["n"].alias("n"), key["d"].alias("d")).write.parquet(path)
+    top = newest(spark.read.schema("id_str string, n int, d string").parquet(path), n)
     return top.select("id_str", F.col("rank").cast("int").alias("rank"))
 
 

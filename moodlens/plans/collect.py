@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import cleanse
@@ -19,7 +19,7 @@ from moodlens.functions.topic import DEFAULT_LANGUAGES, DEFAULT_TERMS
 from moodlens.operators.numbering import dense_index
 from moodlens.operators.shards import ShardSet
 from moodlens.operators.snapshots import latest_version, read_latest, write_snapshot
-from moodlens.operators.statuses import is_digits, numeric_order
+from moodlens.operators.statuses import IDS_PER_DAY, is_digits, numeric_order
 from moodlens.plans.archive import selected_posts
 from moodlens.session import run_dir
 from moodlens.sources.tables import read_table
@@ -68,9 +68,18 @@ def progress_of(rows: DataFrame, nums_line: int, rounds: int = 1) -> DataFrame:
 def newest(df: DataFrame, count: int) -> DataFrame:
     """The `count` rows with the greatest numeric id, ranked 1 = newest (count is the collection quota).
 
-    Rows are numbered by the gap-free range-partitioned index, so no single task holds the quota.
+    Rows are counted by the hour that their ids belong to, and only those of the last
+    hours that together reach the quota are sorted and numbered, over all tasks. `df`
+    is read several times, so it is best a stored table.
     """
-    ranked = dense_index(df, [F.col("n").desc(), F.col("d").desc()], "_idx")
+    # Longer numbers than a decimal holds are newer than all others.
+    hour = F.coalesce(F.floor(F.col("d").try_cast("decimal(38,0)") / F.lit(IDS_PER_DAY // 24)), F.lit("9" * 38).cast("decimal(38,0)"))
+    hours = df.groupBy(hour.alias("hour")).agg(F.count("*").alias("rows"))
+    # One row for each hour of the archive, so its running sum is a small task.
+    so_far = F.sum("rows").over(Window.orderBy(F.col("hour").desc()))
+    oldest = hours.select("hour", so_far.alias("rows")).where(F.col("rows") >= count).agg(F.max("hour")).first()[0]
+    recent = df if oldest is None else df.where(hour >= F.lit(oldest))
+    ranked = dense_index(recent, [F.col("n").desc(), F.col("d").desc()], "_idx")
     return ranked.where(F.col("_idx") < count).withColumn("rank", F.col("_idx") + 1).drop("_idx")
 
 
@@ -81,7 +90,8 @@ def collect_history(spark: SparkSession, data_dir: str, terms: Sequence[str] = D
     """Cleansed topic posts, newest first, stored as numbered history shards with a progress record."""
     out = out_dir or run_dir(spark, "collect_history")
     sel = selection(read_table(spark, data_dir, "statuses"), terms, languages, until, last_id)
-    taken = newest(sel, nums_line * nums_file)
+    write_snapshot(sel, f"{out}/selection")
+    taken = newest(read_latest(spark, f"{out}/selection", SELECTION_SCHEMA), nums_line * nums_file)
     rows = taken.select("id_str", "text", *shard_columns("rank", nums_line)).cache()
     write_shards(rows, f"{out}/shards", "hist")
     write_snapshot(progress_of(rows, nums_line), f"{out}/progress")

@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import tokenize
 from moodlens.functions.timefmt import utc_day
+from moodlens.operators.compute import with_computed
 from moodlens.operators.statuses import canonical_archive, history_text, non_empty
 from moodlens.operators.vocab import load_stop_words
 from moodlens.plans.archive import _HISTORY_CANON, scored_statuses, tokens_sql
-from moodlens.session import run_dir
 
 
 def top_tokens_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent model tokens within each lexicon class (ties by token).
 
-    Counting is partially aggregated; the per-class ranking keeps only the top
-    k of each map partition before its shuffle (Spark's window group limit),
-    so no task sees a class's whole vocabulary.
+    A post counts at the first place of a token in it, so both counts are plain
+    sums, partially aggregated; the per-class ranking keeps only the top k of each
+    map partition before its shuffle (Spark's window group limit), so no task sees
+    a class's whole vocabulary.
     """
-    stops = load_stop_words(spark, data_dir)
-    scored = scored_statuses(spark, data_dir)
-    occ = scored.select("id_str", "label", F.explode(tokenize(F.col("text"), stops)).alias("token"))
-    counts = occ.groupBy("label", "token").agg(F.count("*").alias("occurrences"),
-                                               F.count_distinct("id_str").alias("posts"))
+    scored = scored_statuses(spark, data_dir).select("label", "text")
+    texts = with_computed(scored, "tokens", tokenize(F.col("text"), load_stop_words(spark, data_dir)))
+    occ = texts.select("label", "tokens", F.posexplode("tokens").alias("pos", "token"))
+    is_first = F.array_position(F.col("tokens"), F.col("token")) == F.col("pos") + 1
+    counts = occ.groupBy("label", "token").agg(F.count("*").alias("occurrences"), F.count_if(is_first).alias("posts"))
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.col("occurrences").desc(), F.col("token")))
     return (counts.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("label", F.col("rank").cast("int").alias("rank"), "token", "occurrences", "posts"))
@@ -50,85 +50,30 @@ def _archive_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return canon.select(F.explode(tokenize(F.when(non_empty(text), text), stops)).alias("token"))
 
 
-def _heavy_partition_counts(eps: float):
-    """Per partition: token counts, keeping only tokens above eps times the partition's occurrences.
-
-    Each dropped count is at most eps * n_i, so over all partitions an
-    estimate falls short of the true count by at most eps * N.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for b in batches:
-            vc = b["token"].value_counts()
-            total += int(vc.sum())
-            for tok, n in vc.items():
-                counts[tok] = counts.get(tok, 0) + int(n)
-        floor = eps * total
-        kept = [(t, n) for t, n in counts.items() if n > floor]
-        yield pd.DataFrame({"token": [t for t, _ in kept], "n": [n for _, n in kept]},
-                           columns=["token", "n"]).astype({"n": "int64"})
-
-    return run
-
-
 def approx_top_tokens(spark: SparkSession, data_dir: str, k: int = 50, eps: float = 0.001) -> DataFrame:
     """The most frequent model tokens of the archive, each count within eps * N of the truth.
 
-    Every partition ships only its tokens heavier than eps of its own
-    occurrences (at most 1/eps of them), so the shuffle stays small however
-    large the vocabulary; the estimates are then summed per token.
+    Every task keeps a frequent-items sketch of bounded size and the sketches are
+    merged, so little is shuffled however large the vocabulary.
     """
-    tokens = _archive_tokens(spark, data_dir)
-    partial = tokens.mapInPandas(_heavy_partition_counts(eps), "token string, n bigint")
-    est = partial.groupBy("token").agg(F.sum("n").cast("bigint").alias("est"))
-    return est.orderBy(F.col("est").desc(), F.col("token")).limit(k)
+    # A sketch that tracks m items is off by at most 3.5 / m of all occurrences.
+    tracked = max(k, math.ceil(4 / eps))
+    top = _archive_tokens(spark, data_dir).agg(F.expr(f"approx_top_k(token, {int(k)}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("token"), F.col("t.count").alias("est"))
 
 
 QUANTILES = [("q10", 0.10), ("q25", 0.25), ("q50", 0.50), ("q75", 0.75), ("q90", 0.90)]
-RANK_TOLERANCE = 0.01
 
 
 def approx_polarity_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Daily quantiles (10, 25, 50, 75, 90 %) of lexicon scores among statuses with a hit.
 
-    The (day, score) pairs are written once to the shared folder and read
-    twice. Pass one takes percentile_approx per day (a mergeable summary of
-    bounded size, rank error 1 / accuracy). Scores tie heavily, so the order
-    statistic it returns can have far more scores at or below it than q * n;
-    pass two counts, per day, the scores below and at each candidate and finds
-    the next lower score, then keeps whichever of the two has between
-    (q - 1%) and (q + 1%) of the day's scores at or below it. Both passes are
-    partially aggregated; no day is gathered into one task.
+    Each is a score of the day whose rank is off by at most 1 / accuracy of the day's
+    posts. The summaries behind it are of bounded size and merge, so no day meets in one task.
     """
-    scored = (scored_statuses(spark, data_dir, ["created_at"])
-              .where((F.col("hits") > 0) & F.col("created_at").isNotNull())
-              .select(utc_day(F.col("created_at")).alias("day"), "score"))
-    path = run_dir(spark, "daily_scores")
-    scored.write.mode("errorifexists").parquet(path)
-    scored = spark.read.schema("day date, score double").parquet(path)
-    qs = F.percentile_approx("score", [q for _, q in QUANTILES], accuracy)
-    first = scored.groupBy("day").agg(F.count("*").alias("n"), qs.alias("_v"))
-    first = first.select("day", "n", *[F.col("_v")[i].alias(f"v_{name}") for i, (name, _) in enumerate(QUANTILES)])
-    joined = scored.join(first, "day")
-    aggs = []
-    for name, _ in QUANTILES:
-        v = F.col(f"v_{name}")
-        aggs += [F.max(F.when(F.col("score") < v, F.col("score"))).alias(f"lo_{name}"),
-                 F.count_if(F.col("score") < v).alias(f"c0_{name}"),
-                 F.count_if(F.col("score") <= v).alias(f"c1_{name}")]
-    second = joined.groupBy("day", "n", *[f"v_{name}" for name, _ in QUANTILES]).agg(*aggs)
-    picks = []
-    for name, q in QUANTILES:
-        lo = F.floor((q - RANK_TOLERANCE) * F.col("n"))
-        hi = F.ceil((q + RANK_TOLERANCE) * F.col("n"))
-        c0, c1 = F.col(f"c0_{name}"), F.col(f"c1_{name}")
-        pick = (F.when((c1 >= lo) & (c1 <= hi), F.col(f"v_{name}"))
-                .when(F.col(f"lo_{name}").isNotNull() & (c0 >= lo) & (c0 <= hi), F.col(f"lo_{name}"))
-                .otherwise(F.col(f"v_{name}")))
-        picks.append(pick.alias(name))
-    return second.select("day", "n", *picks)
+    found = F.percentile_approx("score", [q for _, q in QUANTILES], accuracy)
+    days = daily_scores(spark, data_dir).groupBy("day").agg(F.count("*").alias("n"), found.alias("q"))
+    return days.select("day", "n", *[F.col("q")[i].alias(name) for i, (name, _) in enumerate(QUANTILES)])
 
 
 def exact_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,19 +16,17 @@ def test_top_tokens_within_bound(spark, sf001):
     assert all(t in est for t, c in exact.items() if c > kth + 2 * 0.001 * n)
 
 
-def test_quantiles_within_band_where_possible(spark, sf001):
+def test_quantiles_have_a_rank_within_the_band(spark, sf001):
     scores = defaultdict(list)
     for r in tokens.daily_scores(spark, sf001).collect():
         scores[r.day].append(r.score)
-    for r in tokens.approx_polarity_quantiles(spark, sf001).collect():
+    found = tokens.approx_polarity_quantiles(spark, sf001).collect()
+    assert {r.day: r.n for r in found} == {day: len(s) for day, s in scores.items()}
+    for r in found:
         s = sorted(scores[r.day])
-        assert r.n == len(s)
         for q, v in zip([.1, .25, .5, .75, .9], [r.q10, r.q25, r.q50, r.q75, r.q90]):
-            lo, hi = math.floor((q - .01) * len(s)), math.ceil((q + .01) * len(s))
-            feasible = [x for x in set(s) if lo <= sum(1 for y in s if y <= x) <= hi]
-            assert v in s
-            if feasible:
-                assert v in feasible
+            lo, hi = max(1, math.floor((q - .01) * len(s))), min(len(s), math.ceil((q + .01) * len(s)))
+            assert v in s[lo - 1:hi]
 
 
 def test_distinct_users_within_bound(spark, sf001):
