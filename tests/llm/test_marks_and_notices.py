@@ -81,3 +81,19 @@ def test_tokenizers_remember_words_but_no_long_texts(monkeypatch):
     monkeypatch.setattr(subwords, "MEMO_BYTES", 700)
     assert [len(t) for t in encoder._distinct(["ab", "def", "ghij"])] == [8, 12, 16]
     assert sorted(encoder.memo) == ["def", "ghij"]
+
+
+def test_tokenizers_remember_a_large_vocabulary():
+    asked = []
+
+    class Lengths(subwords.Encoder):
+        cuts = False
+
+        def encode(self, texts):
+            asked.append(len(texts))
+            return [bytes(4)] * len(texts)
+
+    encoder, words = Lengths(), [f"w{i}" for i in range(400_000)]
+    for part in (words[:200_000], words[200_000:], words):
+        encoder._distinct(part)
+    assert asked == [200_000, 200_000, 0]
