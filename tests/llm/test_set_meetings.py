@@ -1,10 +1,13 @@
 """Sets that met: none with a link is ruled out, and the links returned join what all links would."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
 from moodlens.llm import near_duplicates
 from moodlens.llm.near_duplicates import _joining_links, _still_apart, profiles, similar
+from moodlens.llm.words import slices_by_bytes
 
 
 def _sets(rng: np.random.Generator) -> list[np.ndarray]:
@@ -81,3 +84,17 @@ def test_many_texts_just_below_the_limit(spark):
                     least[i] = least[j] = min(least[i], least[j])
     found = near_duplicates.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == least
+
+
+def test_signatures_of_long_columns_take_little_memory():
+    draw = np.random.default_rng(3)
+    texts = pa.array([" ".join(map(str, draw.integers(0, 10**6, 500))) for _ in range(4000)])
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    tracemalloc.start()
+    for part in slices_by_bytes(iter([batch]), "text", near_duplicates.BATCH_BYTES):
+        values, first, _ = near_duplicates.shingle_sets(part.column(0))
+        near_duplicates.signatures(values, first, none)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80_000_000
