@@ -38,7 +38,7 @@ def retrain_from_archive(spark: SparkSession, data_dir: str, out_dir: str | None
                          seed: int = fr.DEFAULT_SEED, word_seed: int = W2V_SEED, num_partitions: int | None = None) -> DataFrame:
     """Cleanse and label the archive, fit word vectors, train the forest on them and evaluate it; one row of figures.
 
-    `out_dir` receives posts, the training table, the vectors and the forest bundle,
+    `out_dir` receives posts, their tokens, the training table, the vectors and the forest bundle,
     which the prediction jobs take. `vectors_dir` names saved vectors to train the
     forest on instead of new ones.
     """
@@ -50,7 +50,9 @@ def retrain_from_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     records = spark.read.schema("id string, polarity int, text string, json string").parquet(f"{out}/records")
     write_snapshot(record_cells(records), f"{out}/training_table")
 
-    sentences = posts.select("id", tokenize(F.col("value"), stops).alias("tokens"))
+    # Tokens are counted, learned from and counted again: each post is tokenized once.
+    posts.select("id", tokenize(F.col("value"), stops).alias("tokens")).write.parquet(f"{out}/sentences")
+    sentences = spark.read.schema("id string, tokens array<string>").parquet(f"{out}/sentences")
     if vectors_dir is None:
         vectors_dir = save_vectors(fit_word2vec(sentences, ["id"], seed=word_seed, num_partitions=num_partitions), f"{out}/vectors")
     vectors = read_vectors(spark, vectors_dir)

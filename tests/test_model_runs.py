@@ -40,6 +40,7 @@ def test_retraining_counts_and_leaves_a_usable_model(spark, sf001):
     want = duck(sf001).execute(retraining.RETRAINING_COUNTS_SQL).fetchone()
     assert (row.posts, row.positive, row.negative, row.neutral, row.vocabulary, row.n_train) == want
     assert 0 <= row.error_rate <= 1 and 0 <= row.n_unscored <= row.n_eval
+    assert spark.read.parquet(f"{out}/sentences").count() == row.posts
     texts = spark.createDataFrame([(1, "kovra is good today"), (2, "")], "id int, text string")
     labels = {r.id: r.label for r in model_jobs.classify_texts(spark, sf001, texts, "id", "text", f"{out}/forest").collect()}
     assert labels[1] in (0, 1, 2) and labels[2] is None
