@@ -125,6 +125,25 @@ def test_language_model_base_is_exact_and_the_model_better(docs):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_corpus_totals_take_little_room(spark):
+    # Both blocks hold the same made-up texts, so each needs the corpus totals of all its words and pairs.
+    texts = [" ".join(f"{(i * 1000 + k) * 2654435761 % 2**32:x}" for k in range(1000)) for i in range(20)]
+    docs = spark.createDataFrame([(b, 1 + i % 2, t) for b in (0, 1) for i, t in enumerate(texts)], "block long, role int, text string")
+    totals = interpolation.count_corpus(docs, 2)
+    room = sum(len(v) for row in totals.collect() for v in row if isinstance(v, (bytes, bytearray)))
+    assert 0 < room < sum(map(len, texts))
+
+
+def test_packed_numbers_come_back():
+    import numpy as np
+
+    for kind in (np.uint8, np.uint32):
+        top = int(np.iinfo(kind).max)
+        values = np.array([0, 1, top - 1, top, top + 1, 2**48], np.uint64)
+        for some in (values, values[:2], values[:0]):
+            assert interpolation._unpacked(interpolation._packed(some, kind), kind, len(some)).tolist() == some.tolist()
+
+
 def test_quality_keeps_prose_and_rejects_junk(spark):
     rows = [(i, prose(i, 60 + i), "en", "s") for i in range(300)]
     rows += [(1000 + i, " ".join(w + "###" for w in prose(i).split()), "en", "s") for i in range(30)] + [(2000, None, None, None)]
