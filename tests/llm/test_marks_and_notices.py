@@ -1,7 +1,9 @@
 """What must stay out of page texts and license lists, rare insults, and the memory of the tokenizers."""
 
+import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from moodlens.llm import html_text, quality, subwords, toxicity
@@ -97,3 +99,30 @@ def test_tokenizers_remember_a_large_vocabulary():
     for part in (words[:200_000], words[200_000:], words):
         encoder._distinct(part)
     assert asked == [200_000, 200_000, 0]
+
+
+def test_tokenizers_keep_frequent_words_when_room_runs_out(monkeypatch):
+    class Lengths(subwords.Encoder):
+        cuts = False
+
+        def encode(self, texts):
+            return [bytes(4 * len(t)) for t in texts]
+
+    monkeypatch.setattr(subwords, "MEMO_BYTES", 900)
+    encoder = Lengths()
+    for pieces in (["the", "x1"], ["the", "x2"], ["the", "x3"], ["the", "x4"]):
+        assert [len(t) for t in encoder._distinct(pieces)] == [12, 8]
+    assert "the" in encoder.memo and "x1" not in encoder.memo
+
+
+def test_words_are_remembered_without_the_marks_behind_them():
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, model = subwords.ByteLevel(path), tokenizers.Tokenizer.from_file(path)
+    texts = ["so tall, so tall. so tall!! x", "it's 5$, don't: a-b c- d", "!! b", "end", "... c", "é. ñ, ü", None, "",
+             "a<|endoftext|>. b |> <|endoftext|>, c", "a.  b.\n c ,, d #### e ##### f", "x'. y's, z.' w", "1.5, 2, (3) [4]: 5", "²., x³. ª, y"]
+    ids, per_row = encoder.rows(pa.array(texts))
+    expected = [model.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert per_row.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
+    assert " tall" in encoder.memo and not {" tall,", " tall.", " tall!!"} & set(encoder.memo)
